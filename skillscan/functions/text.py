@@ -10,7 +10,7 @@ LANDING_PREFIX = "data/raw/"
 def file_day(source_file: Column) -> Column:
     """The date that follows 'data/raw/' in a landing file name, NULL when absent."""
     text = F.regexp_extract(source_file, r"data/raw/(\d{4}-\d{2}-\d{2})", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
 def landing_name(run_date: Column, keyword: Column, place: Column) -> Column:
