@@ -129,3 +129,11 @@ def maintain_skill_totals(stream: DataFrame, vocab: Vocabulary, state_dir: str,
         state = storage.read_current(spark, state_dir, schema, before=batch_id + 1)
         storage.publish(mt.skill_totals(state, vocab), totals_dir, version=batch_id)
     return _start(stream, update, checkpoint_dir, trigger)
+
+
+def current_totals(spark: SparkSession, totals_dir: str, vocab: Vocabulary) -> DataFrame:
+    """The newest totals written by ``maintain_skill_totals``; zeros before the first batch."""
+    version = storage.current_version(spark, totals_dir)
+    if version is None:
+        return mt.skill_totals(spark.createDataFrame([], _flag_state_schema(vocab)), vocab)
+    return spark.read.parquet(storage.version_path(totals_dir, version))
