@@ -28,7 +28,7 @@ def new_postings_per_day(log: DataFrame) -> DataFrame:
     """Per file day: postings seen, seen for the first time, and seen again."""
     pairs = (_with_ids(log).select("job_id", file_day(F.col("source_file")).alias("day"))
                            .where(F.col("day").isNotNull())
-                           .groupBy("job_id", "day").agg())
+                           .distinct())
     # A posting has one row per day it was seen, so this window holds at most
     # one row per calendar day, however often the posting was sighted.
     first = F.min("day").over(Window.partitionBy("job_id"))
@@ -71,7 +71,7 @@ def keyword_overlap(log: DataFrame) -> DataFrame:
 
 def promoted_postings(log: DataFrame, top: int = 10) -> DataFrame:
     """The postings present in the most result files, with their share of all files."""
-    files = (_with_ids(log).groupBy("job_id", "source_file").agg()
+    files = (_with_ids(log).select("job_id", "source_file").distinct()
                            .groupBy("job_id").agg(F.count(ONE).alias("files")))
     all_files = log.agg(F.count_distinct("source_file")).scalar()
     order = [F.col("files").desc(), F.col("job_id").asc()]

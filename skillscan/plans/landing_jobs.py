@@ -106,7 +106,13 @@ def read_log(spark: SparkSession, paths: list[str]) -> DataFrame:
     found = [p for p in paths if storage.exists(spark, p)]
     if not found:
         return spark.createDataFrame([], POSTING_LOG)
-    return spark.read.schema(POSTING_LOG).parquet(*found).select(*LOG_COLUMNS)
+    # Each folder is read on its own: the load folders carry a partition
+    # column (load=...) that a single file or history folder lacks.
+    frames = [spark.read.schema(POSTING_LOG).parquet(p).select(*LOG_COLUMNS) for p in found]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def default_load_time(spark: SparkSession, tables_dir: str) -> datetime:

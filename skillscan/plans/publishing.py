@@ -125,7 +125,7 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=None, publish_d
     try:
         return refresh_from_log(spark, _log(spark, tables_dir), vocab, as_of, publish_dir)
     except qa.DataCheckError:
-        log.exception("refresh stopped; the previous snapshot stays published")
+        log.error("refresh stopped by a failed data check; the previous snapshot stays published")
         if fail_on_check:
             raise
         return read_snapshot(spark, f"{publish_dir}/snapshot")
@@ -150,7 +150,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, load_time: datetime | No
     try:
         return refresh_from_log(spark, whole_log, vocab, as_of or load_time.date(), publish_dir)
     except qa.DataCheckError:
-        log.exception("refresh stopped after the load; the previous snapshot stays published")
+        log.error("refresh stopped by a failed data check after the load; the previous snapshot stays published")
         if fail_on_check:
             raise
         return read_snapshot(spark, f"{publish_dir}/snapshot")

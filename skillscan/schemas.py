@@ -1,42 +1,55 @@
 """Column layouts of the tables the jobs read and write."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DoubleType, IntegerType,
+                               LongType, StringType, StructField, StructType, TimestampNTZType)
 
-POSTING_LOG = StructType.fromDDL(
-    "job_id STRING, title STRING, company STRING, location STRING, "
-    "salary_min DOUBLE, salary_max DOUBLE, created_date TIMESTAMP_NTZ, description STRING, "
-    "search_keyword STRING, search_location STRING, loaded_at TIMESTAMP_NTZ, "
-    "source_file STRING, result_pos INT"
+# Schemas are built from type objects, not DDL text, so that modules importing
+# them also load on executors, where no session exists to parse DDL.
+STRING, BIGINT, INT, DOUBLE = StringType(), LongType(), IntegerType(), DoubleType()
+BOOLEAN, DATE, TIMESTAMP_NTZ = BooleanType(), DateType(), TimestampNTZType()
+
+
+def struct(*fields: tuple[str, DataType]) -> StructType:
+    """A StructType of nullable fields given as (name, type) pairs."""
+    return StructType([StructField(name, type_, True) for name, type_ in fields])
+
+
+POSTING_LOG = struct(
+    ("job_id", STRING), ("title", STRING), ("company", STRING), ("location", STRING),
+    ("salary_min", DOUBLE), ("salary_max", DOUBLE), ("created_date", TIMESTAMP_NTZ), ("description", STRING),
+    ("search_keyword", STRING), ("search_location", STRING), ("loaded_at", TIMESTAMP_NTZ),
+    ("source_file", STRING), ("result_pos", INT),
 )
 
-LANDING_FILES = StructType.fromDDL(
-    "file_id BIGINT, source_file STRING, landed_at TIMESTAMP_NTZ, content STRING"
+LANDING_FILES = struct(
+    ("file_id", BIGINT), ("source_file", STRING), ("landed_at", TIMESTAMP_NTZ), ("content", STRING),
 )
 
-FETCH_ATTEMPTS = StructType.fromDDL(
-    "attempt_id BIGINT, run_date DATE, search_keyword STRING, search_location STRING, "
-    "attempt INT, status INT, requested_at TIMESTAMP_NTZ, elapsed_ms INT, error STRING"
+FETCH_ATTEMPTS = struct(
+    ("attempt_id", BIGINT), ("run_date", DATE), ("search_keyword", STRING), ("search_location", STRING),
+    ("attempt", INT), ("status", INT), ("requested_at", TIMESTAMP_NTZ), ("elapsed_ms", INT), ("error", STRING),
 )
 
-SEARCH_PLACES = StructType.fromDDL(
-    "place_id BIGINT, place STRING, region STRING, is_remote BOOLEAN, added_on DATE"
+SEARCH_PLACES = struct(
+    ("place_id", BIGINT), ("place", STRING), ("region", STRING), ("is_remote", BOOLEAN), ("added_on", DATE),
 )
 
-SEARCH_KEYWORDS = StructType.fromDDL(
-    "keyword_id BIGINT, keyword STRING, active BOOLEAN, added_on DATE"
+SEARCH_KEYWORDS = struct(
+    ("keyword_id", BIGINT), ("keyword", STRING), ("active", BOOLEAN), ("added_on", DATE),
 )
 
-SKILL_TERMS = StructType.fromDDL(
-    "term_id BIGINT, term STRING, label STRING, reported BOOLEAN, ordinal INT, position INT"
+SKILL_TERMS = struct(
+    ("term_id", BIGINT), ("term", STRING), ("label", STRING), ("reported", BOOLEAN), ("ordinal", INT),
+    ("position", INT),
 )
 
-SNAPSHOT_HISTORY = StructType.fromDDL("published_on DATE, document STRING")
+SNAPSHOT_HISTORY = struct(("published_on", DATE), ("document", STRING))
 
 # The published results document.
-SNAPSHOT = StructType.fromDDL(
-    "last_updated STRING, total_postings BIGINT, "
-    "skills ARRAY<STRUCT<label: STRING, count: BIGINT, pct: DOUBLE>>, "
-    "none_mentioned BIGINT, none_mentioned_pct DOUBLE"
+SNAPSHOT = struct(
+    ("last_updated", STRING), ("total_postings", BIGINT),
+    ("skills", ArrayType(struct(("label", STRING), ("count", BIGINT), ("pct", DOUBLE)), True)),
+    ("none_mentioned", BIGINT), ("none_mentioned_pct", DOUBLE),
 )
 
 TABLES = {
