@@ -17,7 +17,6 @@ from skillscan.functions.rounding import share_pct
 from skillscan.functions.text import company_key, file_day, keyword_normal_form
 from skillscan.operators.flags import Vocabulary, mention
 
-ONE = F.lit(1)
 
 
 def _with_ids(log: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def new_postings_per_day(log: DataFrame) -> DataFrame:
     first = F.min("day").over(Window.partitionBy("job_id"))
     return (pairs.withColumn("is_new", F.col("day") == first)
                  .groupBy("day")
-                 .agg(F.count(ONE).alias("seen"), F.count_if("is_new").alias("new_postings"))
+                 .agg(F.count(F.lit(1)).alias("seen"), F.count_if("is_new").alias("new_postings"))
                  .withColumn("returning", F.col("seen") - F.col("new_postings")))
 
 
@@ -60,7 +59,7 @@ def keyword_overlap(log: DataFrame) -> DataFrame:
     per_job = (_with_ids(log).groupBy("job_id")
                              .agg(F.array_sort(F.collect_set("search_keyword")).alias("kws")))
     per_set = (per_job.where(F.size("kws") > 1)
-                      .groupBy("kws").agg(F.count(ONE).alias("n")))
+                      .groupBy("kws").agg(F.count(F.lit(1)).alias("n")))
     idx = F.sequence(F.lit(0), F.size("kws") - 1)
     pairs = F.flatten(F.transform(idx, lambda i: F.transform(
         F.slice("kws", i + 2, F.size("kws")),
@@ -72,7 +71,7 @@ def keyword_overlap(log: DataFrame) -> DataFrame:
 def promoted_postings(log: DataFrame, top: int = 10) -> DataFrame:
     """The postings present in the most result files, with their share of all files."""
     files = (_with_ids(log).select("job_id", "source_file").distinct()
-                           .groupBy("job_id").agg(F.count(ONE).alias("files")))
+                           .groupBy("job_id").agg(F.count(F.lit(1)).alias("files")))
     all_files = log.agg(F.count_distinct("source_file")).scalar()
     order = [F.col("files").desc(), F.col("job_id").asc()]
     leaders = files.orderBy(*order).limit(top)
@@ -102,7 +101,7 @@ def reloaded_files(log: DataFrame) -> DataFrame:
 def daily_load_volume(log: DataFrame) -> DataFrame:
     """Per load day: rows, distinct files, distinct postings and rows without an id."""
     return (log.groupBy(F.to_date("loaded_at").alias("day"))
-               .agg(F.count(ONE).alias("rows"), F.count_distinct("source_file").alias("files"),
+               .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"),
                     F.count_distinct("job_id").alias("postings"),
                     F.count_if(F.col("job_id").isNull()).alias("null_ids")))
 
@@ -167,7 +166,7 @@ def stale_reload_winners(log: DataFrame, staged: DataFrame) -> DataFrame:
 
 def exact_duplicate_rows(log: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) that occur at least twice."""
-    return (log.groupBy(*log.columns).agg(F.count(ONE).alias("copies"))
+    return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
                .where(F.col("copies") > 1)
                .select("job_id", "source_file", "result_pos", "search_keyword", "loaded_at", "copies"))
 
@@ -199,7 +198,7 @@ def rolling_shares(log: DataFrame, vocab: Vocabulary, days: int = 7) -> DataFram
                      .groupBy("day", "job_id")
                      .agg(*[F.bool_or(f"m{i}").alias(f"m{i}") for i in range(len(terms))]))
     per_window = spread.groupBy("day").agg(
-        F.count(ONE).alias("postings"),
+        F.count(F.lit(1)).alias("postings"),
         *[F.count_if(f"m{i}").alias(f"c{i}") for i in range(len(terms))])
     rows = F.inline(F.array(*[F.struct(F.lit(t.label).alias("label"), F.col(f"c{i}").alias("count"))
                               for i, t in enumerate(terms)]))
@@ -217,6 +216,6 @@ def keyword_collisions(keywords: DataFrame) -> DataFrame:
     """Active keywords whose normal form is shared with another active keyword."""
     active = keywords.where(F.col("active")).select(
         "keyword", keyword_normal_form(F.col("keyword")).alias("normal_form"))
-    size = F.count(ONE).over(Window.partitionBy("normal_form"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("normal_form"))
     return (active.withColumn("group_size", size)
                   .where(F.col("group_size") > 1))

@@ -134,3 +134,97 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sn.ranking_by_day(_log(spark, tables_dir), _vocab(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names), written independently of the DataFrame plans; the tests compare.
+
+# The date that follows 'data/raw/' in a landing file name.
+FILE_DAY_SQL = r"TRY_CAST(NULLIF(regexp_extract(source_file, 'data/raw/(\d{4}-\d{2}-\d{2})', 1), '') AS DATE)"
+
+NEW_POSTINGS_PER_DAY_SQL = f"""
+WITH sightings AS (
+    SELECT DISTINCT job_id, {FILE_DAY_SQL} AS day FROM posting_log WHERE job_id IS NOT NULL
+),
+dated AS (SELECT * FROM sightings WHERE day IS NOT NULL),
+firsts AS (SELECT job_id, min(day) AS first_day FROM dated GROUP BY job_id)
+SELECT d.day, count(*) AS seen, count_if(d.day = f.first_day) AS new_postings,
+       count(*) - count_if(d.day = f.first_day) AS returning
+FROM dated d JOIN firsts f USING (job_id)
+GROUP BY d.day"""
+
+LATE_LOADS_SQL = f"""
+WITH files AS (
+    SELECT source_file, {FILE_DAY_SQL} AS file_day, min(loaded_at) AS first_loaded
+    FROM posting_log GROUP BY source_file
+)
+SELECT source_file, file_day, first_loaded,
+       CAST(date_diff('day', file_day, CAST(first_loaded AS DATE)) AS INTEGER) AS delay_days
+FROM files WHERE date_diff('day', file_day, CAST(first_loaded AS DATE)) >= 2"""
+
+RELOADED_FILES_SQL = """
+SELECT source_file, count(DISTINCT CAST(loaded_at AS DATE)) AS load_days,
+       min(CAST(loaded_at AS DATE)) AS first_load_day, max(CAST(loaded_at AS DATE)) AS last_load_day
+FROM posting_log GROUP BY source_file HAVING count(DISTINCT CAST(loaded_at AS DATE)) > 1"""
+
+DAILY_LOAD_VOLUME_SQL = """
+SELECT CAST(loaded_at AS DATE) AS day, count(*) AS rows, count(DISTINCT source_file) AS files,
+       count(DISTINCT job_id) AS postings, count_if(job_id IS NULL) AS null_ids
+FROM posting_log GROUP BY 1"""
+
+POSTING_LIFETIMES_SQL = f"""
+SELECT job_id, min({FILE_DAY_SQL}) AS first_day, max({FILE_DAY_SQL}) AS last_day,
+       count(DISTINCT {FILE_DAY_SQL}) AS days_seen,
+       count(DISTINCT (source_file, result_pos, search_keyword)) AS sightings,
+       count(DISTINCT (search_keyword, search_location)) AS searches
+FROM posting_log WHERE job_id IS NOT NULL GROUP BY job_id"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT job_id, source_file, result_pos, search_keyword, loaded_at, count(*) AS copies
+FROM posting_log
+GROUP BY job_id, title, company, location, salary_min, salary_max, created_date, description,
+         search_keyword, search_location, loaded_at, source_file, result_pos
+HAVING count(*) > 1"""
+
+KEYWORD_OVERLAP_SQL = """
+WITH pairs AS (SELECT DISTINCT job_id, search_keyword FROM posting_log WHERE job_id IS NOT NULL)
+SELECT a.search_keyword AS keyword_a, b.search_keyword AS keyword_b, count(*) AS shared
+FROM pairs a JOIN pairs b ON a.job_id = b.job_id AND a.search_keyword < b.search_keyword
+GROUP BY 1, 2"""
+
+SEARCH_GRID_SQL = """
+SELECT k.keyword AS search_keyword, p.place AS search_location
+FROM search_keywords k JOIN search_places p ON k.active"""
+
+RUN_OUTCOMES_CTE = """
+attempts AS (SELECT DISTINCT * FROM fetch_attempts),
+runs AS (
+    SELECT run_date, search_keyword, search_location, count(DISTINCT attempt_id) AS attempts,
+           arg_max_null(status, (attempt, requested_at)) AS last_status,
+           count(DISTINCT CASE WHEN status IS NULL THEN attempt_id END) AS connection_errors
+    FROM attempts GROUP BY run_date, search_keyword, search_location
+),
+outcomes AS (
+    SELECT *, coalesce(last_status BETWEEN 200 AND 299, false) AS ok FROM runs
+)"""
+
+FETCH_OUTCOMES_SQL = f"""
+WITH {RUN_OUTCOMES_CTE}
+SELECT run_date, search_keyword, search_location, attempts, CAST(last_status AS INTEGER) AS last_status, ok
+FROM outcomes"""
+
+FAILED_SEARCHES_SQL = f"""
+WITH {RUN_OUTCOMES_CTE}
+SELECT run_date, search_keyword, search_location, CAST(last_status AS INTEGER) AS status, attempts
+FROM outcomes WHERE NOT ok"""
+
+FETCH_RETRY_SUMMARY_SQL = f"""
+WITH {RUN_OUTCOMES_CTE}
+SELECT run_date, count(*) AS searches,
+       count_if(ok AND attempts = 1) AS ok_first_try,
+       count_if(ok AND attempts > 1) AS ok_after_retry,
+       count_if(NOT ok) AS failed,
+       sum(attempts)::BIGINT AS attempts,
+       sum(connection_errors)::BIGINT AS connection_errors
+FROM outcomes GROUP BY run_date"""

@@ -22,6 +22,7 @@ from skillscan.operators import snapshots as sn
 from skillscan.operators.staging import latest_postings as stage
 from skillscan.operators.staging import latest_rows
 from skillscan.plans import landing_jobs as lj
+from skillscan.plans.skill_reports import STAGED_POSTINGS_CTE
 from skillscan.schemas import FLAG_ATTRIBUTES, LOG_COLUMNS, POSTING_LOG, SNAPSHOT, STAGED_COLUMNS
 from skillscan.sources import storage
 from skillscan.sources.tables import read_table, table_path
@@ -220,3 +221,17 @@ def skill_flags_table(spark: SparkSession, tables_dir: str, table_dir: str) -> D
 
 def log_path(tables_dir: str) -> str:
     return table_path(tables_dir, "posting_log")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the data checks; see skill_reports for the staging.
+
+CHECK_NOT_NULL_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT job_id, title, company, location, salary_min, salary_max, created_date, description,
+       search_keyword, search_location, loaded_at
+FROM staged WHERE job_id IS NULL"""
+
+CHECK_UNIQUE_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT job_id, count(*) AS rows FROM staged WHERE job_id IS NOT NULL GROUP BY job_id HAVING count(*) > 1"""

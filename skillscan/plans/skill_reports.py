@@ -145,3 +145,120 @@ def top_companies(spark: SparkSession, tables_dir: str, limit: int = 20) -> Data
     top = counts.orderBy(F.col("postings").desc(), F.col("company").asc()).limit(limit)
     order = Window.orderBy(F.col("postings").desc(), F.col("company").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "company", "postings")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names).  Each constant states what the job of the same name returns, written
+# independently of the DataFrame plan; the tests run both and compare.
+
+STAGED_POSTINGS_CTE = """
+staged AS (
+    SELECT * FROM posting_log
+    QUALIFY row_number() OVER (
+        PARTITION BY job_id
+        ORDER BY loaded_at DESC NULLS LAST, source_file DESC NULLS LAST,
+                 result_pos DESC NULLS LAST, search_keyword DESC NULLS LAST) = 1
+),
+reported AS (SELECT term, label, ordinal FROM skill_terms WHERE reported),
+staged_none AS (
+    SELECT s.*, s.description IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM reported r WHERE contains(lower(s.description), r.term)) AS names_none
+    FROM staged s
+)"""
+
+LATEST_POSTINGS_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT job_id, title, company, location, salary_min, salary_max, created_date, description,
+       search_keyword, search_location, loaded_at
+FROM staged"""
+
+SKILL_TOTALS_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT count_if(contains(lower(description), 'python')) AS python,
+       count_if(contains(lower(description), 'sql')) AS sql,
+       count_if(contains(lower(description), 'airflow')) AS airflow,
+       count_if(contains(lower(description), 'snowflake')) AS snowflake,
+       count_if(contains(lower(description), 'dbt')) AS dbt,
+       count(*) AS total,
+       count_if(names_none) AS none_mentioned
+FROM staged_none"""
+
+SKILL_SHARES_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+totals AS (SELECT count(*) AS total, count_if(names_none) AS none_mentioned FROM staged_none),
+counts AS (
+    SELECT r.label, r.ordinal, count(s.loaded_at) AS count
+    FROM reported r LEFT JOIN staged s ON contains(lower(s.description), r.term)
+    GROUP BY r.label, r.ordinal
+)
+SELECT c.label, c.ordinal, c.count,
+       CASE WHEN t.total > 0 THEN round_even((c.count::DOUBLE / t.total) * 100, 1) ELSE 0.0 END AS pct,
+       t.total, t.none_mentioned,
+       CASE WHEN t.total > 0 THEN round_even((t.none_mentioned::DOUBLE / t.total) * 100, 1) ELSE 0.0 END
+           AS none_mentioned_pct
+FROM counts c, totals t"""
+
+RANK_SKILLS_SQL = f"""
+WITH shares AS ({SKILL_SHARES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count DESC, ordinal) AS INTEGER) AS rank, label, count, pct
+FROM shares"""
+
+FLAG_COMBINATIONS_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT contains(lower(description), 'python') AS mentions_python,
+       contains(lower(description), 'sql') AS mentions_sql,
+       contains(lower(description), 'airflow') AS mentions_airflow,
+       contains(lower(description), 'dbt') AS mentions_dbt,
+       contains(lower(description), 'snowflake') AS mentions_snowflake,
+       count(*) AS how_many
+FROM staged
+GROUP BY ALL"""
+
+MENTIONS_BY_SKILL_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT t.term AS skill, count(*) AS mentions
+FROM skill_terms t JOIN staged s ON contains(lower(s.description), t.term)
+GROUP BY t.term"""
+
+SKILL_COOCCURRENCE_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT a.label AS label_a, b.label AS label_b,
+       (SELECT count(*) FROM staged s
+        WHERE contains(lower(s.description), a.term) AND contains(lower(s.description), b.term)) AS both
+FROM reported a JOIN reported b ON a.ordinal < b.ordinal"""
+
+SKILL_SHARES_BY_KEYWORD_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+groups AS (SELECT search_keyword, count(*) AS total FROM staged GROUP BY search_keyword),
+counts AS (
+    SELECT g.search_keyword, r.label, g.total,
+           (SELECT count(*) FROM staged s
+            WHERE s.search_keyword IS NOT DISTINCT FROM g.search_keyword
+              AND contains(lower(s.description), r.term)) AS count
+    FROM groups g JOIN reported r ON TRUE
+)
+SELECT search_keyword, label, count, total,
+       round_even((count::DOUBLE / total) * 100, 1) AS pct
+FROM counts"""
+
+SALARY_BY_SKILL_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT r.label,
+       count(s.loaded_at) AS postings,
+       avg((s.salary_min + s.salary_max) / 2) AS avg_mid
+FROM reported r LEFT JOIN staged s
+  ON contains(lower(s.description), r.term) AND s.salary_min IS NOT NULL AND s.salary_max IS NOT NULL
+GROUP BY r.label"""
+
+SALARY_INVERSIONS_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT job_id, salary_min, salary_max, search_keyword FROM staged WHERE salary_min > salary_max"""
+
+TOP_COMPANIES_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+counts AS (SELECT company, count(*) AS postings FROM staged WHERE company IS NOT NULL GROUP BY company)
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, company) AS INTEGER) AS rank, company, postings
+FROM counts
+ORDER BY postings DESC, company
+LIMIT 20"""
