@@ -193,9 +193,9 @@ counts AS (
     GROUP BY r.label, r.ordinal
 )
 SELECT c.label, c.ordinal, c.count,
-       CASE WHEN t.total > 0 THEN round_even((c.count::DOUBLE / t.total) * 100, 1) ELSE 0.0 END AS pct,
+       CASE WHEN t.total > 0 THEN CAST(printf('%.1f', (c.count::DOUBLE / t.total) * 100) AS DOUBLE) ELSE 0.0 END AS pct,
        t.total, t.none_mentioned,
-       CASE WHEN t.total > 0 THEN round_even((t.none_mentioned::DOUBLE / t.total) * 100, 1) ELSE 0.0 END
+       CASE WHEN t.total > 0 THEN CAST(printf('%.1f', (t.none_mentioned::DOUBLE / t.total) * 100) AS DOUBLE) ELSE 0.0 END
            AS none_mentioned_pct
 FROM counts c, totals t"""
 
@@ -239,7 +239,7 @@ counts AS (
     FROM groups g JOIN reported r ON TRUE
 )
 SELECT search_keyword, label, count, total,
-       round_even((count::DOUBLE / total) * 100, 1) AS pct
+       CAST(printf('%.1f', (count::DOUBLE / total) * 100) AS DOUBLE) AS pct
 FROM counts"""
 
 SALARY_BY_SKILL_SQL = f"""

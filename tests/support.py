@@ -11,9 +11,6 @@ import duckdb
 from skillscan.schemas import TABLES
 from skillscan.sources.tables import table_path
 
-# Shares are rounded half to even on the exact binary double; DuckDB rounds
-# the decimal reading of it, so the two may differ by one step of 0.1.
-ROUNDED = {"pct", "none_mentioned_pct", "prev_pct", "top_pct", "any_pct"}
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -38,9 +35,8 @@ def _norm(v):
     return v
 
 
-def _key(row, skip):
-    return tuple("" if v is None else (f"{v:.6f}" if isinstance(v, float) else str(v))
-                 for i, v in enumerate(row) if i not in skip)
+def _key(row):
+    return tuple("" if v is None else (f"{v:.6f}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _close(a, b, tol):
@@ -56,12 +52,10 @@ def assert_same_rows(spark_df, con, sql: str) -> int:
     rel = con.sql(sql)
     assert [c.lower() for c in rel.columns] == [c.lower() for c in spark_df.columns]
     columns = list(spark_df.columns)
-    skip = {i for i, c in enumerate(columns) if c in ROUNDED}
-    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=lambda r: _key(r, skip))
-    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=lambda r: _key(r, skip))
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     for g, w in zip(got, want):
         for i, (a, b) in enumerate(zip(g, w)):
-            tol = 0.1 + 1e-9 if i in skip else 1e-6
-            assert _close(a, b, tol), f"column {columns[i]}: {a!r} != {b!r} in {g} vs {w}"
+            assert _close(a, b, 1e-6), f"column {columns[i]}: {a!r} != {b!r} in {g} vs {w}"
     return len(got)
