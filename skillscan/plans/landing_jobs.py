@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skillscan.operators import landing as ld
 from skillscan.schemas import LOG_COLUMNS, POSTING_LOG
 from skillscan.sources import storage
+from skillscan.sources.landing import scan_landing_folder
 from skillscan.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -133,9 +134,12 @@ def batch_rows(spark: SparkSession, tables_dir: str, load_time: datetime) -> Dat
 
 
 def load_landed_files(spark: SparkSession, tables_dir: str, loads_dir: str | None = None,
-                      quarantine_dir: str | None = None, load_time: datetime | None = None) -> DataFrame:
+                      quarantine_dir: str | None = None, load_time: datetime | None = None,
+                      landing_dir: str | None = None) -> DataFrame:
     """Daily batch load: validate the landing folder and append its postings to the log.
 
+    The documents come from ``landing_dir`` when given (a folder written by
+    ``land_envelopes``), else from the landing table of ``tables_dir``.
     Invalid documents are written to ``quarantine_dir`` with their reason;
     the postings of valid documents are written as one new load folder under
     ``loads_dir``, leaving earlier loads untouched.  Writing the same load
@@ -145,7 +149,10 @@ def load_landed_files(spark: SparkSession, tables_dir: str, loads_dir: str | Non
     loads_dir = loads_dir or storage.new_work_dir(spark, "loads")
     quarantine_dir = quarantine_dir or storage.new_work_dir(spark, "quarantine")
     load_time = load_time or default_load_time(spark, tables_dir)
-    docs = folder(spark, tables_dir)
+    if landing_dir:
+        docs = ld.landing_folder(scan_landing_folder(spark, landing_dir))
+    else:
+        docs = folder(spark, tables_dir)
     counts = ld.load_counts(docs).first()
     log.info("landing folder: %d valid documents, %d postings, %d invalid",
              counts["files"], counts["rows"], counts["invalid"])

@@ -93,3 +93,27 @@ def test_truncated_searches_and_key_collisions(spark):
     assert collisions == [(name, 2, 2)]
     truncated = ld.truncated_searches(ld.valid_documents(landing)).collect()
     assert [(r["search_keyword"], r["reported"], r["returned"]) for r in truncated] == [("bi developer", 50, 1)]
+
+
+def test_landing_folder_round_trip(spark, data_dir, tmp_path):
+    """Documents written by land_envelopes load to the same postings as the landing table."""
+    from skillscan.plans import landing_jobs as lj
+    from skillscan.sources.landing import scan_landing_folder
+
+    tables = f"{data_dir}/sf0.001"
+    landing_dir = str(tmp_path / "landing")
+    landed = lj.land_envelopes(spark, tables, landing_dir)
+    back = scan_landing_folder(spark, landing_dir)
+    assert back.count() == landed.count()
+    assert {tuple(r) for r in back.select("source_file", "content").collect()} == {
+        tuple(r) for r in lj.folder(spark, tables).select("source_file", "content").collect()}
+
+    load_time = dt.datetime(2026, 7, 1)
+    from_folder = lj.load_landed_files(spark, tables, str(tmp_path / "loads_a"), str(tmp_path / "q_a"),
+                                       load_time, landing_dir=landing_dir)
+    from_table = lj.load_landed_files(spark, tables, str(tmp_path / "loads_b"), str(tmp_path / "q_b"), load_time)
+    assert sorted(map(tuple, from_folder.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
+    # A rerun with the same load time replaces its load instead of appending it again.
+    appended = from_table.count()
+    lj.load_landed_files(spark, tables, str(tmp_path / "loads_b"), str(tmp_path / "q_b"), load_time)
+    assert spark.read.parquet(str(tmp_path / "loads_b")).count() == appended
