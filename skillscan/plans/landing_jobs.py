@@ -160,3 +160,50 @@ def load_landed_files(spark: SparkSession, tables_dir: str, loads_dir: str | Non
     target = load_dir(loads_dir, load_time)
     ld.stamp(ld.postings_of(docs), load_time).write.mode("overwrite").parquet(target)
     return spark.read.schema(POSTING_LOG).parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names), written independently of the DataFrame plans; the tests compare.
+
+LANDING_FOLDER_CTE = """
+folder AS (
+    SELECT source_file, arg_max(content, (landed_at, file_id)) AS content
+    FROM landing_files GROUP BY source_file
+),
+valid AS (
+    SELECT source_file, content FROM folder
+    WHERE json_valid(content) AND json_type(content) = 'OBJECT'
+      AND json_exists(content, '$.search_keyword') AND json_exists(content, '$.search_location')
+      AND json_type(content, '$.response.results') = 'ARRAY'
+),
+elements AS (
+    SELECT v.source_file, e.pos - 1 AS result_pos, e.elem
+    FROM valid v, unnest(json_extract(v.content, '$.response.results[*]')) WITH ORDINALITY AS e(elem, pos)
+)"""
+
+LANDING_POSTING_OVERLAP_SQL = f"""
+WITH {LANDING_FOLDER_CTE},
+ids AS (
+    SELECT DISTINCT TRY_CAST(substr(source_file, 10, 10) AS DATE) AS day, json_extract_string(elem, '$.id') AS job_id
+    FROM elements
+),
+known AS (SELECT DISTINCT job_id FROM posting_log WHERE job_id IS NOT NULL)
+SELECT day, count(*) AS postings, count(known.job_id) AS returning, count(*) - count(known.job_id) AS new_postings
+FROM ids LEFT JOIN known USING (job_id)
+WHERE ids.job_id IS NOT NULL
+GROUP BY day"""
+
+LOAD_COUNTS_SQL = f"""
+WITH {LANDING_FOLDER_CTE}
+SELECT (SELECT count(*) FROM valid) AS files,
+       (SELECT count(*) FROM elements) AS rows,
+       (SELECT count(*) FROM folder) - (SELECT count(*) FROM valid) AS invalid"""
+
+EXPLODE_RESULTS_SQL = f"""
+WITH {LANDING_FOLDER_CTE}
+SELECT e.source_file, CAST(e.result_pos AS INTEGER) AS result_pos,
+       json_extract_string(v.content, '$.search_keyword') AS search_keyword,
+       json_extract_string(v.content, '$.search_location') AS search_location,
+       json_extract_string(e.elem, '$.id') AS id
+FROM elements e JOIN valid v USING (source_file)"""

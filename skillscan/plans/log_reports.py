@@ -228,3 +228,49 @@ SELECT run_date, count(*) AS searches,
        sum(attempts)::BIGINT AS attempts,
        sum(connection_errors)::BIGINT AS connection_errors
 FROM outcomes GROUP BY run_date"""
+
+FETCH_LANDING_RECONCILIATION_SQL = f"""
+WITH {RUN_OUTCOMES_CTE},
+names AS (SELECT DISTINCT source_file FROM landing_files),
+span AS (
+    SELECT min(TRY_CAST(substr(source_file, 10, 10) AS DATE)) AS lo,
+           max(TRY_CAST(substr(source_file, 10, 10) AS DATE)) AS hi
+    FROM names
+),
+expected AS (
+    SELECT DISTINCT 'data/raw/' || strftime(run_date, '%Y-%m-%d') || '_' || replace(search_keyword, ' ', '_')
+                    || '_' || replace(search_location, ' ', '_') || '.json' AS source_file
+    FROM outcomes JOIN span ON run_date BETWEEN span.lo AND span.hi
+    WHERE ok
+)
+SELECT source_file, 'missing_file' AS issue FROM expected
+WHERE source_file NOT IN (SELECT source_file FROM names)
+UNION ALL
+SELECT source_file, 'no_ok_fetch' AS issue FROM names
+WHERE source_file NOT IN (SELECT source_file FROM expected)"""
+
+KEYWORD_COLLISIONS_SQL = r"""
+WITH active AS (
+    SELECT keyword, trim(regexp_replace(replace(lower(keyword), '_', ' '), '\s+', ' ', 'g')) AS normal_form
+    FROM search_keywords WHERE active
+)
+SELECT keyword, normal_form, count(*) OVER (PARTITION BY normal_form) AS group_size
+FROM active
+QUALIFY count(*) OVER (PARTITION BY normal_form) > 1"""
+
+COMPANY_NAME_KEYS_SQL = r"""
+SELECT DISTINCT company,
+       rtrim(regexp_replace(trim(regexp_replace(lower(company), '\s+', ' ', 'g')), '(, inc\.| inc\.)$', ''))
+           AS company_key
+FROM posting_log WHERE company IS NOT NULL"""
+
+PROMOTED_POSTINGS_SQL = """
+WITH files AS (
+    SELECT job_id, count(DISTINCT source_file) AS files FROM posting_log WHERE job_id IS NOT NULL GROUP BY job_id
+),
+all_files AS (SELECT count(DISTINCT source_file) AS n FROM posting_log)
+SELECT CAST(row_number() OVER (ORDER BY files DESC, job_id) AS INTEGER) AS rank, job_id, files,
+       files / all_files.n AS file_share
+FROM files, all_files
+ORDER BY files DESC, job_id
+LIMIT 10"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pytest
 
+from skillscan.plans import landing_jobs as lj
 from skillscan.plans import log_reports as lr
 from skillscan.plans import publishing as pb
 from skillscan.plans import skill_reports as sr
@@ -46,6 +47,13 @@ LOG_CASES = [
     (lr.fetch_outcomes, lr.FETCH_OUTCOMES_SQL),
     (lr.failed_searches, lr.FAILED_SEARCHES_SQL),
     (lr.fetch_retry_summary, lr.FETCH_RETRY_SUMMARY_SQL),
+    (lr.fetch_landing_reconciliation, lr.FETCH_LANDING_RECONCILIATION_SQL),
+    (lr.keyword_collisions, lr.KEYWORD_COLLISIONS_SQL),
+    (lr.company_name_keys, lr.COMPANY_NAME_KEYS_SQL),
+    (lr.promoted_postings, lr.PROMOTED_POSTINGS_SQL),
+    (lj.landing_posting_overlap, lj.LANDING_POSTING_OVERLAP_SQL),
+    (lj.load_counts, lj.LOAD_COUNTS_SQL),
+    (lj.explode_results, lj.EXPLODE_RESULTS_SQL),
 ]
 
 
