@@ -207,3 +207,47 @@ SELECT e.source_file, CAST(e.result_pos AS INTEGER) AS result_pos,
        json_extract_string(v.content, '$.search_location') AS search_location,
        json_extract_string(e.elem, '$.id') AS id
 FROM elements e JOIN valid v USING (source_file)"""
+
+QUARANTINE_BAD_DOCUMENTS_SQL = """
+WITH checked AS (
+    SELECT file_id, source_file,
+           CASE WHEN NOT json_valid(content) THEN 'not_json'
+                WHEN json_type(content) <> 'OBJECT' THEN 'not_json'
+                WHEN NOT json_exists(content, '$.search_keyword') OR NOT json_exists(content, '$.search_location')
+                     OR coalesce(json_type(content, '$.response.results'), '') <> 'ARRAY' THEN 'missing_key'
+           END AS reason
+    FROM landing_files
+)
+SELECT file_id, source_file, reason FROM checked WHERE reason IS NOT NULL"""
+
+LANDING_UNKNOWN_KEYS_SQL = f"""
+WITH {LANDING_FOLDER_CTE},
+objects AS (SELECT elem FROM elements WHERE json_type(elem) = 'OBJECT')
+SELECT key_name, count(*) AS postings
+FROM objects, unnest(json_keys(elem)) AS k(key_name)
+WHERE key_name NOT IN ('id', 'title', 'company', 'location', 'salary_min', 'salary_max', 'created', 'description')
+GROUP BY key_name"""
+
+TRUNCATED_SEARCHES_SQL = f"""
+WITH {LANDING_FOLDER_CTE},
+counted AS (
+    SELECT source_file,
+           json_extract_string(content, '$.search_keyword') AS search_keyword,
+           json_extract_string(content, '$.search_location') AS search_location,
+           CASE WHEN json_type(content, '$.response.count') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(content, '$.response.count') AS BIGINT) END AS reported,
+           CAST(json_array_length(content, '$.response.results') AS INTEGER) AS returned
+    FROM valid
+)
+SELECT * FROM counted WHERE reported > returned"""
+
+CREATED_DATE_PARSE_FAILURES_SQL = rf"""
+WITH {LANDING_FOLDER_CTE},
+created AS (
+    SELECT source_file, CAST(result_pos AS INTEGER) AS result_pos, json_extract_string(elem, '$.id') AS job_id,
+           json_extract_string(elem, '$.created') AS created
+    FROM elements WHERE json_type(elem, '$.created') = 'VARCHAR'
+)
+SELECT * FROM created
+WHERE created <> ''
+  AND NOT regexp_matches(created, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?$')"""

@@ -54,6 +54,10 @@ LOG_CASES = [
     (lj.landing_posting_overlap, lj.LANDING_POSTING_OVERLAP_SQL),
     (lj.load_counts, lj.LOAD_COUNTS_SQL),
     (lj.explode_results, lj.EXPLODE_RESULTS_SQL),
+    (lj.quarantine_bad_documents, lj.QUARANTINE_BAD_DOCUMENTS_SQL),
+    (lj.landing_unknown_keys, lj.LANDING_UNKNOWN_KEYS_SQL),
+    (lj.truncated_searches, lj.TRUNCATED_SEARCHES_SQL),
+    (lj.created_date_parse_failures, lj.CREATED_DATE_PARSE_FAILURES_SQL),
 ]
 
 
