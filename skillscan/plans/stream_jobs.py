@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skillscan.operators.flags import Vocabulary
 from skillscan.schemas import POSTING_LOG, SKILL_TERMS
 from skillscan.sources import storage
+from skillscan.operators.metrics import TOTALS_LAYOUT
 from skillscan.streaming import loads as st
+from skillscan.streaming import totals as tt
 
 TOTALS_TIMEOUT_S = 3600
 
@@ -48,9 +50,8 @@ def skill_counts(spark: SparkSession, log_dir: str, skill_terms: DataFrame, work
     work_dir = work_dir or storage.new_work_dir(spark, "skill-counts")
     vocab = Vocabulary.from_table(skill_terms)
     stream = st.log_stream(spark, log_dir, max_files_per_trigger)
-    _wait(st.maintain_skill_totals(stream, vocab, f"{work_dir}/state", f"{work_dir}/totals",
-                                   f"{work_dir}/checkpoint"))
-    return st.current_totals(spark, f"{work_dir}/totals", vocab)
+    _wait(tt.maintain_skill_totals(stream, vocab, f"{work_dir}/totals", f"{work_dir}/checkpoint", TOTALS_LAYOUT))
+    return tt.current_totals(spark, f"{work_dir}/totals", vocab, TOTALS_LAYOUT)
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:

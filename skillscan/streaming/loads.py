@@ -7,11 +7,12 @@ so a restart neither loses nor repeats rows.  Jobs run with
 ``trigger(availableNow=True)`` by default: they process what has arrived and
 stop, which suits a daily schedule; pass another trigger to run continuously.
 
-Current-state tables (latest postings, running skill totals) are versioned
-folders (see ``sources.storage``): batch n reads the newest version below n,
-merges its rows and writes version n.  Merging is staging: the latest row
-per job_id wins, so a late row with an older load time never replaces a
-newer winner, and merging the same rows twice changes nothing.
+The current-postings table is a versioned folder (see ``sources.storage``):
+batch n reads the newest version below n, merges its rows and writes
+version n.  Merging is staging: the latest row per job_id wins, so a late
+row with an older load time never replaces a newer winner, and merging the
+same rows twice changes nothing.  Running skill totals live in
+``streaming.totals``.
 """
 
 from __future__ import annotations
@@ -19,13 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from skillscan.operators import landing as ld
-from skillscan.operators import metrics as mt
-from skillscan.operators.flags import Vocabulary, mention
 from skillscan.operators.staging import latest_rows
-from skillscan.schemas import LANDING_FILES, LOG_COLUMNS, POSTING_LOG, STAGE_ORDER, STAGED_COLUMNS
+from skillscan.schemas import LANDING_FILES, LOG_COLUMNS, POSTING_LOG, STAGED_COLUMNS
 from skillscan.sources import storage
 
 
@@ -102,38 +100,3 @@ def maintain_latest_postings(stream: DataFrame, table_dir: str, checkpoint_dir:
 def current_postings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest complete version of a current-postings table, staged columns only."""
     return storage.read_current(spark, table_dir, POSTING_LOG).select(*STAGED_COLUMNS)
-
-
-def _flag_state_schema(vocab: Vocabulary) -> StructType:
-    fields = [POSTING_LOG[c] for c in ["job_id", *STAGE_ORDER]]
-    return StructType(fields + [StructField(t.column, BooleanType()) for t in vocab.terms])
-
-
-def maintain_skill_totals(stream: DataFrame, vocab: Vocabulary, state_dir: str, totals_dir: str,
-                          checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running skill totals over the staged postings of a streamed log.
-
-    The state is the narrow flags of every posting's current winner (job id,
-    ordering columns, one boolean per term), so merging never moves texts.  A
-    posting whose winner changes moves its counts; it never counts twice.
-    Totals are written as a new version after every batch.
-    """
-    spark = stream.sparkSession
-    schema = _flag_state_schema(vocab)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        flags = batch.select("job_id", *STAGE_ORDER,
-                             *[mention(F.col("description"), t.term).alias(t.column) for t in vocab.terms])
-        current = storage.read_current(spark, state_dir, schema, before=batch_id)
-        storage.publish(merge_latest(current, flags), state_dir, version=batch_id)
-        state = storage.read_current(spark, state_dir, schema, before=batch_id + 1)
-        storage.publish(mt.skill_totals(state, vocab), totals_dir, version=batch_id)
-    return _start(stream, update, checkpoint_dir, trigger)
-
-
-def current_totals(spark: SparkSession, totals_dir: str, vocab: Vocabulary) -> DataFrame:
-    """The newest totals written by ``maintain_skill_totals``; zeros before the first batch."""
-    version = storage.current_version(spark, totals_dir)
-    if version is None:
-        return mt.skill_totals(spark.createDataFrame([], _flag_state_schema(vocab)), vocab)
-    return spark.read.parquet(storage.version_path(totals_dir, version))
