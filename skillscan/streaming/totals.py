@@ -86,22 +86,30 @@ def _rank(order: tuple) -> tuple:
 def _winner_changes(vocab: Vocabulary):
     flags = _flag_names(vocab)
     measures = [t.term for t in vocab.reported] + ["none_mentioned"]
+    width = len(ORDER)
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        top = _best_first(rows).iloc[0]
-        order = [_value(top[c]) for c in ORDER]
-        order[2] = None if order[2] is None else int(order[2])
-        new = tuple(order) + tuple(_value(top[c]) for c in flags)
+        # Each key has at most one row per input partition here, so plain
+        # Python over the few rows is cheaper than pandas operations.
+        best, best_rank = None, None
+        for pdf in batches:
+            columns = [pdf[c].tolist() for c in ORDER + flags]
+            for i in range(len(pdf)):
+                row = [_value(col[i]) for col in columns]
+                if row[2] is not None:
+                    row[2] = int(row[2])
+                rank = _rank(tuple(row[:width]))
+                if best_rank is None or rank > best_rank:
+                    best, best_rank = tuple(row), rank
         old = tuple(state.get) if state.exists else None
-        if old is not None and _rank(new[:4]) <= _rank(old[:4]):
+        if best is None or (old is not None and best_rank <= _rank(old[:width])):
             return
-        change = {"total": 0 if old is not None else 1}
+        change = {"total": [0 if old is not None else 1]}
         for i, name in enumerate(measures):
-            before = old is not None and old[4 + i] is True
-            change[name] = int(new[4 + i] is True) - int(before)
-        state.update(new)
-        yield pd.DataFrame([change])[["total", *measures]]
+            before = old is not None and old[width + i] is True
+            change[name] = [int(best[width + i] is True) - int(before)]
+        state.update(best)
+        yield pd.DataFrame(change)
     return update
 
 
