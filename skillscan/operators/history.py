@@ -120,25 +120,31 @@ CONTENT = ["title", "company", "location", "salary_min", "salary_max", "descript
 VERSION_ORDER = ["loaded_at", "source_file", "result_pos", "search_keyword"]
 
 
-def posting_change_history(log: DataFrame) -> DataFrame:
+def posting_change_history(log: DataFrame, ranges: int | None = None) -> DataFrame:
     """Spans of unchanged content per posting, in load order.
 
     A version starts at a posting's first row and at every row whose content
-    differs from the row before it (NULL equal to NULL).  The scan is split
-    into load days: each (posting, day) part finds its own change points and
-    first/last content, and only one summary row per part meets the other
-    days of the posting, so a posting sighted in most files never sends all
-    of its rows through one window.
+    differs from the row before it (NULL equal to NULL).  The rows are split
+    by ``repartitionByRange`` on (job_id, load order) into ``ranges``
+    contiguous ranges (default: the shuffle partition count), so a posting
+    sighted in most result files spreads over many tasks instead of meeting
+    in one window.  Each (posting, range) finds its own change points; the
+    first row of a range is compared with the last row of the posting's
+    previous range, and only one summary row per range takes part in that
+    step.
     """
-    content = F.struct(*CONTENT)
-    rows = (_with_ids(log).select("job_id", *VERSION_ORDER, content.alias("c"))
-                          .withColumn("part", F.to_date("loaded_at")))
+    spark = log.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*VERSION_ORDER)
+    rows = (_with_ids(log).select("job_id", *VERSION_ORDER, F.struct(*CONTENT).alias("c"))
+                          .repartitionByRange(ranges, "job_id", *VERSION_ORDER)
+                          .withColumn("part", F.spark_partition_id()))
     in_part = Window.partitionBy("job_id", "part").orderBy(*VERSION_ORDER)
     rows = rows.withColumn("prev", F.lag("c").over(in_part))
-    parts = rows.groupBy("job_id", "part").agg(
-        F.min_by("c", F.struct(*VERSION_ORDER)).alias("first_c"),
-        F.max_by("c", F.struct(*VERSION_ORDER)).alias("last_c"))
-    across = Window.partitionBy("job_id").orderBy("part")
+    parts = rows.groupBy("job_id", "part").agg(F.min(key).alias("first_key"),
+                                               F.max_by("c", key).alias("last_c"))
+    # A posting spans at most ``ranges`` ranges, so this window stays small.
+    across = Window.partitionBy("job_id").orderBy("first_key")
     parts = parts.select("job_id", "part", F.lag("last_c").over(across).alias("part_prev"))
     starts = (rows.join(parts, ["job_id", "part"])
                   .withColumn("prev", F.coalesce("prev", "part_prev"))

@@ -13,7 +13,9 @@ import re
 import pandas as pd
 import pytest
 
+from skillscan.operators import history as hi
 from skillscan.plans import log_reports as lr
+from skillscan.sources.tables import read_table
 from skillscan.sources.tables import table_path
 
 ORDER = ["loaded_at", "source_file", "result_pos", "search_keyword"]
@@ -81,9 +83,12 @@ def test_rolling_shares_match_rescanning_each_window(spark, tables, log, terms):
     assert got == want
 
 
-def test_change_history_matches_walking_each_posting(spark, tables, log):
+@pytest.mark.parametrize("ranges", [None, 3001])
+def test_change_history_matches_walking_each_posting(spark, tables, log, ranges):
+    """With 3001 ranges most postings are cut across ranges, so the linking step is exercised."""
+    result = hi.posting_change_history(read_table(spark, tables, "posting_log"), ranges=ranges)
     got = sorted((r["job_id"], r["version"], r["valid_from"], r["valid_to"], r["description"])
-                 for r in lr.posting_change_history(spark, tables).collect())
+                 for r in result.collect())
     want = []
     rows = log[log["job_id"].notna()].sort_values(["job_id", *ORDER])
     for job_id, part in rows.groupby("job_id", sort=False):
