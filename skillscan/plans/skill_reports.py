@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skillscan.operators import flags as fl
 from skillscan.operators import metrics as mt
 from skillscan.operators.staging import latest_postings as stage
+from skillscan.functions.rounding import share_pct
+from skillscan.functions.text import company_key
 from skillscan.schemas import FLAG_ATTRIBUTES
 from skillscan.sources.tables import read_table
 
@@ -147,6 +149,51 @@ def top_companies(spark: SparkSession, tables_dir: str, limit: int = 20) -> Data
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "company", "postings")
 
 
+
+def skills_by_company(spark: SparkSession, tables_dir: str, min_postings: int = 5) -> DataFrame:
+    """Per company (spelling variants grouped by their matching key) and reported skill: count and share.
+
+    Companies with fewer than ``min_postings`` staged postings are left out
+    so that shares rest on enough postings.  One aggregation on the key,
+    partially combined in every task, so a company with a large share of
+    the postings still moves one partial row per task.
+    """
+    flags, vocab = staged_flags(spark, tables_dir, keep=["job_id", "company"])
+    keyed = flags.where(F.col("company").isNotNull()).withColumn("company_key", company_key(F.col("company")))
+    shares = mt.shares_by_group(keyed, vocab, "company_key")
+    return shares.where(F.col("total") >= min_postings)
+
+
+def skill_shares_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of staged postings mentioning each reported skill, per region of the search place.
+
+    The region comes from search_places (place = the posting's search
+    location); remote searches have no region and form the group
+    'remote', postings of a place missing from the list the group NULL.
+    The place list is a dimension that grows with the searches, so it is
+    joined, not broadcast blindly: Spark broadcasts it only below its
+    broadcast threshold and AQE splits a skewed place.  Postings are
+    counted per place first, so the join sees one row per place.
+    """
+    flags, vocab = staged_flags(spark, tables_dir, keep=["job_id", "search_location"])
+    per_place = flags.groupBy("search_location").agg(
+        *[F.count_if(F.col(t.column)).alias(t.column) for t in vocab.reported],
+        F.count(F.lit(1)).alias("postings"))
+    places = (read_table(spark, tables_dir, "search_places")
+              .select(F.col("place").alias("search_location"),
+                      F.when(F.col("is_remote"), F.lit("remote")).otherwise(F.col("region")).alias("region"))
+              .groupBy("search_location").agg(F.min("region").alias("region")))
+    joined = per_place.join(places, "search_location", "left")
+    per_region = joined.groupBy("region").agg(
+        *[F.sum(t.column).alias(f"c{i}") for i, t in enumerate(vocab.reported)],
+        F.sum("postings").alias("total"))
+    rows = F.inline(F.array(*[F.struct(F.lit(t.label).alias("label"), F.col(f"c{i}").alias("count"))
+                              for i, t in enumerate(vocab.reported)]))
+    return (per_region.select("region", rows, "total")
+                      .select("region", "label", F.col("count").cast("long").alias("count"),
+                              F.col("total").cast("long").alias("total"),
+                              share_pct(F.col("count"), F.col("total")).alias("pct")))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their
 # names).  Each constant states what the job of the same name returns, written
@@ -262,3 +309,38 @@ SELECT CAST(row_number() OVER (ORDER BY postings DESC, company) AS INTEGER) AS r
 FROM counts
 ORDER BY postings DESC, company
 LIMIT 20"""
+
+
+SKILLS_BY_COMPANY_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+keyed AS (
+    SELECT *, rtrim(regexp_replace(trim(regexp_replace(lower(company), '\\s+', ' ', 'g')), '(, inc\\.| inc\\.)$', ''))
+                  AS company_key
+    FROM staged WHERE company IS NOT NULL
+),
+groups AS (SELECT company_key, count(*) AS total FROM keyed GROUP BY company_key HAVING count(*) >= 5),
+counts AS (
+    SELECT g.company_key, r.label, g.total,
+           (SELECT count(*) FROM keyed k
+            WHERE k.company_key = g.company_key AND contains(lower(k.description), r.term)) AS n
+    FROM groups g JOIN reported r ON TRUE
+)
+SELECT company_key, label, n AS count, total, CAST(printf('%.1f', (n::DOUBLE / total) * 100) AS DOUBLE) AS pct
+FROM counts"""
+
+SKILL_SHARES_BY_REGION_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+places AS (
+    SELECT place, min(CASE WHEN is_remote THEN 'remote' ELSE region END) AS region
+    FROM search_places GROUP BY place
+),
+tagged AS (SELECT s.*, p.region FROM staged s LEFT JOIN places p ON p.place = s.search_location),
+groups AS (SELECT region, count(*) AS total FROM tagged GROUP BY region),
+counts AS (
+    SELECT g.region, r.label, g.total,
+           (SELECT count(*) FROM tagged t
+            WHERE t.region IS NOT DISTINCT FROM g.region AND contains(lower(t.description), r.term)) AS n
+    FROM groups g JOIN reported r ON TRUE
+)
+SELECT region, label, n AS count, total, CAST(printf('%.1f', (n::DOUBLE / total) * 100) AS DOUBLE) AS pct
+FROM counts"""

@@ -33,6 +33,8 @@ STAGED_CASES = [
     (sr.top_companies, sr.TOP_COMPANIES_SQL),
     (pb.check_not_null, pb.CHECK_NOT_NULL_SQL),
     (pb.check_unique, pb.CHECK_UNIQUE_SQL),
+    (sr.skills_by_company, sr.SKILLS_BY_COMPANY_SQL),
+    (sr.skill_shares_by_region, sr.SKILL_SHARES_BY_REGION_SQL),
 ]
 
 LOG_CASES = [
