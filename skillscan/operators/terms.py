@@ -38,18 +38,22 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.array_distinct(found), F.array().cast("array<string>"))
 
 
+def with_tokens(df: DataFrame, text: str = "description") -> DataFrame:
+    """Adds ``tokens`` (distinct tokens) and ``described`` (the text is not NULL)."""
+    return df.withColumn("tokens", tokens(F.col(text))).withColumn("described", F.col(text).isNotNull())
+
+
 def candidate_terms(flags: DataFrame, vocab: Vocabulary, min_postings: int = 5, max_share: float = 0.5,
                     min_lift: float = 1.2, min_length: int = 2) -> DataFrame:
-    """Ranked candidate skill tokens from postings with a ``description`` and reported flags.
+    """Ranked candidate skill tokens of postings with ``tokens``, ``described`` and reported flags.
 
     Columns: term, postings (using it), with_skill (of those, naming a
     reported skill), share (postings / all postings), lift.  Postings
     without a description take no part.
     """
     known = [t.term for t in vocab.terms]
-    described = flags.where(F.col("description").isNotNull()).select(
-        tokens(F.col("description")).alias("tokens"),
-        F.coalesce(any_reported(vocab), F.lit(False)).alias("skilled"))
+    described = flags.where(F.col("described")).select(
+        "tokens", F.coalesce(any_reported(vocab), F.lit(False)).alias("skilled"))
     base = described.agg(F.count(F.lit(1)).alias("n"), F.count_if("skilled").alias("n_skilled")).first()
     n, n_skilled = base["n"], base["n_skilled"]
     if not n_skilled:

@@ -38,7 +38,7 @@ def brute_force(texts, known, skilled, min_postings, max_share, min_lift):
 def test_candidates_match_brute_force(spark):
     vocab = fl.Vocabulary.from_table(spark.createDataFrame(VOCAB_ROWS, SKILL_TERMS))
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(TEXTS)], "job_id STRING, description STRING")
-    flagged = fl.with_flags(df, vocab)
+    flagged = terms.with_tokens(fl.with_flags(df, vocab))
     got = {r["term"]: (r["postings"], r["with_skill"])
            for r in terms.candidate_terms(flagged, vocab, min_postings=2, max_share=0.6, min_lift=1.2).collect()}
     skilled = [t is not None and ("python" in t.lower() or "sql" in t.lower()) for t in TEXTS]
@@ -46,3 +46,23 @@ def test_candidates_match_brute_force(spark):
     assert got == want
     assert {"c++", "node.js", "ci/cd", "dbt"} <= set(got)
     assert "2026" not in got and "office" not in got
+
+
+def test_job_matches_brute_force_over_staged_log(spark, data_dir):
+    """Tokens taken before staging give the same candidates as staging first, then tokenising."""
+    import pandas as pd
+
+    from skillscan.plans.term_discovery import skill_term_extraction
+    from skillscan.sources.tables import table_path
+
+    tables = f"{data_dir}/sf0.01"
+    log = pd.read_parquet(table_path(tables, "posting_log"))
+    order = ["loaded_at", "source_file", "result_pos", "search_keyword"]
+    staged = log.sort_values(order, ascending=False, na_position="last").drop_duplicates("job_id", keep="first")
+    vocab = pd.read_parquet(table_path(tables, "skill_terms"))
+    reported = list(vocab[vocab["reported"]]["term"])
+    texts = [t if isinstance(t, str) else None for t in staged["description"]]
+    skilled = [t is not None and any(term in t.lower() for term in reported) for t in texts]
+    want = brute_force(texts, set(vocab["term"]), skilled, 5, 0.5, 1.2)
+    got = {r["term"]: (r["postings"], r["with_skill"]) for r in skill_term_extraction(spark, tables).collect()}
+    assert got == want
