@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from skillscan.operators import flags as fl
 from skillscan.operators import terms
-from skillscan.operators.staging import latest_rows
-from skillscan.schemas import STAGE_ORDER
 from skillscan.sources.tables import read_table
 
 
@@ -17,14 +15,14 @@ def skill_term_extraction(spark: SparkSession, tables_dir: str, min_postings: in
     """Candidate skill tokens of the staged postings, most used first.
 
     Staging keeps one description per posting, so a posting sighted in many
-    result files counts once.  Flags and each row's set of distinct tokens
-    are computed before staging, so the staging shuffle carries token sets
-    (each token once) instead of whole description texts.
+    result files counts once.  The flags are computed before staging; the
+    description goes through the staging shuffle (after the per-task group
+    limit, so one row per posting and task) and only the winners are
+    tokenised.  Tokenising every sighting before the shuffle would run the
+    token pattern over all rows instead, which costs more than it saves.
     """
     log = read_table(spark, tables_dir, "posting_log")
     vocab = fl.Vocabulary.from_table(read_table(spark, tables_dir, "skill_terms"))
-    narrow = terms.with_tokens(fl.with_flags(log, vocab)).select(
-        "job_id", *STAGE_ORDER, "tokens", "described", *fl.flag_columns(vocab))
-    staged = latest_rows(narrow)
+    staged = terms.with_tokens(fl.latest_flags(log, vocab, keep=["job_id", "description"]))
     found = terms.candidate_terms(staged, vocab, min_postings, max_share, min_lift)
     return found.orderBy(F.col("postings").desc(), F.col("term"))
