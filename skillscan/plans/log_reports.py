@@ -274,3 +274,40 @@ SELECT CAST(row_number() OVER (ORDER BY files DESC, job_id) AS INTEGER) AS rank,
 FROM files, all_files
 ORDER BY files DESC, job_id
 LIMIT 10"""
+
+SNAPSHOT_SKILLS_CTE = """
+documents AS (
+    SELECT published_on, document,
+           json_extract_string(document, '$.last_updated') AS last_updated,
+           CAST(json_extract(document, '$.total_postings') AS BIGINT) AS total_postings,
+           CAST(json_extract(document, '$.none_mentioned') AS BIGINT) AS none_mentioned,
+           CAST(json_extract(document, '$.none_mentioned_pct') AS DOUBLE) AS none_mentioned_pct
+    FROM snapshot_history
+),
+listed AS (
+    SELECT d.*, CAST(s.pos AS INTEGER) AS rank,
+           json_extract_string(s.skill, '$.label') AS label,
+           CAST(json_extract(s.skill, '$.count') AS BIGINT) AS count,
+           CAST(json_extract(s.skill, '$.pct') AS DOUBLE) AS pct
+    FROM documents d, unnest(json_extract(d.document, '$.skills[*]')) WITH ORDINALITY AS s(skill, pos)
+)"""
+
+SCAN_SNAPSHOT_HISTORY_SQL = f"""
+WITH {SNAPSHOT_SKILLS_CTE}
+SELECT published_on, last_updated, rank, label, count, pct, total_postings, none_mentioned, none_mentioned_pct
+FROM listed"""
+
+SNAPSHOT_TREND_SQL = f"""
+WITH {SNAPSHOT_SKILLS_CTE}
+SELECT published_on, label, count, pct,
+       count - lag(count) OVER (PARTITION BY label ORDER BY published_on) AS count_change,
+       pct - lag(pct) OVER (PARTITION BY label ORDER BY published_on) AS pct_change
+FROM listed"""
+
+RESULTS_SUMMARY_SQL = f"""
+WITH {SNAPSHOT_SKILLS_CTE},
+newest AS (SELECT * FROM documents ORDER BY published_on DESC LIMIT 1)
+SELECT n.published_on, n.last_updated, n.total_postings, n.none_mentioned, n.none_mentioned_pct,
+       CAST(coalesce(json_array_length(n.document, '$.skills'), 0) AS INTEGER) AS tools,
+       l.label AS top_label, l.pct AS top_pct
+FROM newest n LEFT JOIN listed l ON l.published_on = n.published_on AND l.rank = 1"""

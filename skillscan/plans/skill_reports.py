@@ -344,3 +344,38 @@ counts AS (
 )
 SELECT region, label, n AS count, total, CAST(printf('%.1f', (n::DOUBLE / total) * 100) AS DOUBLE) AS pct
 FROM counts"""
+
+UNPIVOT_TOTALS_SQL = f"""
+WITH shares AS ({SKILL_SHARES_SQL})
+SELECT label, ordinal, count, total, none_mentioned FROM shares"""
+
+TOP_SKILL_SQL = f"""
+WITH ranked AS ({RANK_SKILLS_SQL})
+SELECT label, count, pct FROM ranked WHERE rank = 1"""
+
+RELATIVE_SHARE_SQL = f"""
+WITH ranked AS ({RANK_SKILLS_SQL}),
+top AS (SELECT CASE WHEN max(pct) = 0 THEN 1.0 ELSE max(pct) END AS m FROM ranked)
+SELECT rank, label, pct, pct / m * 100 AS relative FROM ranked, top"""
+
+LEADER_RATIO_SQL = f"""
+WITH ranked AS ({RANK_SKILLS_SQL}),
+top2 AS (
+    SELECT max(CASE WHEN rank = 1 THEN label END) AS leader, max(CASE WHEN rank = 2 THEN label END) AS runner_up,
+           max(CASE WHEN rank = 1 THEN count END) AS c1, max(CASE WHEN rank = 2 THEN count END) AS c2
+    FROM ranked
+),
+rated AS (
+    SELECT *, CASE WHEN c1 > 0 AND c2 > 0 THEN floor((c1::DOUBLE / c2) * 10 + 0.5) / 10 END AS ratio FROM top2
+)
+SELECT leader, runner_up, ratio,
+       CASE WHEN ratio IS NOT NULL AND ratio >= 1.15 THEN 'leads'
+            WHEN ratio IS NOT NULL THEN 'similar'
+            WHEN c1 > 0 THEN 'only_one'
+            ELSE 'none' END AS verdict
+FROM rated"""
+
+COVERAGE_SHARE_SQL = f"""
+WITH shares AS ({SKILL_SHARES_SQL}),
+one AS (SELECT DISTINCT none_mentioned_pct FROM shares)
+SELECT none_mentioned_pct, floor((100 - none_mentioned_pct) * 10 + 0.5) / 10 AS any_pct FROM one"""

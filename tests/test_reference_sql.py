@@ -33,6 +33,11 @@ STAGED_CASES = [
     (sr.top_companies, sr.TOP_COMPANIES_SQL),
     (pb.check_not_null, pb.CHECK_NOT_NULL_SQL),
     (pb.check_unique, pb.CHECK_UNIQUE_SQL),
+    (sr.unpivot_totals, sr.UNPIVOT_TOTALS_SQL),
+    (sr.top_skill, sr.TOP_SKILL_SQL),
+    (sr.relative_share, sr.RELATIVE_SHARE_SQL),
+    (sr.leader_ratio, sr.LEADER_RATIO_SQL),
+    (sr.coverage_share, sr.COVERAGE_SHARE_SQL),
     (sr.skills_by_company, sr.SKILLS_BY_COMPANY_SQL),
     (sr.skill_shares_by_region, sr.SKILL_SHARES_BY_REGION_SQL),
 ]
@@ -53,6 +58,9 @@ LOG_CASES = [
     (lr.keyword_collisions, lr.KEYWORD_COLLISIONS_SQL),
     (lr.company_name_keys, lr.COMPANY_NAME_KEYS_SQL),
     (lr.promoted_postings, lr.PROMOTED_POSTINGS_SQL),
+    (lr.scan_snapshot_history, lr.SCAN_SNAPSHOT_HISTORY_SQL),
+    (lr.snapshot_trend, lr.SNAPSHOT_TREND_SQL),
+    (lr.results_summary, lr.RESULTS_SUMMARY_SQL),
     (lj.landing_posting_overlap, lj.LANDING_POSTING_OVERLAP_SQL),
     (lj.load_counts, lj.LOAD_COUNTS_SQL),
     (lj.explode_results, lj.EXPLODE_RESULTS_SQL),
