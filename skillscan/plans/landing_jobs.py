@@ -251,3 +251,29 @@ created AS (
 SELECT * FROM created
 WHERE created <> ''
   AND NOT regexp_matches(created, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?$')"""
+
+PROJECT_POSTINGS_SQL = f"""
+WITH {LANDING_FOLDER_CTE}
+SELECT json_extract_string(e.elem, '$.id') AS job_id,
+       json_extract_string(e.elem, '$.title') AS title,
+       json_extract_string(e.elem, '$.company.display_name') AS company,
+       json_extract_string(e.elem, '$.location.display_name') AS location,
+       TRY_CAST(json_extract_string(e.elem, '$.salary_min') AS DOUBLE) AS salary_min,
+       TRY_CAST(json_extract_string(e.elem, '$.salary_max') AS DOUBLE) AS salary_max,
+       json_extract_string(e.elem, '$.created') AS created,
+       json_extract_string(e.elem, '$.description') AS description,
+       json_extract_string(v.content, '$.search_keyword') AS search_keyword,
+       json_extract_string(v.content, '$.search_location') AS search_location,
+       e.source_file, CAST(e.result_pos AS INTEGER) AS result_pos
+FROM elements e JOIN valid v USING (source_file)"""
+
+# ISO-8601 date-time as landed: date, T or space, time, optional fraction and zone.
+ISO_DATETIME_SQL = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$'"
+
+CONFORM_POSTINGS_SQL = f"""
+WITH projected AS ({PROJECT_POSTINGS_SQL})
+SELECT job_id, title, company, location, salary_min, salary_max,
+       CASE WHEN regexp_matches(created, {ISO_DATETIME_SQL})
+            THEN CAST(TRY_CAST(created AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END AS created_date,
+       description, search_keyword, search_location, source_file, result_pos
+FROM projected"""

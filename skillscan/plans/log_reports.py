@@ -12,7 +12,7 @@ from skillscan.operators import history as hi
 from skillscan.operators import snapshots as sn
 from skillscan.operators.flags import Vocabulary
 from skillscan.operators.staging import latest_rows
-from skillscan.plans.skill_reports import _ranked
+from skillscan.plans.skill_reports import RANK_SKILLS_SQL, _ranked
 from skillscan.sources.tables import read_table
 
 
@@ -311,3 +311,12 @@ SELECT n.published_on, n.last_updated, n.total_postings, n.none_mentioned, n.non
        CAST(coalesce(json_array_length(n.document, '$.skills'), 0) AS INTEGER) AS tools,
        l.label AS top_label, l.pct AS top_pct
 FROM newest n LEFT JOIN listed l ON l.published_on = n.published_on AND l.rank = 1"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {SNAPSHOT_SKILLS_CTE},
+now AS ({RANK_SKILLS_SQL}),
+prev AS (SELECT label, count AS prev_count, pct AS prev_pct FROM listed
+         WHERE published_on = (SELECT max(published_on) FROM snapshot_history))
+SELECT coalesce(now.label, prev.label) AS label, now.count, now.pct, prev.prev_count, prev.prev_pct,
+       now.count - prev.prev_count AS count_change
+FROM now FULL OUTER JOIN prev ON now.label = prev.label"""

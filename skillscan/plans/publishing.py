@@ -22,7 +22,7 @@ from skillscan.operators import snapshots as sn
 from skillscan.operators.staging import latest_postings as stage
 from skillscan.operators.staging import latest_rows
 from skillscan.plans import landing_jobs as lj
-from skillscan.plans.skill_reports import STAGED_POSTINGS_CTE
+from skillscan.plans.skill_reports import RANK_SKILLS_SQL, SKILL_SHARES_SQL, STAGED_POSTINGS_CTE
 from skillscan.schemas import FLAG_ATTRIBUTES, LOG_COLUMNS, POSTING_LOG, SNAPSHOT, STAGED_COLUMNS
 from skillscan.sources import storage
 from skillscan.sources.tables import read_table, table_path
@@ -235,3 +235,13 @@ FROM staged WHERE job_id IS NULL"""
 CHECK_UNIQUE_SQL = f"""
 WITH {STAGED_POSTINGS_CTE}
 SELECT job_id, count(*) AS rows FROM staged WHERE job_id IS NOT NULL GROUP BY job_id HAVING count(*) > 1"""
+
+# As of the day of the newest load, the job's default.
+BUILD_SNAPSHOT_SQL = f"""
+WITH ranked AS ({RANK_SKILLS_SQL}),
+shares AS ({SKILL_SHARES_SQL})
+SELECT (SELECT strftime(CAST(max(loaded_at) AS DATE), '%Y-%m-%d') FROM posting_log) AS last_updated,
+       (SELECT max(total) FROM shares) AS total_postings,
+       (SELECT list({{'label': label, 'count': count, 'pct': pct}} ORDER BY rank) FROM ranked) AS skills,
+       (SELECT max(none_mentioned) FROM shares) AS none_mentioned,
+       (SELECT max(none_mentioned_pct) FROM shares) AS none_mentioned_pct"""

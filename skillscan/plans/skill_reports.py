@@ -379,3 +379,17 @@ COVERAGE_SHARE_SQL = f"""
 WITH shares AS ({SKILL_SHARES_SQL}),
 one AS (SELECT DISTINCT none_mentioned_pct FROM shares)
 SELECT none_mentioned_pct, floor((100 - none_mentioned_pct) * 10 + 0.5) / 10 AS any_pct FROM one"""
+
+SKILL_SHARES_BY_LOCATION_SQL = SKILL_SHARES_BY_KEYWORD_SQL.replace("search_keyword", "search_location")
+
+SKILL_TREND_BY_WEEK_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+weekly AS (SELECT *, CAST(date_trunc('week', created_date) AS DATE) AS week FROM staged WHERE created_date IS NOT NULL),
+groups AS (SELECT week, count(*) AS total FROM weekly GROUP BY week),
+counts AS (
+    SELECT g.week, r.label, g.total,
+           (SELECT count(*) FROM weekly w WHERE w.week = g.week AND contains(lower(w.description), r.term)) AS n
+    FROM groups g JOIN reported r ON TRUE
+)
+SELECT week, label, n AS count, total, CAST(printf('%.1f', (n::DOUBLE / total) * 100) AS DOUBLE) AS pct
+FROM counts"""

@@ -38,6 +38,10 @@ STAGED_CASES = [
     (sr.relative_share, sr.RELATIVE_SHARE_SQL),
     (sr.leader_ratio, sr.LEADER_RATIO_SQL),
     (sr.coverage_share, sr.COVERAGE_SHARE_SQL),
+    (sr.skill_shares_by_location, sr.SKILL_SHARES_BY_LOCATION_SQL),
+    (sr.skill_trend_by_week, sr.SKILL_TREND_BY_WEEK_SQL),
+    (lr.snapshot_diff, lr.SNAPSHOT_DIFF_SQL),
+    (pb.build_snapshot, pb.BUILD_SNAPSHOT_SQL),
     (sr.skills_by_company, sr.SKILLS_BY_COMPANY_SQL),
     (sr.skill_shares_by_region, sr.SKILL_SHARES_BY_REGION_SQL),
 ]
@@ -68,6 +72,8 @@ LOG_CASES = [
     (lj.landing_unknown_keys, lj.LANDING_UNKNOWN_KEYS_SQL),
     (lj.truncated_searches, lj.TRUNCATED_SEARCHES_SQL),
     (lj.created_date_parse_failures, lj.CREATED_DATE_PARSE_FAILURES_SQL),
+    (lj.project_postings, lj.PROJECT_POSTINGS_SQL),
+    (lj.conform_postings, lj.CONFORM_POSTINGS_SQL),
 ]
 
 
