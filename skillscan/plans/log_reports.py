@@ -12,7 +12,7 @@ from skillscan.operators import history as hi
 from skillscan.operators import snapshots as sn
 from skillscan.operators.flags import Vocabulary
 from skillscan.operators.staging import latest_rows
-from skillscan.plans.skill_reports import RANK_SKILLS_SQL, _ranked
+from skillscan.plans.skill_reports import RANK_SKILLS_SQL, STAGED_POSTINGS_CTE, _ranked
 from skillscan.sources.tables import read_table
 
 
@@ -320,3 +320,79 @@ prev AS (SELECT label, count AS prev_count, pct AS prev_pct FROM listed
 SELECT coalesce(now.label, prev.label) AS label, now.count, now.pct, prev.prev_count, prev.prev_pct,
        now.count - prev.prev_count AS count_change
 FROM now FULL OUTER JOIN prev ON now.label = prev.label"""
+
+STALE_RELOAD_WINNERS_SQL = f"""
+WITH {STAGED_POSTINGS_CTE},
+newest AS (
+    SELECT job_id, max({FILE_DAY_SQL}) AS newest_day FROM posting_log WHERE job_id IS NOT NULL GROUP BY job_id
+),
+winners AS (
+    SELECT job_id, source_file AS winner_file, {FILE_DAY_SQL} AS winner_day FROM staged WHERE job_id IS NOT NULL
+)
+SELECT w.job_id, w.winner_file, w.winner_day, n.newest_day
+FROM winners w JOIN newest n USING (job_id)
+WHERE w.winner_day < n.newest_day"""
+
+POSTING_CHANGE_HISTORY_SQL = """
+WITH ordered AS (
+    SELECT job_id, loaded_at, source_file, result_pos, search_keyword, description,
+           (title, company, location, salary_min, salary_max, description) AS content,
+           lag((title, company, location, salary_min, salary_max, description)) OVER w AS previous,
+           row_number() OVER w AS n
+    FROM posting_log
+    WHERE job_id IS NOT NULL
+    WINDOW w AS (PARTITION BY job_id ORDER BY loaded_at, source_file, result_pos, search_keyword)
+),
+starts AS (SELECT * FROM ordered WHERE n = 1 OR content IS DISTINCT FROM previous)
+SELECT job_id,
+       CAST(row_number() OVER v AS INTEGER) AS version,
+       loaded_at AS valid_from,
+       lead(loaded_at) OVER v AS valid_to,
+       description
+FROM starts
+WINDOW v AS (PARTITION BY job_id ORDER BY loaded_at, source_file, result_pos, search_keyword)"""
+
+ROLLING_7DAY_SHARES_SQL = f"""
+WITH reported AS (SELECT term, label FROM skill_terms WHERE reported),
+dated AS (
+    SELECT job_id, {FILE_DAY_SQL} AS day, description FROM posting_log WHERE job_id IS NOT NULL
+),
+days AS (SELECT DISTINCT day FROM dated WHERE day IS NOT NULL),
+windowed AS (
+    SELECT d.day, x.job_id, x.description
+    FROM days d JOIN dated x ON x.day BETWEEN d.day - INTERVAL 6 DAY AND d.day
+),
+totals AS (SELECT day, count(DISTINCT job_id) AS postings FROM windowed GROUP BY day),
+counts AS (
+    SELECT t.day, r.label, t.postings,
+           (SELECT count(DISTINCT w.job_id) FROM windowed w
+            WHERE w.day = t.day AND contains(lower(w.description), r.term)) AS n
+    FROM totals t JOIN reported r ON TRUE
+)
+SELECT day, label, n AS count, postings, CAST(printf('%.1f', (n::DOUBLE / postings) * 100) AS DOUBLE) AS pct
+FROM counts"""
+
+SNAPSHOT_BACKFILL_SQL = """
+WITH reported AS (SELECT term, label, ordinal FROM skill_terms WHERE reported),
+days AS (
+    SELECT CAST(unnest(generate_series(min(CAST(loaded_at AS DATE)), max(CAST(loaded_at AS DATE)), INTERVAL 1 DAY))
+                AS DATE) AS day
+    FROM posting_log
+),
+staged AS (
+    SELECT d.day, p.job_id, p.description
+    FROM days d JOIN posting_log p ON CAST(p.loaded_at AS DATE) <= d.day
+    QUALIFY row_number() OVER (
+        PARTITION BY d.day, p.job_id
+        ORDER BY p.loaded_at DESC NULLS LAST, p.source_file DESC NULLS LAST,
+                 p.result_pos DESC NULLS LAST, p.search_keyword DESC NULLS LAST) = 1
+),
+totals AS (SELECT day, count(*) AS total FROM staged GROUP BY day),
+counts AS (
+    SELECT t.day, r.label, r.ordinal, t.total,
+           (SELECT count(*) FROM staged s WHERE s.day = t.day AND contains(lower(s.description), r.term)) AS count
+    FROM totals t JOIN reported r ON TRUE
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY count DESC, ordinal) AS INTEGER) AS rank,
+       label, count, CAST(printf('%.1f', (count::DOUBLE / total) * 100) AS DOUBLE) AS pct, total
+FROM counts"""

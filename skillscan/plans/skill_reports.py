@@ -393,3 +393,27 @@ counts AS (
 )
 SELECT week, label, n AS count, total, CAST(printf('%.1f', (n::DOUBLE / total) * 100) AS DOUBLE) AS pct
 FROM counts"""
+
+SKILL_FLAGS_SQL = f"""
+WITH {STAGED_POSTINGS_CTE}
+SELECT job_id, title, company, location, salary_min, salary_max, search_keyword, search_location,
+       contains(lower(description), 'python') AS mentions_python,
+       contains(lower(description), 'sql') AS mentions_sql,
+       contains(lower(description), 'airflow') AS mentions_airflow,
+       contains(lower(description), 'dbt') AS mentions_dbt,
+       contains(lower(description), 'snowflake') AS mentions_snowflake,
+       contains(lower(description), 'aws') AS mentions_aws,
+       contains(lower(description), 'spark') AS mentions_spark,
+       contains(lower(description), 'kafka') AS mentions_kafka
+FROM staged"""
+
+NO_SKILL_POSTINGS_SQL = f"""
+WITH flags AS ({SKILL_FLAGS_SQL})
+SELECT * FROM flags
+WHERE NOT mentions_python AND NOT mentions_sql AND NOT mentions_airflow AND NOT mentions_dbt
+  AND NOT mentions_snowflake"""
+
+ANY_SKILL_POSTINGS_SQL = f"""
+WITH flags AS ({SKILL_FLAGS_SQL})
+SELECT * FROM flags
+WHERE mentions_python OR mentions_sql OR mentions_airflow OR mentions_dbt OR mentions_snowflake"""

@@ -2,9 +2,10 @@
 
 Jobs over the raw logs run over the sf0.01 tables and over the odd tables,
 which carry NULL ids, repeated rows, repeated keys and other awkward values.
-Jobs over the staged postings run over sf0.001 and sf0.01: the odd log holds
-rows that tie on every ordering column yet differ in content, where staging
-may keep either row, so on it staging is checked by its own rules instead
+Jobs over the staged postings, and the version history, which also walks
+rows in load order, run over sf0.001 and sf0.01: the odd log holds rows that
+tie on every ordering column yet differ in content, where either order is
+right, so on it staging is checked by its own rules instead
 (test_staging_keeps_a_latest_row).
 """
 
@@ -38,6 +39,12 @@ STAGED_CASES = [
     (sr.relative_share, sr.RELATIVE_SHARE_SQL),
     (sr.leader_ratio, sr.LEADER_RATIO_SQL),
     (sr.coverage_share, sr.COVERAGE_SHARE_SQL),
+    (sr.skill_flags, sr.SKILL_FLAGS_SQL),
+    (sr.no_skill_postings, sr.NO_SKILL_POSTINGS_SQL),
+    (sr.any_skill_postings, sr.ANY_SKILL_POSTINGS_SQL),
+    (lr.stale_reload_winners, lr.STALE_RELOAD_WINNERS_SQL),
+    (lr.snapshot_backfill, lr.SNAPSHOT_BACKFILL_SQL),
+    (lr.posting_change_history, lr.POSTING_CHANGE_HISTORY_SQL),
     (sr.skill_shares_by_location, sr.SKILL_SHARES_BY_LOCATION_SQL),
     (sr.skill_trend_by_week, sr.SKILL_TREND_BY_WEEK_SQL),
     (lr.snapshot_diff, lr.SNAPSHOT_DIFF_SQL),
@@ -63,6 +70,7 @@ LOG_CASES = [
     (lr.company_name_keys, lr.COMPANY_NAME_KEYS_SQL),
     (lr.promoted_postings, lr.PROMOTED_POSTINGS_SQL),
     (lr.scan_snapshot_history, lr.SCAN_SNAPSHOT_HISTORY_SQL),
+    (lr.rolling_7day_shares, lr.ROLLING_7DAY_SHARES_SQL),
     (lr.snapshot_trend, lr.SNAPSHOT_TREND_SQL),
     (lr.results_summary, lr.RESULTS_SUMMARY_SQL),
     (lj.landing_posting_overlap, lj.LANDING_POSTING_OVERLAP_SQL),
