@@ -277,3 +277,14 @@ SELECT job_id, title, company, location, salary_min, salary_max,
             THEN CAST(TRY_CAST(created AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END AS created_date,
        description, search_keyword, search_location, source_file, result_pos
 FROM projected"""
+
+# The default load time: one second past the newest load or landing, whole seconds.
+LOAD_TIME_SQL = """
+(SELECT date_trunc('second', greatest((SELECT max(loaded_at) FROM posting_log),
+                                      (SELECT max(landed_at) FROM landing_files))) + INTERVAL 1 SECOND)"""
+
+LOAD_LANDED_FILES_SQL = f"""
+WITH conformed AS ({CONFORM_POSTINGS_SQL})
+SELECT job_id, title, company, location, salary_min, salary_max, created_date, description,
+       search_keyword, search_location, {LOAD_TIME_SQL} AS loaded_at, source_file, result_pos
+FROM conformed"""

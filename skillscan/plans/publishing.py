@@ -164,18 +164,14 @@ def daily_refresh(spark: SparkSession, tables_dir: str, load_time: datetime | No
 def upsert(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
     """Merge log rows into a current-postings table keyed by job_id; returns the new version.
 
-    Only ids present in the batch can change: the other rows are carried over
-    as they are, and the rows of the batch ids are staged together with their
-    current winner.  The lineage columns stay in the table because later
-    merges break load-time ties with them.  Merging the same batch again
-    gives the same rows.
+    The merge is staging over the current rows and the batch together: a
+    posting's row changes only when a batch row wins over it, and merging
+    the same batch again gives the same rows.  It is one shuffle on job_id,
+    with the per-task group limit applied before it.  The lineage columns
+    stay in the table because later merges break load-time ties with them.
     """
     current = storage.read_current(spark, table_dir, POSTING_LOG)
-    batch = batch.select(*LOG_COLUMNS)
-    keys = batch.select("job_id").distinct()
-    untouched = current.join(keys, current["job_id"].eqNullSafe(keys["job_id"]), "left_anti")
-    touched = current.join(keys, current["job_id"].eqNullSafe(keys["job_id"]), "left_semi")
-    merged = untouched.unionByName(latest_rows(touched.unionByName(batch)))
+    merged = latest_rows(current.unionByName(batch.select(*LOG_COLUMNS)))
     return storage.publish(merged, table_dir)
 
 
@@ -245,3 +241,14 @@ SELECT (SELECT strftime(CAST(max(loaded_at) AS DATE), '%Y-%m-%d') FROM posting_l
        (SELECT list({{'label': label, 'count': count, 'pct': pct}} ORDER BY rank) FROM ranked) AS skills,
        (SELECT max(none_mentioned) FROM shares) AS none_mentioned,
        (SELECT max(none_mentioned_pct) FROM shares) AS none_mentioned_pct"""
+
+UPSERT_CURRENT_POSTINGS_SQL = f"""
+WITH batch AS ({lj.LOAD_LANDED_FILES_SQL}),
+merged AS (SELECT * FROM posting_log UNION ALL BY NAME SELECT * FROM batch)
+SELECT job_id, title, company, location, salary_min, salary_max, created_date, description,
+       search_keyword, search_location, loaded_at
+FROM merged
+QUALIFY row_number() OVER (
+    PARTITION BY job_id
+    ORDER BY loaded_at DESC NULLS LAST, source_file DESC NULLS LAST,
+             result_pos DESC NULLS LAST, search_keyword DESC NULLS LAST) = 1"""

@@ -34,6 +34,7 @@ STAGED_CASES = [
     (sr.top_companies, sr.TOP_COMPANIES_SQL),
     (pb.check_not_null, pb.CHECK_NOT_NULL_SQL),
     (pb.check_unique, pb.CHECK_UNIQUE_SQL),
+    (pb.upsert_current_postings, pb.UPSERT_CURRENT_POSTINGS_SQL),
     (sr.unpivot_totals, sr.UNPIVOT_TOTALS_SQL),
     (sr.top_skill, sr.TOP_SKILL_SQL),
     (sr.relative_share, sr.RELATIVE_SHARE_SQL),
@@ -82,6 +83,7 @@ LOG_CASES = [
     (lj.created_date_parse_failures, lj.CREATED_DATE_PARSE_FAILURES_SQL),
     (lj.project_postings, lj.PROJECT_POSTINGS_SQL),
     (lj.conform_postings, lj.CONFORM_POSTINGS_SQL),
+    (lj.load_landed_files, lj.LOAD_LANDED_FILES_SQL),
 ]
 
 
