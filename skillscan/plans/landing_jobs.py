@@ -288,3 +288,20 @@ WITH conformed AS ({CONFORM_POSTINGS_SQL})
 SELECT job_id, title, company, location, salary_min, salary_max, created_date, description,
        search_keyword, search_location, {LOAD_TIME_SQL} AS loaded_at, source_file, result_pos
 FROM conformed"""
+
+LAND_ENVELOPES_SQL = """
+SELECT source_file, arg_max(file_id, (landed_at, file_id)) AS file_id, max(landed_at) AS landed_at,
+       count(*) AS writes
+FROM landing_files GROUP BY source_file"""
+
+LANDING_KEY_COLLISIONS_SQL = """
+WITH parsed AS (
+    SELECT source_file,
+           CASE WHEN json_valid(content) THEN json_extract_string(content, '$.search_keyword') END AS k,
+           CASE WHEN json_valid(content) THEN json_extract_string(content, '$.search_location') END AS l
+    FROM landing_files
+)
+SELECT source_file, count(DISTINCT CASE WHEN k IS NOT NULL AND l IS NOT NULL THEN (k, l) END) AS searches,
+       count(*) AS writes
+FROM parsed GROUP BY source_file
+HAVING count(DISTINCT CASE WHEN k IS NOT NULL AND l IS NOT NULL THEN (k, l) END) > 1"""

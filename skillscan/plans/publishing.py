@@ -252,3 +252,30 @@ QUALIFY row_number() OVER (
     PARTITION BY job_id
     ORDER BY loaded_at DESC NULLS LAST, source_file DESC NULLS LAST,
              result_pos DESC NULLS LAST, search_keyword DESC NULLS LAST) = 1"""
+
+STAGED_CHECKS_CTE = f"""
+{STAGED_POSTINGS_CTE},
+per_id AS (SELECT job_id, count(*) AS n FROM staged GROUP BY job_id),
+failures AS (
+    SELECT coalesce(sum(CASE WHEN job_id IS NULL THEN n END), 0)::BIGINT AS nulls,
+           count_if(job_id IS NOT NULL AND n > 1) AS repeats
+    FROM per_id
+)"""
+
+QUALITY_REPORT_SQL = f"""
+WITH {STAGED_CHECKS_CTE},
+checks AS (
+    SELECT m.model, 'job_id' AS "column", k.name AS "check",
+           CASE k.name WHEN 'not_null' THEN f.nulls ELSE f.repeats END AS failures
+    FROM (VALUES ('staged_postings'), ('skill_flags')) AS m(model),
+         (VALUES ('not_null'), ('unique')) AS k(name),
+         failures f
+)
+SELECT model, "column", "check", failures, failures = 0 AS passed FROM checks"""
+
+COMPACT_POSTING_LOG_SQL = "SELECT DISTINCT * FROM posting_log"
+
+REFRESH_SNAPSHOT_SQL = f"""
+WITH {STAGED_CHECKS_CTE},
+snapshot AS ({BUILD_SNAPSHOT_SQL})
+SELECT snapshot.* FROM snapshot, failures WHERE failures.nulls + failures.repeats = 0"""

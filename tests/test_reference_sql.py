@@ -35,6 +35,8 @@ STAGED_CASES = [
     (pb.check_not_null, pb.CHECK_NOT_NULL_SQL),
     (pb.check_unique, pb.CHECK_UNIQUE_SQL),
     (pb.upsert_current_postings, pb.UPSERT_CURRENT_POSTINGS_SQL),
+    (pb.quality_report, pb.QUALITY_REPORT_SQL),
+    (pb.refresh_snapshot, pb.REFRESH_SNAPSHOT_SQL),
     (sr.unpivot_totals, sr.UNPIVOT_TOTALS_SQL),
     (sr.top_skill, sr.TOP_SKILL_SQL),
     (sr.relative_share, sr.RELATIVE_SHARE_SQL),
@@ -84,6 +86,9 @@ LOG_CASES = [
     (lj.project_postings, lj.PROJECT_POSTINGS_SQL),
     (lj.conform_postings, lj.CONFORM_POSTINGS_SQL),
     (lj.load_landed_files, lj.LOAD_LANDED_FILES_SQL),
+    (lj.land_envelopes, lj.LAND_ENVELOPES_SQL),
+    (lj.landing_key_collisions, lj.LANDING_KEY_COLLISIONS_SQL),
+    (pb.compact_posting_log, pb.COMPACT_POSTING_LOG_SQL),
 ]
 
 
