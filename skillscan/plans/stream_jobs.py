@@ -14,6 +14,7 @@ from skillscan.operators.flags import Vocabulary
 from skillscan.schemas import POSTING_LOG, SKILL_TERMS
 from skillscan.sources import storage
 from skillscan.operators.metrics import TOTALS_LAYOUT
+from skillscan.streaming import current as cur
 from skillscan.streaming import loads as st
 from skillscan.streaming import totals as tt
 
@@ -40,8 +41,8 @@ def latest_postings(spark: SparkSession, log_dir: str, work_dir: str | None = No
     """Keep the current-postings table up to date from log files arriving in ``log_dir``."""
     work_dir = work_dir or storage.new_work_dir(spark, "latest-postings")
     stream = st.log_stream(spark, log_dir, max_files_per_trigger)
-    _wait(st.maintain_latest_postings(stream, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return st.current_postings(spark, f"{work_dir}/table")
+    _wait(cur.maintain_current_postings(stream, f"{work_dir}/table", f"{work_dir}/checkpoint"))
+    return cur.current_postings(spark, f"{work_dir}/table")
 
 
 def skill_counts(spark: SparkSession, log_dir: str, skill_terms: DataFrame, work_dir: str | None = None,

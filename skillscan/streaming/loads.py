@@ -7,12 +7,9 @@ so a restart neither loses nor repeats rows.  Jobs run with
 ``trigger(availableNow=True)`` by default: they process what has arrived and
 stop, which suits a daily schedule; pass another trigger to run continuously.
 
-The current-postings table is a versioned folder (see ``sources.storage``):
-batch n reads the newest version below n, merges its rows and writes
-version n.  Merging is staging: the latest row per job_id wins, so a late
-row with an older load time never replaces a newer winner, and merging the
-same rows twice changes nothing.  Running skill totals live in
-``streaming.totals``.
+The current-postings table lives in ``streaming.current`` and the running
+skill totals in ``streaming.totals``; both keep per-posting state in the
+state store, so a batch costs its own size.
 """
 
 from __future__ import annotations
@@ -22,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillscan.operators import landing as ld
-from skillscan.operators.staging import latest_rows
-from skillscan.schemas import LANDING_FILES, LOG_COLUMNS, POSTING_LOG, STAGED_COLUMNS
+from skillscan.schemas import LANDING_FILES, POSTING_LOG
 from skillscan.sources import storage
 
 
@@ -75,28 +71,3 @@ def incremental_load(stream: DataFrame, log_dir: str, quarantine_dir: str, check
         ld.quarantine(parsed).write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
         parsed.unpersist()
     return _start(stream, load, checkpoint_dir, trigger)
-
-
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Staging of the current winners together with new rows."""
-    return latest_rows(current.unionByName(batch))
-
-
-def maintain_latest_postings(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each batch of log rows into a current-postings table keyed by job_id.
-
-    The table keeps the lineage columns too, since later merges break load
-    time ties with them.
-    """
-    spark = stream.sparkSession
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = storage.read_current(spark, table_dir, POSTING_LOG, before=batch_id)
-        storage.publish(merge_latest(current, batch.select(*LOG_COLUMNS)), table_dir, version=batch_id)
-    return _start(stream, upsert, checkpoint_dir, trigger)
-
-
-def current_postings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete version of a current-postings table, staged columns only."""
-    return storage.read_current(spark, table_dir, POSTING_LOG).select(*STAGED_COLUMNS)

@@ -36,17 +36,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from skillscan.operators.flags import Vocabulary, mention, none_reported
 from skillscan.schemas import BIGINT, BOOLEAN, INT, STRING, struct
 from skillscan.sources import storage
-
-# Ordering columns of a winner, best first when sorted descending with NULLs last.
-# loaded_at is carried as fixed-width text, which sorts like the time itself.
-ORDER = ["loaded_text", "source_file", "result_pos", "search_keyword"]
-
+from skillscan.streaming.winners import ORDER, loaded_text, order_key, partition_winners, rank, value
 
 def _narrow(stream: DataFrame, vocab: Vocabulary) -> DataFrame:
     terms = vocab.reported
     flagged = stream.select(
         "job_id",
-        F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded_text"),
+        loaded_text(F.col("loaded_at")).alias("loaded_text"),
         "source_file", "result_pos", "search_keyword",
         *[mention(F.col("description"), t.term).alias(t.column) for t in terms])
     return flagged.withColumn("names_none", none_reported(vocab))
@@ -61,28 +57,6 @@ def _narrow_schema(vocab: Vocabulary):
                   ("search_keyword", STRING), *[(c, BOOLEAN) for c in _flag_names(vocab)])
 
 
-def _best_first(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(ORDER, ascending=False, na_position="last", kind="stable")
-
-
-def _partition_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The best row of every posting within one input partition."""
-    for pdf in batches:
-        yield _best_first(pdf).drop_duplicates("job_id", keep="first")
-
-
-def _value(v):
-    """None for pandas' missing values, plain Python values otherwise."""
-    if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _rank(order: tuple) -> tuple:
-    """Comparable rank of ordering values: greater is better, NULL below everything."""
-    return tuple((0,) if v is None else (1, v) for v in order)
-
-
 def _winner_changes(vocab: Vocabulary):
     flags = _flag_names(vocab)
     measures = [t.term for t in vocab.reported] + ["none_mentioned"]
@@ -93,16 +67,13 @@ def _winner_changes(vocab: Vocabulary):
         # Python over the few rows is cheaper than pandas operations.
         best, best_rank = None, None
         for pdf in batches:
-            columns = [pdf[c].tolist() for c in ORDER + flags]
             for i in range(len(pdf)):
-                row = [_value(col[i]) for col in columns]
-                if row[2] is not None:
-                    row[2] = int(row[2])
-                rank = _rank(tuple(row[:width]))
-                if best_rank is None or rank > best_rank:
-                    best, best_rank = tuple(row), rank
+                order = order_key(pdf, i)
+                if best_rank is None or rank(order) > best_rank:
+                    best = order + tuple(value(pdf[c].iat[i]) for c in flags)
+                    best_rank = rank(order)
         old = tuple(state.get) if state.exists else None
-        if best is None or (old is not None and best_rank <= _rank(old[:width])):
+        if best is None or (old is not None and best_rank <= rank(old[:width])):
             return
         change = {"total": [0 if old is not None else 1]}
         for i, name in enumerate(measures):
@@ -140,7 +111,7 @@ def maintain_skill_totals(stream: DataFrame, vocab: Vocabulary, totals_dir: str,
     spark = stream.sparkSession
     columns = totals_layout(vocab, layout)
     changes = (_narrow(stream, vocab)
-               .mapInPandas(_partition_winners, _narrow_schema(vocab))
+               .mapInPandas(partition_winners, _narrow_schema(vocab))
                .groupBy("job_id")
                .applyInPandasWithState(_winner_changes(vocab), _change_schema(vocab), _state_schema(vocab),
                                        "append", GroupStateTimeout.NoTimeout))

@@ -14,7 +14,9 @@ from skillscan.operators import metrics as mt
 from skillscan.operators.staging import latest_postings
 from skillscan.plans import stream_jobs
 from skillscan.schemas import LOG_COLUMNS, STAGED_COLUMNS
+from skillscan.sources import storage
 from skillscan.sources.tables import read_table
+from skillscan.streaming import current as current_table
 
 
 def _arrive(df, period, out_dir, parts):
@@ -65,7 +67,12 @@ def test_streamed_totals_and_current_postings_equal_batch(spark, data_dir, tmp_p
     order = weeks[::-1]
     _arrive(log, week, log_dir, order[: len(order) // 2])
     stream_jobs.skill_counts(spark, log_dir, terms, totals_dir, max_files_per_trigger=2)
-    stream_jobs.latest_postings(spark, log_dir, current_dir, max_files_per_trigger=2)
+    first = stream_jobs.latest_postings(spark, log_dir, current_dir, max_files_per_trigger=2)
+    first_rows = _rows(first, STAGED_COLUMNS)
+    # Compact between runs: later reads combine the base with newer changes only.
+    last = max(int(n.split("=")[1]) for n in storage.list_names(spark, f"{current_dir}/table/changes"))
+    current_table.compact(spark, f"{current_dir}/table", through_batch=last)
+    assert _rows(current_table.current_postings(spark, f"{current_dir}/table"), STAGED_COLUMNS) == first_rows
     _arrive(log, week, log_dir, order[len(order) // 2:])
     totals = stream_jobs.skill_counts(spark, log_dir, terms, totals_dir, max_files_per_trigger=3)
     current = stream_jobs.latest_postings(spark, log_dir, current_dir, max_files_per_trigger=3)
