@@ -7,8 +7,9 @@ posting's counts move from the old flags to the new ones.
 
 Per micro-batch:
 
-1. Every log row is cut to its posting id, ordering columns and one flag
-   per reported term, on the JVM.
+1. Every log row is cut, on the JVM, to its posting id, one string that
+   sorts like the winner order (``packed_order``) and one integer holding a
+   bit per reported term and one for "names none of them".
 2. ``mapInPandas`` keeps the best row per posting within each input
    partition, so a posting sighted on most result pages sends one row per
    partition, not all its sightings, through the shuffle.
@@ -26,6 +27,8 @@ Work per batch is proportional to the batch, not to the postings seen so far.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,53 +36,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from skillscan.operators.flags import Vocabulary, mention, none_reported
-from skillscan.schemas import BIGINT, BOOLEAN, INT, STRING, struct
+from skillscan.operators.flags import Vocabulary, mention
+from skillscan.schemas import BIGINT, INT, STRING, struct
 from skillscan.sources import storage
-from skillscan.streaming.winners import ORDER, loaded_text, order_key, partition_winners, rank, value
+from skillscan.streaming.winners import packed_order, packed_partition_winners
+
 
 def _narrow(stream: DataFrame, vocab: Vocabulary) -> DataFrame:
-    terms = vocab.reported
-    flagged = stream.select(
+    # Only three columns cross into Python: the stateful runner's cost per
+    # posting grows with the number of columns it converts.
+    mentions = [mention(F.col("description"), t.term) for t in vocab.reported]
+    names = mentions + [reduce(and_, [~m for m in mentions])]
+    bits = F.lit(0)
+    for i, named in enumerate(names):
+        bits = bits + F.when(named, F.lit(1 << i)).otherwise(F.lit(0))
+    return stream.select(
         "job_id",
-        loaded_text(F.col("loaded_at")).alias("loaded_text"),
-        "source_file", "result_pos", "search_keyword",
-        *[mention(F.col("description"), t.term).alias(t.column) for t in terms])
-    return flagged.withColumn("names_none", none_reported(vocab))
-
-
-def _flag_names(vocab: Vocabulary) -> list[str]:
-    return [t.column for t in vocab.reported] + ["names_none"]
+        packed_order(F.col("loaded_at"), F.col("source_file"), F.col("result_pos"),
+                     F.col("search_keyword")).alias("order_key"),
+        bits.cast("int").alias("bits"))
 
 
-def _narrow_schema(vocab: Vocabulary):
-    return struct(("job_id", STRING), ("loaded_text", STRING), ("source_file", STRING), ("result_pos", INT),
-                  ("search_keyword", STRING), *[(c, BOOLEAN) for c in _flag_names(vocab)])
+def _narrow_schema():
+    return struct(("job_id", STRING), ("order_key", STRING), ("bits", INT))
 
 
 def _winner_changes(vocab: Vocabulary):
-    flags = _flag_names(vocab)
     measures = [t.term for t in vocab.reported] + ["none_mentioned"]
-    width = len(ORDER)
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Each key has at most one row per input partition here, so plain
-        # Python over the few rows is cheaper than pandas operations.
-        best, best_rank = None, None
+        # Bit i of ``bits`` is set when the row names measure i; a NULL
+        # description sets none, so such a posting counts only in the total.
+        best, best_bits = None, 0
         for pdf in batches:
-            for i in range(len(pdf)):
-                order = order_key(pdf, i)
-                if best_rank is None or rank(order) > best_rank:
-                    best = order + tuple(value(pdf[c].iat[i]) for c in flags)
-                    best_rank = rank(order)
+            for order, bits in zip(pdf["order_key"].tolist(), pdf["bits"].tolist()):
+                if best is None or order > best:
+                    best, best_bits = order, int(bits)
         old = tuple(state.get) if state.exists else None
-        if best is None or (old is not None and best_rank <= rank(old[:width])):
+        if best is None or (old is not None and best <= old[0]):
             return
+        old_bits = old[1] if old is not None else 0
         change = {"total": [0 if old is not None else 1]}
         for i, name in enumerate(measures):
-            before = old is not None and old[width + i] is True
-            change[name] = [int(best[width + i] is True) - int(before)]
-        state.update(best)
+            change[name] = [((best_bits >> i) & 1) - ((old_bits >> i) & 1)]
+        state.update((best, best_bits))
         yield pd.DataFrame(change)
     return update
 
@@ -88,9 +88,8 @@ def _change_schema(vocab: Vocabulary):
     return struct(("total", BIGINT), *[(t.term, BIGINT) for t in vocab.reported], ("none_mentioned", BIGINT))
 
 
-def _state_schema(vocab: Vocabulary):
-    return struct(("loaded_text", STRING), ("source_file", STRING), ("result_pos", INT), ("search_keyword", STRING),
-                  *[(c, BOOLEAN) for c in _flag_names(vocab)])
+def _state_schema():
+    return struct(("order_key", STRING), ("bits", INT))
 
 
 def totals_layout(vocab: Vocabulary, layout: tuple[str, ...]) -> list[str]:
@@ -111,9 +110,9 @@ def maintain_skill_totals(stream: DataFrame, vocab: Vocabulary, totals_dir: str,
     spark = stream.sparkSession
     columns = totals_layout(vocab, layout)
     changes = (_narrow(stream, vocab)
-               .mapInPandas(partition_winners, _narrow_schema(vocab))
+               .mapInPandas(packed_partition_winners, _narrow_schema())
                .groupBy("job_id")
-               .applyInPandasWithState(_winner_changes(vocab), _change_schema(vocab), _state_schema(vocab),
+               .applyInPandasWithState(_winner_changes(vocab), _change_schema(vocab), _state_schema(),
                                        "append", GroupStateTimeout.NoTimeout))
 
     def add(batch: DataFrame, batch_id: int) -> None:

@@ -80,3 +80,27 @@ def test_streamed_totals_and_current_postings_equal_batch(spark, data_dir, tmp_p
     batch_totals = mt.skill_totals(fl.skill_flags(latest_postings(log), vocab), vocab)
     assert totals.first().asDict() == batch_totals.first().asDict()
     assert _rows(current, STAGED_COLUMNS) == _rows(latest_postings(log), STAGED_COLUMNS)
+
+
+def test_packed_order_sorts_like_the_winner_order(spark):
+    import datetime as dt
+    import itertools
+
+    from skillscan.streaming.winners import packed_order, rank
+
+    # Made-up values chosen to stress the encoding: NULLs, text that is a
+    # prefix of other text, embedded NUL characters, non-ASCII text and
+    # negative or extreme positions.
+    times = [None, dt.datetime(2024, 1, 2, 3, 4, 5, 6), dt.datetime(2024, 1, 2, 3, 4, 5, 7)]
+    texts = [None, "", "a", "ab", "a\x00", "a\x00b", "é", "z"]
+    positions = [None, -2147483648, -1, 0, 7, 2147483647]
+    rows = [(i, t, s, p, k) for i, (t, s, p, k) in enumerate(
+        itertools.product(times, texts, positions, [None, "ab", "a"]))]
+    df = spark.createDataFrame(
+        rows, "id INT, loaded_at TIMESTAMP, source_file STRING, result_pos INT, search_keyword STRING")
+    packed = dict(df.select("id", packed_order(F.col("loaded_at"), F.col("source_file"),
+                                               F.col("result_pos"), F.col("search_keyword"))).collect())
+    for a, b in itertools.combinations(rows, 2):
+        ra, rb = rank(a[1:]), rank(b[1:])
+        pa, pb = packed[a[0]], packed[b[0]]
+        assert (ra < rb) == (pa < pb) and (ra == rb) == (pa == pb), (a, b)
