@@ -62,6 +62,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file to the shared file system."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath)
+    try:
+        out.write(content)
+    finally:
+        out.close()
+
+
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Complete versions of a versioned table, oldest first."""
     done = []
