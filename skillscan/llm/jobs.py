@@ -134,11 +134,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur twice."""
-    return repeats.cut_repeated_bytes(documents(spark, tables_dir)).select(
+    return repeats.cut_repeated_bytes(documents(spark, tables_dir).select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 35-word passages that occur twice."""
-    return repeats.cut_repeated_words(documents(spark, tables_dir)).select(
+    return repeats.cut_repeated_words(documents(spark, tables_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))

@@ -27,13 +27,13 @@ therefore reaches that task once per batch, not once per text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscan.llm.common import plain_text, row_key, staged
@@ -44,7 +44,8 @@ PERIOD = 21
 """Every difference modulo 21 is the difference of two members of COVER."""
 
 GRAM = 16
-FOUND = "key long, part long, seen boolean, block long, block_seen boolean, asked boolean, row long, low int, high int"
+KEYED = "key long, seen boolean, row long, low int"
+BLOCKED = KEYED + ", high int, block long, block_seen boolean, asked boolean"
 
 
 @dataclass(frozen=True)
@@ -61,17 +62,14 @@ class Repeats:
         starts, ends, first = words_of(content, offsets)
         return Windows(Windows(SYMBOLS[content]).hash(starts, ends - starts)), first
 
-    def anchors(self, units: Windows, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """core, block, text, low and high: windows starting at low..high belong to an anchor."""
-        return (self._covered if self.words else self._smallest)(units, first)
-
     def _starts(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All window starts, and the text of each."""
         room = np.maximum(np.diff(first) - self.length + 1, 0)
         text = np.repeat(np.arange(len(room)), room)
         return np.arange(len(text)) - np.repeat(np.cumsum(room) - room, room) + first[text], text
 
-    def _smallest(self, units: Windows, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    def smallest(self, units: Windows, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """core, block, text, low and high of each anchor: its windows start at low..high."""
         reach = self.length // 2 + 1
         starts, text = self._starts(first)
         if not len(starts):
@@ -91,18 +89,15 @@ class Repeats:
         block = mix(units.hash(low, high - low + self.length) + (anchor - low).astype("u8"))
         return units.hash(anchor, self.length - reach + 1), block, text[new], low, high
 
-    def _covered(self, units: Windows, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    def covered(self, units: Windows, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """core, text and place of each anchor: its windows start up to PERIOD - 1 units earlier."""
         core = self.length - PERIOD + 1
         room = np.maximum(np.diff(first) - core + 1, 0) * (np.diff(first) >= self.length)
         text = np.repeat(np.arange(len(room)), room)
         place = np.arange(len(text)) - np.repeat(np.cumsum(room) - room, room)
         taken = np.isin(np.arange(PERIOD), COVER)[place % PERIOD]
         text, place = text[taken], place[taken]
-        anchor = first[text] + place
-        low = np.maximum(anchor - PERIOD + 1, first[text])
-        high = np.minimum(anchor, first[text + 1] - self.length)
-        block = mix(units.hash(low, high - low + self.length) + (anchor - low).astype("u8"))
-        return units.hash(anchor, core), block, text, low, high
+        return units.hash(first[text] + place, core), text, first[text] + place
 
 
 def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,80 +108,112 @@ def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return counts[which] > 1, lead, which
 
 
-def _rows(rows: np.ndarray, keys: np.ndarray, blocks: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+def _apart(rows: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """A key of its own for each row that another one speaks for."""
+    return mix(rows.view("u8") + mix(low.astype("u8") + np.uint64(1)))
+
+
+def _keyed(keys: np.ndarray, rows: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
+    seen, lead, _ = _again(keys)
+    keys = np.where(seen & ~lead, _apart(rows, low), keys)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view("i8"), seen, rows, low.astype("i4"))],
+                                      names=["key", "seen", "row", "low"])
+
+
+def _blocked(keys: np.ndarray, blocks: np.ndarray, rows: np.ndarray, low: np.ndarray,
+             high: np.ndarray) -> pa.RecordBatch:
     seen, lead, which = _again(keys)
     block_seen, block_lead, _ = _again(blocks)
-    # A row whose key another row of the batch stands for needs no answer and is kept apart by a part of its own.
     spoken_for = seen & ~lead & ~(block_seen & block_lead)
-    part = np.where(spoken_for, np.arange(1, len(keys) + 1), 0)
     asked = lead & (np.bincount(which, spoken_for & ~block_seen) > 0)[which] if len(keys) else lead
+    keys = np.where(spoken_for, _apart(rows, low), keys)
     return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (keys.view("i8"), part, seen, blocks.view("i8"), block_seen, asked, rows,
-                               low.astype("i4"), high.astype("i4"))],
-        names=["key", "part", "seen", "block", "block_seen", "asked", "row", "low", "high"])
+        [pa.array(x) for x in (keys.view("i8"), seen, rows, low.astype("i4"), high.astype("i4"), blocks.view("i8"),
+                               block_seen, asked)],
+        names=["key", "seen", "row", "low", "high", "block", "block_seen", "asked"])
+
 
+def _twice() -> Column:
+    same_key = Window.partitionBy("key")
+    return F.max("seen").over(same_key) | (F.count("*").over(same_key) > 1)
 
-def _repeated(rows: DataFrame) -> DataFrame:
+
+def _ranked(rows: DataFrame) -> DataFrame:
     """(row, low, high, settled, compare) of the rows whose key occurs twice.
 
     settled: the whole block occurs twice.  compare: its windows must be compared one by one,
     because they are not settled, or to stand for their block before others that are not.
     """
-    # Parts other than 0 hold a single row; the row's own number spreads them over the tasks.
-    rows = rows.withColumn("part", F.when(F.col("part") > 0, F.xxhash64("part", "row")).otherwise(0))
-    same_key = Window.partitionBy("key", "part")
-    same_block = Window.partitionBy("key", "part", "block")
-    return (rows.withColumn("twice", F.max("seen").over(same_key) | (F.count("*").over(same_key) > 1))
+    same_block = Window.partitionBy("key", "block")
+    return (rows.withColumn("twice", _twice())
             .withColumn("settled", F.max("block_seen").over(same_block) | (F.count("*").over(same_block) > 1))
             .withColumn("first", F.row_number().over(same_block.orderBy("row", "low")) == 1)
-            .withColumn("open", F.max(F.col("asked") | ~F.col("settled")).over(same_key))
+            .withColumn("open", F.max(F.col("asked") | ~F.col("settled")).over(Window.partitionBy("key")))
             .where("twice").selectExpr("row", "low", "high", "settled", "NOT settled OR (open AND first) AS compare"))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """The frame that both joins on ``row`` read, so that Spark shuffles the texts once for the two."""
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    return docs.select(row_key().alias("row"), plain_text().alias("plain"), rest)
+
+
 def find_repeats(docs: DataFrame, what: Repeats) -> DataFrame:
-    """(row, spans): the units of each text to remove, as runs of window starts (low, high)."""
+    """(row, lows, highs): the runs of starts of repeated windows in each text that has any."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = batch["row"].to_numpy(), []
             for at, content, offsets in text_slices(batch["text"]):
                 units, first = what.units(content, offsets)
-                core, block, text, low, high = what.anchors(units, first)
-                found.append((rows[at + text], core, block, low - first[text], high - first[text]))
+                if what.words:
+                    core, text, place = what.covered(units, first)
+                    found.append((core, rows[at + text], place - first[text]))
+                else:
+                    core, block, text, low, high = what.smallest(units, first)
+                    found.append((core, block, rows[at + text], low - first[text], high - first[text]))
             if found:
-                yield _rows(*map(np.concatenate, zip(*found)))
+                yield (_keyed if what.words else _blocked)(*map(np.concatenate, zip(*found)))
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = batch["row"].to_numpy(), []
             lows, highs = batch["lows"], batch["highs"]
-            for at, content, offsets in text_slices(batch["text"]):
+            for at, content, offsets in text_slices(batch["plain"]):
                 units, first = what.units(content, offsets)
                 for i in range(len(first) - 1):
-                    open_ = np.zeros(first[i + 1] - first[i] + 1, "i4")
-                    np.add.at(open_, lows[at + i].values.to_numpy(), 1)
-                    np.add.at(open_, highs[at + i].values.to_numpy() + 1, -1)
-                    start = np.flatnonzero(np.cumsum(open_))
-                    found.append((np.full(len(start), rows[at + i]), units.hash(start + first[i], what.length), start))
+                    last = first[i + 1] - first[i] - what.length
+                    change = np.zeros(last + 2, "i4")
+                    np.add.at(change, np.maximum(lows[at + i].values.to_numpy(), 0), 1)
+                    np.add.at(change, np.minimum(highs[at + i].values.to_numpy(), last) + 1, -1)
+                    start = np.flatnonzero(np.cumsum(change))
+                    found.append((units.hash(start + first[i], what.length), np.full(len(start), rows[at + i]), start))
             if found:
-                row, key, start = map(np.concatenate, zip(*found))
-                yield _rows(row, key, key, start, start)
-
-    texts = docs.select(row_key().alias("row"), "text")
-    anchored = staged(_repeated(texts.mapInArrow(anchors, FOUND)), "repeats")
-    settled = anchored.where("settled").select("row", "low", "high")
-    unsettled = anchored.where("compare").groupBy("row").agg(
-        F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
-    single = _repeated(texts.join(unsettled, "row").mapInArrow(edges, FOUND)).select("row", "low", "high")
-    return settled.union(single).groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-
-
-def _removed(n: int, spans: np.ndarray | None, length: int) -> np.ndarray:
-    """Which of n units lie in a window that starts in one of the spans."""
+                yield _keyed(*map(np.concatenate, zip(*found)))
+
+    anchored = docs.select(row_key().alias("row"), "text").mapInArrow(anchors, KEYED if what.words else BLOCKED)
+    if what.words:
+        settled = None
+        compared = anchored.withColumn("twice", _twice()).where("twice").select(
+            "row", (F.col("low") - (PERIOD - 1)).alias("low"), F.col("low").alias("high"))
+    else:
+        ranked = staged(_ranked(anchored), "repeats")
+        settled = ranked.where("settled").select("row", "low", "high")
+        compared = ranked.where("compare")
+    compared = compared.groupBy("row").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+    found = (_texts(docs).join(compared, "row").mapInArrow(windows, KEYED)
+             .withColumn("twice", _twice()).where("twice").select("row", "low", F.col("low").alias("high")))
+    if settled is not None:
+        found = found.union(settled)
+    return found.groupBy("row").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+
+
+def _removed(n: int, lows: np.ndarray | None, highs: np.ndarray | None, length: int) -> np.ndarray:
+    """Which of n units lie in a window that starts in one of the runs."""
     change = np.zeros(n + 1, "i4")
-    if spans is not None and len(spans):
-        np.add.at(change, [s["low"] for s in spans], 1)
-        np.add.at(change, [s["high"] + length for s in spans], -1)
+    if lows is not None:
+        np.add.at(change, lows, 1)
+        np.add.at(change, highs + length, -1)
     return np.cumsum(change)[:n] > 0
 
 
@@ -199,11 +226,11 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     each other, so both are cut.  Input columns named like the new ones are replaced.
     """
 
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans):
+        for text, low, high in zip(texts, lows, highs):
             content = text.encode()
-            gone = _removed(len(content), found, length)
+            gone = _removed(len(content), low, high, length)
             rows.append((np.frombuffer(content, "u1")[~gone].tobytes(), len(content), int(gone.sum()),
                          int((np.diff(gone.astype("i1"), prepend=0) == 1).sum())))
         return pd.DataFrame(rows, columns=["content", "n_bytes", "n_removed", "n_spans"])
@@ -220,11 +247,11 @@ def cut_repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
     Input columns named like the new ones are replaced.  ``length`` is at least 22.
     """
 
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans):
+        for text, low, high in zip(texts, lows, highs):
             words = text.encode().split()
-            gone = _removed(len(words), found, length)
+            gone = _removed(len(words), low, high, length)
             left = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
             rows.append((b" ".join(left).decode(), len(words), len(words) - len(left)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
@@ -232,9 +259,9 @@ def cut_repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
     return _cut(docs, Repeats(length, words=True), cut, "text string, n_words long, n_removed long", ["text"])
 
 
-def _cut(docs: DataFrame, what: Repeats, function, schema: str, replaced: list[str]) -> DataFrame:
+def _cut(docs: DataFrame, what: Repeats, function: Callable, schema: str, replaced: list[str]) -> DataFrame:
     new = [*replaced, *(part.split()[0] for part in schema.split(", "))]
-    joined = (docs.select(F.struct("*").alias("doc"), row_key().alias("row"), plain_text().alias("plain"))
-              .join(find_repeats(docs, what), "row", "left")
-              .withColumn("cut", F.pandas_udf(function, schema)("plain", "spans")))
-    return joined.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in new], "cut.*")
+    carried = [c for c in docs.columns if c not in new]
+    joined = (_texts(docs).join(find_repeats(docs, what), "row", "left")
+              .withColumn("cut", F.pandas_udf(function, schema)("plain", "lows", "highs")))
+    return joined.select(*[F.col("plain" if c == "text" else f"rest.`{c}`").alias(c) for c in carried], "cut.*")
