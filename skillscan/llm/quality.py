@@ -100,9 +100,10 @@ def apply_rules(docs: DataFrame, max_layouts: int = 20, min_own_share: float = 0
     cut = F.when(F.col("common").isNull(), plain).otherwise(F.array_join(F.filter(
         F.split(plain, "\n"),
         lambda x: ~F.array_contains(F.col("common"), line_key(F.col("doc")["source"], x))), "\n"))
-    return (base.select(
-        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", *counted)], cut.alias("text"),
-        "found.*", F.coalesce("n_common", F.lit(0)).alias("n_boilerplate_words"))
+    carried = F.struct(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", *counted)])
+    return (base.select(carried.alias("carried"), cut.alias("text"), "found",
+                        F.coalesce("n_common", F.lit(0)).alias("n_boilerplate_words"))
+        .select("carried.*", "text", "found.*", "n_boilerplate_words")
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed")
