@@ -7,8 +7,9 @@ a circle of 2**32 places.  Documents that agree on a whole band of coordinates
 are candidates.
 
 No group of copies is ever expanded into pairs.  Equal sets are one node from the
-start.  Within a bucket every node is first compared with one pivot; what is then
-in one component needs no further comparison.  Only nodes that share a bucket and
+start.  Within a bucket every node is first compared with one pivot, the node that shares
+buckets with most others: the original, where a bucket holds edited copies of one text.
+What is then in one component needs no further comparison.  Only nodes that share a bucket and
 still lie in different components are compared with each other, and the distances
 to the pivot rule most of those out, since Jaccard distance obeys the triangle inequality.
 """
@@ -153,10 +154,12 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     banded = nodes.select("node", "n", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("size"))
-    members = staged(banded.join(buckets.where("size > 1"), "band")
-                     .select("band", "node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n")),
-                     "buckets")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = staged(banded.join(sizes, "band"), "buckets")
+    central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    pivots = shared.join(central, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("pivot"))
+    members = staged(shared.join(pivots, "band").select("band", "node", "n", F.col("pivot.node").alias("pivot")),
+                     "members")
     near = "100 * least(n, {0}) >= " + str(percent) + " * greatest(n, {0})"
     sets = staged(_sets(docs, members.select("node").distinct().join(nodes.select("node", "row"), "node"),
                         shingle_words), "shingle-sets")
