@@ -42,11 +42,13 @@ def distinct_postings_approx(log: DataFrame, lg_k: int = 14) -> DataFrame:
 
     Each task builds one sketch per day and only sketches are shuffled.  With
     lg_k = 14 the relative standard error is about 0.8%; small days stay in
-    the sketch's exact list mode.
+    the sketch's exact list mode.  The ids get a prefix because sketches ignore
+    empty strings; a day whose rows all lack an id counts 0.
     """
-    days = _with_ids(log).select("job_id", file_day(F.col("source_file")).alias("day"))
+    days = log.select(F.concat(F.lit("#"), "job_id").alias("job_id"), file_day(F.col("source_file")).alias("day"))
     return (days.where(F.col("day").isNotNull())
-                .groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).alias("postings")))
+                .groupBy("day").agg(F.coalesce(
+                    F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)), F.lit(0)).alias("postings")))
 
 
 def keyword_overlap(log: DataFrame) -> DataFrame:
@@ -120,30 +122,25 @@ CONTENT = ["title", "company", "location", "salary_min", "salary_max", "descript
 VERSION_ORDER = ["loaded_at", "source_file", "result_pos", "search_keyword"]
 
 
-def posting_change_history(log: DataFrame, ranges: int | None = None) -> DataFrame:
+def posting_change_history(log: DataFrame) -> DataFrame:
     """Spans of unchanged content per posting, in load order.
 
     A version starts at a posting's first row and at every row whose content
-    differs from the row before it (NULL equal to NULL).  The rows are split
-    by ``repartitionByRange`` on (job_id, load order) into ``ranges``
-    contiguous ranges (default: the shuffle partition count), so a posting
-    sighted in most result files spreads over many tasks instead of meeting
-    in one window.  Each (posting, range) finds its own change points; the
-    first row of a range is compared with the last row of the posting's
-    previous range, and only one summary row per range takes part in that
-    step.
+    differs from the row before it (NULL equal to NULL).  A posting's rows are
+    split by the hour of their load, so a posting sighted in most result files
+    spreads over many tasks instead of meeting in one window.  Each (posting,
+    hour) finds its own change points; the first row of an hour is compared
+    with the last row of the posting's previous hour, and only one summary row
+    per hour takes part in that step.
     """
-    spark = log.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*VERSION_ORDER)
     rows = (_with_ids(log).select("job_id", *VERSION_ORDER, F.struct(*CONTENT).alias("c"))
-                          .repartitionByRange(ranges, "job_id", *VERSION_ORDER)
-                          .withColumn("part", F.spark_partition_id()))
+                          .withColumn("part", F.coalesce(F.date_format("loaded_at", "yyyy-MM-dd HH"), F.lit(""))))
     in_part = Window.partitionBy("job_id", "part").orderBy(*VERSION_ORDER)
     rows = rows.withColumn("prev", F.lag("c").over(in_part))
     parts = rows.groupBy("job_id", "part").agg(F.min(key).alias("first_key"),
                                                F.max_by("c", key).alias("last_c"))
-    # A posting spans at most ``ranges`` ranges, so this window stays small.
+    # One row per posting and load hour, so this window stays small.
     across = Window.partitionBy("job_id").orderBy("first_key")
     parts = parts.select("job_id", "part", F.lag("last_c").over(across).alias("part_prev"))
     starts = (rows.join(parts, ["job_id", "part"])
@@ -197,7 +194,7 @@ def rolling_shares(log: DataFrame, vocab: Vocabulary, days: int = 7) -> DataFram
                .where(F.col("day").isNotNull())
                .groupBy("job_id", "day")
                .agg(*[F.bool_or(f"m{i}").alias(f"m{i}") for i in range(len(terms))]))
-    present = per_day.select("day").distinct()
+    present = log.select(file_day(F.col("source_file")).alias("day")).where(F.col("day").isNotNull()).distinct()
     spread = (per_day.select("job_id", *[f"m{i}" for i in range(len(terms))],
                              F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("day"))
                      .join(present, "day", "left_semi")
@@ -206,6 +203,8 @@ def rolling_shares(log: DataFrame, vocab: Vocabulary, days: int = 7) -> DataFram
     per_window = spread.groupBy("day").agg(
         F.count(F.lit(1)).alias("postings"),
         *[F.count_if(f"m{i}").alias(f"c{i}") for i in range(len(terms))])
+    # A day whose window holds no posting with an id still has its rows, with counts of 0.
+    per_window = present.join(per_window, "day", "left").fillna(0)
     rows = F.inline(F.array(*[F.struct(F.lit(t.label).alias("label"), F.col(f"c{i}").alias("count"))
                               for i, t in enumerate(terms)]))
     return (per_window.select("day", rows, "postings")

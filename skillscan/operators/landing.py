@@ -83,8 +83,8 @@ def _posting_fields(job: Column) -> list[Column]:
         doc.field(job, "$.title").alias("title"),
         doc.field(job, "$.company.display_name").alias("company"),
         doc.field(job, "$.location.display_name").alias("location"),
-        doc.field(job, "$.salary_min", "double").alias("salary_min"),
-        doc.field(job, "$.salary_max", "double").alias("salary_max"),
+        doc.number(job, "$.salary_min").alias("salary_min"),
+        doc.number(job, "$.salary_max").alias("salary_max"),
         doc.field(job, "$.created").alias("created"),
         doc.field(job, "$.description").alias("description"),
     ]
@@ -128,7 +128,7 @@ def load_counts(folder: DataFrame) -> DataFrame:
 
 def created_parse_failures(exploded: DataFrame) -> DataFrame:
     """Elements whose created text is present, non-empty and not an ISO-8601 date-time."""
-    created = doc.field(F.col("job"), "$.created")
+    created = F.when(doc.is_text(F.col("job"), "$.created"), doc.field(F.col("job"), "$.created"))
     return (exploded.select("source_file", F.col("result_pos").cast("int").alias("result_pos"),
                             doc.field(F.col("job"), "$.id").alias("job_id"),
                             created.alias("created"))

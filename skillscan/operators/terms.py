@@ -43,8 +43,8 @@ def with_tokens(df: DataFrame, text: str = "description") -> DataFrame:
     return df.withColumn("tokens", tokens(F.col(text))).withColumn("described", F.col(text).isNotNull())
 
 
-def candidate_terms(flags: DataFrame, vocab: Vocabulary, min_postings: int = 5, max_share: float = 0.5,
-                    min_lift: float = 1.2, min_length: int = 2) -> DataFrame:
+def candidate_terms(flags: DataFrame, vocab: Vocabulary, min_postings: int = 1, max_share: float = 0.5,
+                    min_lift: float = 1.2, min_length: int = 1) -> DataFrame:
     """Ranked candidate skill tokens of postings with ``tokens``, ``described`` and reported flags.
 
     Columns: term, postings (using it), with_skill (of those, naming a

@@ -125,7 +125,7 @@ def default_load_time(spark: SparkSession, tables_dir: str) -> datetime:
 
 
 def load_dir(loads_dir: str, load_time: datetime) -> str:
-    return f"{loads_dir}/load={load_time.strftime('%Y%m%dT%H%M%S')}"
+    return f"{loads_dir}/load={load_time.strftime('%Y%m%dT%H%M%S%f')}"
 
 
 def batch_rows(spark: SparkSession, tables_dir: str, load_time: datetime) -> DataFrame:

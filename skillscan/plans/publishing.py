@@ -112,28 +112,19 @@ def refresh_from_log(spark: SparkSession, log_df: DataFrame, vocab: fl.Vocabular
     return read_snapshot(spark, f"{publish_dir}/snapshot")
 
 
-def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=None, publish_dir: str | None = None,
-                     fail_on_check: bool = False) -> DataFrame:
+def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=None, publish_dir: str | None = None) -> DataFrame:
     """Daily refresh over the whole log of ``tables_dir``.
 
-    Returns the published snapshot.  When a data check fails, nothing new is
-    published: with ``fail_on_check`` the DataCheckError is raised (a
-    scheduled run should exit non-zero), otherwise the snapshot that stays
-    published is returned, which has no row when none was published before.
+    Returns the published snapshot.  When a data check fails, DataCheckError
+    is raised and the snapshot published before stays.
     """
     publish_dir = publish_dir or storage.new_work_dir(spark, "published")
     vocab = fl.Vocabulary.from_table(read_table(spark, tables_dir, "skill_terms"))
-    try:
-        return refresh_from_log(spark, _log(spark, tables_dir), vocab, as_of, publish_dir)
-    except qa.DataCheckError:
-        log.error("refresh stopped by a failed data check; the previous snapshot stays published")
-        if fail_on_check:
-            raise
-        return read_snapshot(spark, f"{publish_dir}/snapshot")
+    return refresh_from_log(spark, _log(spark, tables_dir), vocab, as_of, publish_dir)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, load_time: datetime | None = None, as_of=None,
-                  work_dir: str | None = None, fail_on_check: bool = False) -> DataFrame:
+                  work_dir: str | None = None) -> DataFrame:
     """Load the landing folder into the log, then refresh the snapshot from the whole log.
 
     ``work_dir`` holds ``loads`` (appended log folders), ``quarantine`` and
@@ -148,13 +139,25 @@ def daily_refresh(spark: SparkSession, tables_dir: str, load_time: datetime | No
     whole_log = lj.read_log(spark, lj.log_paths(tables_dir, loads_dir))
     vocab = fl.Vocabulary.from_table(read_table(spark, tables_dir, "skill_terms"))
     publish_dir = f"{work_dir}/published"
+    return refresh_from_log(spark, whole_log, vocab, as_of or load_time.date(), publish_dir)
+
+
+def _unless_stopped(spark: SparkSession, refresh, tables_dir: str) -> DataFrame:
     try:
-        return refresh_from_log(spark, whole_log, vocab, as_of or load_time.date(), publish_dir)
-    except qa.DataCheckError:
-        log.error("refresh stopped by a failed data check after the load; the previous snapshot stays published")
-        if fail_on_check:
-            raise
-        return read_snapshot(spark, f"{publish_dir}/snapshot")
+        return refresh(spark, tables_dir)
+    except qa.DataCheckError as error:
+        log.error("nothing published: %s", error)
+        return spark.createDataFrame([], SNAPSHOT)
+
+
+def refresh_snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``refresh_snapshot`` publishes; no row when a data check stops it."""
+    return _unless_stopped(spark, refresh_snapshot, tables_dir)
+
+
+def daily_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``daily_refresh`` publishes; no row when a data check stops it."""
+    return _unless_stopped(spark, daily_refresh, tables_dir)
 
 
 # ---------------------------------------------------------------------------

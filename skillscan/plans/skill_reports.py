@@ -150,18 +150,16 @@ def top_companies(spark: SparkSession, tables_dir: str, limit: int = 20) -> Data
 
 
 
-def skills_by_company(spark: SparkSession, tables_dir: str, min_postings: int = 5) -> DataFrame:
+def skills_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company (spelling variants grouped by their matching key) and reported skill: count and share.
 
-    Companies with fewer than ``min_postings`` staged postings are left out
-    so that shares rest on enough postings.  One aggregation on the key,
-    partially combined in every task, so a company with a large share of
-    the postings still moves one partial row per task.
+    ``total`` tells how many staged postings a share rests on.  One aggregation
+    on the key, partially combined in every task, so a company with a large
+    share of the postings still moves one partial row per task.
     """
     flags, vocab = staged_flags(spark, tables_dir, keep=["job_id", "company"])
     keyed = flags.where(F.col("company").isNotNull()).withColumn("company_key", company_key(F.col("company")))
-    shares = mt.shares_by_group(keyed, vocab, "company_key")
-    return shares.where(F.col("total") >= min_postings)
+    return mt.shares_by_group(keyed, vocab, "company_key")
 
 
 def skill_shares_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +316,7 @@ keyed AS (
                   AS company_key
     FROM staged WHERE company IS NOT NULL
 ),
-groups AS (SELECT company_key, count(*) AS total FROM keyed GROUP BY company_key HAVING count(*) >= 5),
+groups AS (SELECT company_key, count(*) AS total FROM keyed GROUP BY company_key),
 counts AS (
     SELECT g.company_key, r.label, g.total,
            (SELECT count(*) FROM keyed k

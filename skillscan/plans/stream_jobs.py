@@ -18,13 +18,9 @@ from skillscan.streaming import current as cur
 from skillscan.streaming import loads as st
 from skillscan.streaming import totals as tt
 
-TOTALS_TIMEOUT_S = 3600
-
-
 def _wait(query) -> None:
-    query.awaitTermination(TOTALS_TIMEOUT_S)
-    if query.exception() is not None:
-        raise query.exception()
+    """Block until everything that has arrived is processed; a failed query raises its error."""
+    query.awaitTermination()
 
 
 def incremental_load(spark: SparkSession, landing_dir: str, work_dir: str | None = None,

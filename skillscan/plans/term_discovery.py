@@ -10,7 +10,7 @@ from skillscan.operators import terms
 from skillscan.sources.tables import read_table
 
 
-def skill_term_extraction(spark: SparkSession, tables_dir: str, min_postings: int = 5,
+def skill_term_extraction(spark: SparkSession, tables_dir: str, min_postings: int = 1,
                           max_share: float = 0.5, min_lift: float = 1.2) -> DataFrame:
     """Candidate skill tokens of the staged postings, most used first.
 

@@ -83,12 +83,15 @@ def test_rolling_shares_match_rescanning_each_window(spark, tables, log, terms):
     assert got == want
 
 
-@pytest.mark.parametrize("ranges", [None, 3001])
-def test_change_history_matches_walking_each_posting(spark, tables, log, ranges):
-    """With 3001 ranges most postings are cut across ranges, so the linking step is exercised."""
-    result = hi.posting_change_history(read_table(spark, tables, "posting_log"), ranges=ranges)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_change_history_matches_walking_each_posting(spark, tables, log, reuse):
+    """The result does not depend on whether the two branches of the plan share a shuffle."""
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    result = hi.posting_change_history(read_table(spark, tables, "posting_log"))
     got = sorted((r["job_id"], r["version"], r["valid_from"], r["valid_to"], r["description"])
                  for r in result.collect())
+    spark.conf.set("spark.sql.exchange.reuse", before)
     want = []
     rows = log[log["job_id"].notna()].sort_values(["job_id", *ORDER])
     for job_id, part in rows.groupby("job_id", sort=False):

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 
 from skillscan.operators import landing as ld
+from skillscan.plans import landing_jobs as lj
 from skillscan.schemas import LANDING_FILES
 
 T0 = dt.datetime(2026, 6, 1, 8, 0, 0)
@@ -97,7 +98,6 @@ def test_truncated_searches_and_key_collisions(spark):
 
 def test_landing_folder_round_trip(spark, data_dir, tmp_path):
     """Documents written by land_envelopes load to the same postings as the landing table."""
-    from skillscan.plans import landing_jobs as lj
     from skillscan.sources.landing import scan_landing_folder
 
     tables = f"{data_dir}/sf0.001"
@@ -117,3 +117,22 @@ def test_landing_folder_round_trip(spark, data_dir, tmp_path):
     appended = from_table.count()
     lj.load_landed_files(spark, tables, str(tmp_path / "loads_b"), str(tmp_path / "q_b"), load_time)
     assert spark.read.parquet(str(tmp_path / "loads_b")).count() == appended
+
+
+def test_only_whole_json_documents_load(spark):
+    # Made up for the test: text after the object, two joined objects, odd salaries and a numeric date.
+    whole = ('{"search_keyword": "k", "search_location": "l", "response": {"results": [{"id": "1", "salary_min": true,'
+             ' "salary_max": "12d", "created": 5}, {"id": "2", "salary_min": "7.5", "salary_max": 9, "created": "x"}]}}')
+    rows = [(1, "a", whole), (2, "b", whole + " xx"), (3, "c", whole + whole), (4, "d", None), (5, "e", "")]
+    docs = spark.createDataFrame(rows, "file_id long, source_file string, content string")
+    assert {r.file_id: r.reason for r in ld.quarantine(docs).collect()} == dict.fromkeys([2, 3, 4, 5], "not_json")
+    postings = ld.project_postings(ld.explode_results(ld.valid_documents(docs)))
+    got = {r.job_id: (r.salary_min, r.salary_max) for r in postings.collect()}
+    assert got == {"1": (None, None), "2": (7.5, 9.0)}
+    late = ld.created_parse_failures(ld.explode_results(ld.valid_documents(docs))).collect()
+    assert [(r.job_id, r.created) for r in late] == [("2", "x")]
+
+
+def test_loads_within_one_second_both_stay(spark):
+    at = dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert lj.load_dir("x", at) != lj.load_dir("x", at + dt.timedelta(microseconds=1))

@@ -39,10 +39,10 @@ def test_refresh_publishes_then_keeps_it_when_a_check_fails(spark, tmp_path):
 
     write_tables(spark, bad, [row("1", "sql"), row(None, "python")])
     with pytest.raises(qa.DataCheckError):
-        pb.refresh_snapshot(spark, bad, as_of="2026-06-03", publish_dir=publish, fail_on_check=True)
+        pb.refresh_snapshot(spark, bad, as_of="2026-06-03", publish_dir=publish)
     kept = pb.read_snapshot(spark, f"{publish}/snapshot").first()
     assert kept["last_updated"] == "2026-06-02"
-    assert pb.refresh_snapshot(spark, bad, as_of="2026-06-03", publish_dir=publish).first()["last_updated"] == "2026-06-02"
+    assert pb.refresh_snapshot_report(spark, bad).isEmpty()
 
 
 def test_upsert_replaces_only_winning_rows_and_is_idempotent(spark, tmp_path):

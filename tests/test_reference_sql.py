@@ -36,7 +36,7 @@ STAGED_CASES = [
     (pb.check_unique, pb.CHECK_UNIQUE_SQL),
     (pb.upsert_current_postings, pb.UPSERT_CURRENT_POSTINGS_SQL),
     (pb.quality_report, pb.QUALITY_REPORT_SQL),
-    (pb.refresh_snapshot, pb.REFRESH_SNAPSHOT_SQL),
+    (pb.refresh_snapshot_report, pb.REFRESH_SNAPSHOT_SQL),
     (sr.unpivot_totals, sr.UNPIVOT_TOTALS_SQL),
     (sr.top_skill, sr.TOP_SKILL_SQL),
     (sr.relative_share, sr.RELATIVE_SHARE_SQL),
