@@ -25,7 +25,7 @@ def brute_force(texts, known, skilled, min_postings, max_share, min_lift):
     n, n_skilled = len(described), sum(s for _, s in described)
     out = {}
     for word in set().union(*(toks for toks, _ in described)):
-        if len(word) < 2 or word in known or re.fullmatch(r"[0-9./-]+", word):
+        if word in known or re.fullmatch(r"[0-9./-]+", word):
             continue
         postings = sum(word in toks for toks, _ in described)
         with_skill = sum(word in toks and s for toks, s in described)
@@ -63,6 +63,6 @@ def test_job_matches_brute_force_over_staged_log(spark, data_dir):
     reported = list(vocab[vocab["reported"]]["term"])
     texts = [t if isinstance(t, str) else None for t in staged["description"]]
     skilled = [t is not None and any(term in t.lower() for term in reported) for t in texts]
-    want = brute_force(texts, set(vocab["term"]), skilled, 5, 0.5, 1.2)
+    want = brute_force(texts, set(vocab["term"]), skilled, 1, 0.5, 1.2)
     got = {r["term"]: (r["postings"], r["with_skill"]) for r in skill_term_extraction(spark, tables).collect()}
     assert got == want
