@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillscan.operators import fetching as fe
 from skillscan.operators import landing as ld
 from skillscan.schemas import LOG_COLUMNS, POSTING_LOG
 from skillscan.sources import storage
@@ -26,6 +27,33 @@ def folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.landing_folder(read_table(spark, tables_dir, "landing_files"))
 
 
+def _write_folder(documents: DataFrame, landing_dir: str) -> None:
+    (documents.select("source_file", "content")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("source_file").text(landing_dir))
+
+
+def land_fetched(fetched: DataFrame, landing_dir: str, landed_at: datetime) -> None:
+    """Land every good answer of a stored fetch, then raise FailedSearches if searches are left without one.
+
+    The folder can be loaded with ``load_landed_files(landing_dir=...)`` either way.  Of searches
+    that share a file name one document is landed.
+    """
+    envelopes = fe.build_envelopes(fetched).where("reason IS NULL").select(
+        F.xxhash64("search_keyword", "search_location").alias("file_id"), "source_file",
+        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "content")
+    _write_folder(ld.landing_folder(envelopes), landing_dir)
+    fe.require_fetched(fetched.where("NOT ok"))
+
+
+def landing_file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every landed document against the bytes its sender noted; fewer mean it was cut off."""
+    files = spark.read.parquet(table_path(tables_dir, "landing_files")).select(
+        "file_id", "source_file", F.octet_length("content").cast("long").alias("bytes"))
+    notes = spark.read.parquet(table_path(tables_dir, "landing_manifest")).select("file_id", "sent_bytes")
+    return files.join(notes, "file_id", "left").withColumn("cut_off", F.col("bytes") < F.col("sent_bytes"))
+
+
 def land_envelopes(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Write the landing folder, one document per file name, and list what was landed.
 
@@ -35,10 +63,12 @@ def land_envelopes(spark: SparkSession, tables_dir: str, landing_dir: str | None
     the number of writes.
     """
     landing_dir = landing_dir or storage.new_work_dir(spark, "landing")
-    landed = folder(spark, tables_dir)
-    (landed.select("source_file", "content")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("source_file").text(landing_dir))
+    written = read_table(spark, tables_dir, "landing_files")
+    landed = ld.landing_folder(written)
+    _write_folder(landed, landing_dir)
+    shared = ld.key_collisions(written).count()
+    if shared:
+        log.warning("%d file names were written by more than one search", shared)
     return landed.select("source_file", "file_id", "landed_at", "writes")
 
 
@@ -194,6 +224,10 @@ FROM ids LEFT JOIN known USING (job_id)
 WHERE ids.job_id IS NOT NULL
 GROUP BY day"""
 
+LANDING_FILE_SIZES_SQL = """
+SELECT file_id, source_file, strlen(content) AS bytes, sent_bytes, strlen(content) < sent_bytes AS cut_off
+FROM landing_files LEFT JOIN landing_manifest USING (file_id)"""
+
 LOAD_COUNTS_SQL = f"""
 WITH {LANDING_FOLDER_CTE}
 SELECT (SELECT count(*) FROM valid) AS files,

@@ -25,7 +25,7 @@ from skillscan.plans import landing_jobs as lj
 from skillscan.plans.skill_reports import RANK_SKILLS_SQL, SKILL_SHARES_SQL, STAGED_POSTINGS_CTE
 from skillscan.schemas import FLAG_ATTRIBUTES, LOG_COLUMNS, POSTING_LOG, SNAPSHOT, STAGED_COLUMNS
 from skillscan.sources import storage
-from skillscan.sources.tables import read_table, table_path
+from skillscan.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +40,26 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Data checks
 
 
+def _reported(failing: DataFrame, check: str) -> DataFrame:
+    """Store the rows that fail a check, and log the check as failed when there are any."""
+    spark = failing.sparkSession
+    path = storage.new_work_dir(spark, check)
+    failing.write.parquet(path)
+    stored = spark.read.schema(failing.schema).parquet(path)
+    count = stored.count()
+    if count:
+        log.error("check %s failed: %d rows", check, count)
+    return stored
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows whose job_id is NULL (at most one); the check passes when empty."""
-    return qa.check_not_null(stage(_log(spark, tables_dir)))
+    return _reported(qa.check_not_null(stage(_log(spark, tables_dir))), "job_id-not-null")
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-NULL job_ids occurring more than once among the staged rows, with their count."""
-    return qa.check_unique(stage(_log(spark, tables_dir)))
+    return _reported(qa.check_unique(stage(_log(spark, tables_dir))), "job_id-unique")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +136,10 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=None, publish_d
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, load_time: datetime | None = None, as_of=None,
-                  work_dir: str | None = None) -> DataFrame:
+                  work_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
     """Load the landing folder into the log, then refresh the snapshot from the whole log.
 
+    ``landing_dir`` is a landed folder to load instead of the landing table.
     ``work_dir`` holds ``loads`` (appended log folders), ``quarantine`` and
     the published tables.  A load is written under its load time, so a rerun
     after a failure rewrites the same load instead of appending it twice.
@@ -135,7 +148,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, load_time: datetime | No
     load_time = load_time or lj.default_load_time(spark, tables_dir)
     loads_dir = f"{work_dir}/loads"
     lj.load_landed_files(spark, tables_dir, loads_dir=loads_dir, quarantine_dir=f"{work_dir}/quarantine",
-                         load_time=load_time)
+                         load_time=load_time, landing_dir=landing_dir)
     whole_log = lj.read_log(spark, lj.log_paths(tables_dir, loads_dir))
     vocab = fl.Vocabulary.from_table(read_table(spark, tables_dir, "skill_terms"))
     publish_dir = f"{work_dir}/published"
@@ -205,23 +218,21 @@ def compact_posting_log(spark: SparkSession, tables_dir: str, table_dir: str | N
     return storage.read_current(spark, table_dir, POSTING_LOG)
 
 
-def latest_postings_table(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+def latest_postings_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write the staged postings as a new version of ``table_dir`` and read it back."""
+    table_dir = table_dir or storage.new_work_dir(spark, "staged_postings")
     storage.publish(stage(_log(spark, tables_dir)), table_dir)
     return storage.read_current(spark, table_dir, STAGED_SCHEMA)
 
 
-def skill_flags_table(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+def skill_flags_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write the skill flags of the staged postings as a new version of ``table_dir``."""
+    table_dir = table_dir or storage.new_work_dir(spark, "skill_flags")
     vocab = fl.Vocabulary.from_table(read_table(spark, tables_dir, "skill_terms"))
     storage.publish(fl.latest_flags(_log(spark, tables_dir), vocab, keep=FLAG_ATTRIBUTES), table_dir)
     return spark.read.parquet(storage.version_path(table_dir, storage.current_version(spark, table_dir)))
 
 
-def log_path(tables_dir: str) -> str:
-    return table_path(tables_dir, "posting_log")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the data checks; see skill_reports for the staging.
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skillscan.operators.flags import Vocabulary
-from skillscan.schemas import POSTING_LOG, SKILL_TERMS
+from skillscan.schemas import POSTING_LOG
 from skillscan.sources import storage
 from skillscan.operators.metrics import TOTALS_LAYOUT
 from skillscan.streaming import current as cur
 from skillscan.streaming import loads as st
 from skillscan.streaming import totals as tt
 
+
 def _wait(query) -> None:
     """Block until everything that has arrived is processed; a failed query raises its error."""
     query.awaitTermination()
@@ -49,7 +50,3 @@ def skill_counts(spark: SparkSession, log_dir: str, skill_terms: DataFrame, work
     stream = st.log_stream(spark, log_dir, max_files_per_trigger)
     _wait(tt.maintain_skill_totals(stream, vocab, f"{work_dir}/totals", f"{work_dir}/checkpoint", TOTALS_LAYOUT))
     return tt.current_totals(spark, f"{work_dir}/totals", vocab, TOTALS_LAYOUT)
-
-
-def read_terms(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SKILL_TERMS).parquet(path)

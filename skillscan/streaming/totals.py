@@ -8,8 +8,8 @@ posting's counts move from the old flags to the new ones.
 Per micro-batch:
 
 1. Every log row is cut, on the JVM, to its posting id, one string that
-   sorts like the winner order (``packed_order``) and one integer holding a
-   bit per reported term and one for "names none of them".
+   sorts like the winner order (``packed_order``) and one text of 0 and 1
+   with a place per reported term and one for "names none of them".
 2. ``mapInPandas`` keeps the best row per posting within each input
    partition, so a posting sighted on most result pages sends one row per
    partition, not all its sightings, through the shuffle.
@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skillscan.operators.flags import Vocabulary, mention
-from skillscan.schemas import BIGINT, INT, STRING, struct
+from skillscan.schemas import BIGINT, STRING, struct
 from skillscan.sources import storage
 from skillscan.streaming.winners import packed_order, packed_partition_winners
 
@@ -47,38 +47,36 @@ def _narrow(stream: DataFrame, vocab: Vocabulary) -> DataFrame:
     # posting grows with the number of columns it converts.
     mentions = [mention(F.col("description"), t.term) for t in vocab.reported]
     names = mentions + [reduce(and_, [~m for m in mentions])]
-    bits = F.lit(0)
-    for i, named in enumerate(names):
-        bits = bits + F.when(named, F.lit(1 << i)).otherwise(F.lit(0))
+    bits = F.concat(*[F.when(named, "1").otherwise("0") for named in names])
     return stream.select(
         "job_id",
         packed_order(F.col("loaded_at"), F.col("source_file"), F.col("result_pos"),
                      F.col("search_keyword")).alias("order_key"),
-        bits.cast("int").alias("bits"))
+        bits.alias("bits"))
 
 
 def _narrow_schema():
-    return struct(("job_id", STRING), ("order_key", STRING), ("bits", INT))
+    return struct(("job_id", STRING), ("order_key", STRING), ("bits", STRING))
 
 
 def _winner_changes(vocab: Vocabulary):
     measures = [t.term for t in vocab.reported] + ["none_mentioned"]
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Bit i of ``bits`` is set when the row names measure i; a NULL
+        # Place i of ``bits`` is 1 when the row names measure i; a NULL
         # description sets none, so such a posting counts only in the total.
-        best, best_bits = None, 0
+        best, best_bits = None, ""
         for pdf in batches:
             for order, bits in zip(pdf["order_key"].tolist(), pdf["bits"].tolist()):
                 if best is None or order > best:
-                    best, best_bits = order, int(bits)
+                    best, best_bits = order, bits
         old = tuple(state.get) if state.exists else None
         if best is None or (old is not None and best <= old[0]):
             return
-        old_bits = old[1] if old is not None else 0
+        old_bits = old[1] if old is not None else "0" * len(measures)
         change = {"total": [0 if old is not None else 1]}
         for i, name in enumerate(measures):
-            change[name] = [((best_bits >> i) & 1) - ((old_bits >> i) & 1)]
+            change[name] = [int(best_bits[i]) - int(old_bits[i])]
         state.update((best, best_bits))
         yield pd.DataFrame(change)
     return update
@@ -89,7 +87,7 @@ def _change_schema(vocab: Vocabulary):
 
 
 def _state_schema():
-    return struct(("order_key", STRING), ("bits", INT))
+    return struct(("order_key", STRING), ("bits", STRING))
 
 
 def totals_layout(vocab: Vocabulary, layout: tuple[str, ...]) -> list[str]:
