@@ -107,7 +107,7 @@ class LeakIndex:
         return found
 
     def leaks(self, text: str, threshold: float, min_overlap: float) -> list[dict]:
-        """The items that stand in a text, each with its best score and the shares of question and answer found."""
+        """The items that stand in a text, each by its best passage that holds question and answer."""
         words = WORDS.findall(text.lower())
         get, none = self.terms.get, len(self.terms)
         terms = np.array([get(w, none) for w in words], "i8")
@@ -115,7 +115,7 @@ class LeakIndex:
         padded = np.concatenate([terms, np.full(PASSAGE + STRIDE, none)])
         passages = np.sort(np.lib.stride_tricks.sliding_window_view(padded, PASSAGE)[starts], axis=1)
         passages[:, 1:][passages[:, 1:] == passages[:, :-1]] = none  # a term counts once
-        best: dict[int, tuple[float, int]] = {}
+        hits: dict[int, dict[int, float]] = defaultdict(dict)  # by item and passage
         # A passage that can't reach the threshold in any block of segments needs no search.
         hopeful = [k + i for i in range(0, len(passages), 64) for k in np.flatnonzero(
             self.reach[passages[i:i + 64]].sum(axis=1).max(axis=1) >= threshold - 1e-5).tolist()]
@@ -123,16 +123,19 @@ class LeakIndex:
             at = int(starts[k])
             for segment, score in self.search([t for t in set(passages[k].tolist()) if t != none], threshold):
                 item = self.segments[segment][0]
-                best[item] = max(best.get(item, (0.0, 0)), (score, at))
+                hits[item][at] = max(hits[item].get(at, 0.0), score)
         found = []
-        for item, (score, at) in sorted(best.items()):
+        for item, passages_hit in sorted(hits.items()):
             own, answer = self.items[item], self.answers[item]
-            near = words[max(0, at - len(own)):at + PASSAGE + len(own)]
-            shingles, there = self._shingles(own), self._shingles(near)
-            question = len(shingles & there) / len(shingles)
-            replied = sum(w in near for w in answer) / max(1, len(answer))
-            if question >= min_overlap and replied >= min_overlap:
-                found.append({"item_id": item, "score": score, "question_overlap": question, "answer_overlap": replied})
+            shingles = self._shingles(own)
+            for at, score in sorted(passages_hit.items(), key=lambda x: (-x[1], -x[0])):
+                near = words[max(0, at - len(own)):at + PASSAGE + len(own)]
+                question = len(shingles & self._shingles(near)) / len(shingles)
+                replied = sum(w in near for w in answer) / max(1, len(answer))
+                if question >= min_overlap and replied >= min_overlap:
+                    found.append({"item_id": item, "score": score, "question_overlap": question,
+                                  "answer_overlap": replied})
+                    break
         return found
 
     @staticmethod

@@ -103,3 +103,12 @@ def test_lines_repeated_over_a_host_are_cut_and_documents_of_nothing_else_reject
     got = {r.doc_id: r for r in quality.apply_rules(
         spark.createDataFrame([*rows, (99, f"{' '.join(f'w{k}' for k in range(30))}", "h")], SCHEMA)).collect()}
     assert got[99].kept and "cookie" not in got[5].text and got[5].n_boilerplate_words == 40
+
+
+def test_an_edited_copy_is_found_behind_a_passage_that_only_shares_its_words():
+    """The item and both passages are made up for the test."""
+    item = [f"q{k}" for k in range(40)]
+    edited = [w if k % 13 else "changed" for k, w in enumerate(item)]
+    text = " ".join([*item[::-1], *["filler"] * 400, *edited, *["filler"] * 400])
+    found = leaks.LeakIndex([(7, " ".join(item)), (8, "another item")]).leaks(text, 0.6, 0.5)
+    assert [x["item_id"] for x in found] == [7] and found[0]["score"] < 0.99
