@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillscan.llm.common import staged
+
 WORDS = re.compile(r"\w+")
 PASSAGE, STRIDE = 100, 50
 """Words in a query passage and between passage starts: any run of 50 words lies whole in one passage."""
@@ -35,21 +37,30 @@ K1, B = 1.2, 0.75
 SHINGLE = 5
 
 
+def _segments(text: str) -> list[list[str]]:
+    w = [m.lower() for m in WORDS.findall(text)]
+    return [w[at:at + SEGMENT] for at in range(0, max(1, len(w) - SEGMENT // 2), SEGMENT) if w]
+
+
 class LeakIndex:
-    """An inverted index over item segments, with the largest score of every block of postings."""
+    """An inverted index over item segments, with the largest score of every block of postings.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``benchmark``: number of segments, their mean length and the segments that hold each term, over
+    a benchmark of which ``items`` are a part; by default ``items`` are all of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], benchmark: tuple[int, float, dict[str, int]] | None = None):
         self.items = {i: [m.lower() for m in WORDS.findall(text)] for i, text in items}
         self.answers = {i: self._answer(text) for i, text in items}
-        self.segments = [(i, w[at:at + SEGMENT]) for i, w in self.items.items()
-                         for at in range(0, max(1, len(w) - SEGMENT // 2), SEGMENT) if w]
+        self.segments = [(i, s) for i, text in dict(items).items() for s in _segments(text)]
         held = defaultdict(list)
-        mean = sum(len(w) for _, w in self.segments) / max(1, len(self.segments))
+        n = len(self.segments)
+        total, mean, holders = benchmark or (n, sum(len(w) for _, w in self.segments) / max(1, n), None)
         for s, (_, w) in enumerate(self.segments):
             for term, tf in Counter(w).items():
                 held[term].append((s, tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(w) / mean))))
-        n = len(self.segments)
-        idf = {t: math.log(1 + (n - len(p) + 0.5) / (len(p) + 0.5)) for t, p in held.items()}
+        holders = holders or {t: len(p) for t, p in held.items()}
+        idf = {t: math.log(1 + (total - holders[t] + 0.5) / (holders[t] + 0.5)) for t in held}
         own = np.zeros(n)
         for t, p in held.items():
             for s, x in p:
@@ -146,6 +157,19 @@ class LeakIndex:
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
+def _segment_terms(items: DataFrame) -> DataFrame:
+    """(item_id, length, terms): the number of words and the distinct terms of every segment."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame([(i, len(s), sorted(set(s))) for i, text in zip(b["item_id"], b["text"])
+                                for s in _segments(text)], columns=["item_id", "length", "terms"])
+
+    # An item_id that comes twice stands for the text that the index keeps.
+    return items.groupBy("item_id").agg(F.max("text").alias("text")).mapInPandas(
+        cut, "item_id long, length long, terms array<string>")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_overlap: float = 0.5) -> DataFrame:
     """The input's columns with ``leaks``: the benchmark items found in each text.
 
@@ -159,12 +183,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_ov
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     passes = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
     out = docs.withColumn("leaks", F.array().cast(LEAKS))
+    benchmark = None
+    if passes > 1:  # words weigh the same in every part
+        segments = staged(_segment_terms(items), "benchmark-segments")
+        total, mean = segments.agg(F.count("*"), F.avg("length")).first()
+        terms = segments.select("item_id", F.explode("terms").alias("term"))
+        holders = staged(terms.groupBy("term").agg(F.count("*").alias("n")), "benchmark-terms")
     for part in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part)
+        in_part = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part
+        some = items.where(in_part)
         rows = [(r["item_id"], r["text"]) for r in some.toLocalIterator() if WORDS.search(r["text"])]
         if not rows:
             continue
-        shipped = docs.sparkSession.sparkContext.broadcast(sorted(rows))
+        if passes > 1:
+            held = holders.join(terms.where(in_part).select("term").distinct(), "term")
+            benchmark = total, mean, {r["term"]: r["n"] for r in held.toLocalIterator()}
+        shipped = docs.sparkSession.sparkContext.broadcast((sorted(rows), benchmark))
         out = out.withColumn("leaks", F.concat("leaks", F.pandas_udf(
             _searcher(shipped, threshold, min_overlap), LEAKS)("text")))
     return out
@@ -172,7 +206,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_ov
 
 def _searcher(shipped: Broadcast, threshold: float, min_overlap: float) -> Callable:
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = LeakIndex(shipped.value)
+        index = LeakIndex(*shipped.value)
         for texts in batches:
             yield texts.map(lambda t: index.leaks(t or "", threshold, min_overlap))
 

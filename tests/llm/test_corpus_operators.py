@@ -112,3 +112,16 @@ def test_an_edited_copy_is_found_behind_a_passage_that_only_shares_its_words():
     text = " ".join([*item[::-1], *["filler"] * 400, *edited, *["filler"] * 400])
     found = leaks.LeakIndex([(7, " ".join(item)), (8, "another item")]).leaks(text, 0.6, 0.5)
     assert [x["item_id"] for x in found] == [7] and found[0]["score"] < 0.99
+
+
+def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
+    texts = [" ".join(f"w{(k * (i + 3)) % 37}" for k in range(20 + 9 * i)) for i in range(8)]
+    held = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(t.split()[:-3]), "h") for i, t in enumerate(texts)], SCHEMA)
+
+    def scores():
+        return {(r.doc_id, x.item_id): round(x.score, 9) for r in leaks.find_leaks(docs, held).collect() for x in r.leaks}
+
+    whole = scores()
+    monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
+    assert whole and scores() == whole
