@@ -13,12 +13,11 @@ a repetition:
 3. *Edges.*  The windows of the remaining anchors, at the ends of repetitions, are
    compared one by one.
 
-`BYTES` ranks byte positions by growing prefixes, as prefix doubling builds a suffix
-array: positions whose first half window is unique drop out, and the others are ranked
-anew by the pair (rank here, rank half a window on).  Its anchors are the positions of
-the smallest 16-byte hash in reach of each window.  `WORDS` takes anchors
-at fixed places, the word positions that lie in a difference cover modulo 21: for any
-two positions some step below 21 leads from both to covered ones.
+Windows of bytes have their anchors at the smallest 16-byte hash in reach of each
+window.  Cores, blocks and windows are compared by their hashes; no order of suffixes is
+built.  Windows of words have no blocks and take anchors at fixed places, the word
+positions that lie in a difference cover modulo 21: for any two positions some step
+below 21 leads from both to covered ones.
 
 A key found twice in one batch is known to repeat, so only one of its rows goes
 to the task that compares that key.  A passage that a third of all texts share
