@@ -23,8 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more share."""
-    return _as_documents(jobs.frequent_lines(docs))
+    """Drop lines that ten documents or more share.
+
+    A text made of such lines alone stays whole: it is a copied text, of which near-dedup keeps one.
+    """
+    return _as_documents(jobs.frequent_lines(docs, spare_whole=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -82,11 +82,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_boilerplate_words")
 
 
-def frequent_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
-    """Drop the lines that at least ``min_docs`` of these documents share."""
+def frequent_lines(docs: DataFrame, min_docs: int = 10, spare_whole: bool = False) -> DataFrame:
+    """Drop the lines that at least ``min_docs`` of these documents share; ``spare_whole`` leaves no text empty."""
     counts = staged(line_dedup.count_lines(docs), "line-counts")
     filters = staged(line_dedup.build_filters(counts, min_docs), "line-filters")
-    return line_dedup.drop_frequent_lines(docs, counts, filters, min_docs)
+    return line_dedup.drop_frequent_lines(docs, counts, filters, min_docs, spare_whole)
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

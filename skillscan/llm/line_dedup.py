@@ -127,19 +127,25 @@ def change_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_
     return changed.where("slots IS NOT NULL").union(rebuilt)
 
 
-def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+def without_lines(texts: pd.Series, dropped: pd.Series, spare_whole: bool = False) -> pd.DataFrame:
+    """What is left of each text, and its numbers of lines and of dropped lines."""
     rows = []
     for text, places in zip(texts, dropped):
         lines = text.split("\n")
         gone = set() if places is None else set(places)
+        if spare_whole and gone and not any(x.strip(BLANKS.decode()) for i, x in enumerate(lines) if i not in gone):
+            gone = set()
         rows.append(("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text,
                      len(lines), len(gone)))
     return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
 
-def drop_frequent_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, min_docs: int = 10) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, min_docs: int = 10,
+                        spare_whole: bool = False) -> DataFrame:
     """Remove every line that at least ``min_docs`` documents hold, from all of them.
 
+    With ``spare_whole``, a text that would lose all its lines keeps them.
+
     Returns the input's columns with ``text`` cut, plus n_lines (before) and
     n_dropped; input columns of those two names are replaced.  A NULL or empty
     text is one empty line and comes back empty.  Rows without a doc_id and
@@ -150,7 +156,11 @@ def drop_frequent_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame,
     frequent = counts.where(F.col("n_docs") >= min_docs).select("line")
     gone = (document_lines(docs, shipped).join(frequent, "line")
             .groupBy("row").agg(F.flatten(F.collect_set("places")).alias("gone")))
-    without = F.pandas_udf(without_lines, "text string, n_lines long, n_dropped long")
+
+    def cut_texts(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        return without_lines(texts, dropped, spare_whole)
+
+    without = F.pandas_udf(cut_texts, "text string, n_lines long, n_dropped long")
     carried = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     cut = (docs.select(F.struct("*").alias("doc"), row_key().alias("row"), plain_text().alias("full"))
            .join(gone, "row", "left").withColumn("cut", without("full", "gone")))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skillscan.llm import jobs, leaks, line_dedup, near_duplicates, quality, repeats, secrets, sharding, word_bpe
 from skillscan.llm.cuckoo import CuckooFilter
 from skillscan.llm.lexicon import Lexicon, compile_lexicon
@@ -125,3 +126,10 @@ def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
     assert whole and scores() == whole
+
+
+def test_a_text_copied_often_outlives_the_line_stage(spark):
+    rows = [(i, "first line\nsecond line", "h") for i in range(12)] + [(20, "first line\nof its own", "h")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit("en"))
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert got == {**{i: "first line\nsecond line" for i in range(12)}, 20: "of its own"}
