@@ -1,8 +1,8 @@
 """Quality rules: counts within a document, and lines that a whole host repeats.
 
-All of it is DataFrame expressions.  A line that many differently laid out
-documents of one host share is boilerplate; a document that is mostly
-boilerplate has no text of its own and is rejected.
+All of it is DataFrame expressions.  A line that many different documents of one
+host share is boilerplate; a document that is mostly boilerplate has no text of
+its own and is rejected.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillscan.llm.common import SPACE, plain_text, row_key
+from skillscan.llm.common import SPACE, plain_text, row_key, staged
 
 BLANKS = " \t\n\x0b\x0c\r"
 WINDOW = 8
 """Words in the windows whose repetition marks a document as repetitive."""
 
+MARKS = 5
+"""Word triples by which a line is found again in an edited copy."""
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, also where a lambda reads it per element."""
@@ -55,7 +58,38 @@ def line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.lower(F.btrim(line, F.lit(BLANKS))))
 
 
-def apply_rules(docs: DataFrame, max_layouts: int = 20, min_own_share: float = 0.3, min_words: int = 20,
+def _marks(host: Column, line: Column) -> Column:
+    """The smallest hashes of a line's word triples; an edited line keeps most of them."""
+    return _let(words(F.lower(line)), lambda w: F.slice(F.array_sort(F.array_distinct(F.transform(
+        w, lambda x, i: F.xxhash64(host, x, F.get(w, i + 1), F.get(w, i + 2))))), 1, MARKS))
+
+
+def _originals(text: DataFrame, held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(copy, original): the text that each text in ``held`` is an edited copy of, or itself.
+
+    Every mark points to one text that holds it, the same for all copies.  A text is a copy when a
+    third of its marks point to one other text.  Marks in frequent lines count only where a text
+    has no others: pages that share nothing but boilerplate stay apart, and an edited line still
+    points to its source.
+    """
+    marks = (text.join(held.select("copy").distinct(), "copy", "left_semi")
+             .select("copy", "host", F.explode(F.split("text", "\n")).alias("line"))
+             .select("copy", line_key(F.col("host"), F.col("line")).alias("line"),
+                     F.explode(_marks(F.col("host"), F.col("line"))).alias("mark")))
+    marks = staged(marks.join(frequent.withColumn("frequent", F.lit(1)), "line", "left")
+                   .select("copy", "mark", F.coalesce("frequent", F.lit(0)).alias("frequent")), "line-marks")
+    sources = marks.groupBy("mark").agg(F.min("copy").alias("original"))
+    votes = (marks.join(sources, "mark").groupBy("copy", "original")
+             .agg(F.sum(1 - F.col("frequent")).alias("own"), F.count("*").alias("every")))
+    other = F.when(F.col("original") != F.col("copy"), F.struct("own", "every", "original"))
+    copied = F.when(F.col("own") > 0, 3 * F.col("other.own") >= F.col("own")).otherwise(
+        3 * F.col("other.every") >= F.col("every"))
+    return (votes.groupBy("copy").agg(F.sum("own").alias("own"), F.sum("every").alias("every"),
+                                      F.max(other).alias("other"))
+            .select("copy", F.when(copied, F.col("other.original")).otherwise(F.col("copy")).alias("original")))
+
+
+def apply_rules(docs: DataFrame, max_documents: int = 20, min_own_share: float = 0.3, min_words: int = 20,
                 max_repeat_percent: int = 30) -> DataFrame:
     """Count, strip and judge every document.
 
@@ -64,9 +98,9 @@ def apply_rules(docs: DataFrame, max_layouts: int = 20, min_own_share: float = 0
     n_symbols, n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed and
     kept; input columns of those names are replaced.
 
-    A line is boilerplate when documents of more than ``max_layouts`` different
-    line counts on its host hold it.  Copies of a document, edited or not, have
-    its line count, so a text copied thousands of times counts once and keeps its lines.
+    A line is boilerplate when more than ``max_documents`` different documents of its
+    host hold it.  Copies of a document, edited or not, count as one, so a text copied
+    thousands of times keeps its lines.
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent``
     percent of them in repeated windows.  ``kept``: not failed, and at least
     ``min_own_share`` of the words are outside boilerplate.
@@ -76,14 +110,18 @@ def apply_rules(docs: DataFrame, max_layouts: int = 20, min_own_share: float = 0
     """
     counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words",
                "base_failed", "kept"]
-    text = docs.select(row_key().alias("row"), F.col("source").alias("host"), plain_text().alias("text"))
-    lines = (text.select("row", "host", F.split("text", "\n").alias("lines"))
-             .select("row", "host", F.size("lines").alias("layout"), F.explode("lines").alias("line"))
-             .select("row", "layout", line_key(F.col("host"), F.col("line")).alias("line"),
+    text = docs.select(row_key().alias("row"), F.xxhash64("source", plain_text()).alias("copy"),
+                       F.col("source").alias("host"), plain_text().alias("text"))
+    lines = (text.select("row", "copy", "host", F.explode(F.split("text", "\n")).alias("line"))
+             .select("row", "copy", line_key(F.col("host"), F.col("line")).alias("line"),
                      F.size(words(F.col("line"))).alias("n")).where("n > 0"))
-    boilerplate = (lines.select("line", "layout").distinct().groupBy("line").count()
-                   .where(F.col("count") > max_layouts).select("line"))
-    common = (lines.groupBy("row", "line").agg(F.sum("n").alias("n")).join(boilerplate, "line")
+    frequent = staged(lines.select("line", "copy").distinct().groupBy("line").count()
+                      .where(F.col("count") > max_documents).select("line"), "frequent-lines")
+    held = staged(lines.join(frequent, "line").groupBy("row", "copy", "line").agg(F.sum("n").alias("n")), "held-lines")
+    boilerplate = (held.select("line", "copy").distinct().join(_originals(text, held, frequent), "copy")
+                   .select("line", "original").distinct().groupBy("line").count()
+                   .where(F.col("count") > max_documents).select("line"))
+    common = (held.join(boilerplate, "line")
               .groupBy("row").agg(F.sum("n").alias("n_common"), F.collect_list("line").alias("common")))
 
     found = F.struct(

@@ -133,3 +133,17 @@ def test_a_text_copied_often_outlives_the_line_stage(spark):
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit("en"))
     got = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
     assert got == {**{i: "first line\nsecond line" for i in range(12)}, 20: "of its own"}
+
+
+def test_boilerplate_is_found_on_pages_of_one_layout_and_copies_keep_their_lines(spark):
+    """Made-up pages: 30 short ones under one banner, and one text with 400 edited copies, each changed in one line."""
+    banner = "cookie notice of this site and all that it stores"
+    rows = [(i, "\n".join([banner, " ".join(f"p{i}x{k}" for k in range(30))]), "h") for i in range(30)]
+    lines = [[f"t{n}x{k}" for k in range(20)] for n in range(5)]
+    for i in range(400):
+        edited = [list(x) for x in lines]
+        edited[i % 5][i // 5 % 20] = f"edit{i}"
+        rows.append((100 + i, "\n".join(map(" ".join, edited)), "h"))
+    got = {r.doc_id: r for r in quality.apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i].kept and "cookie" not in got[i].text and got[i].n_boilerplate_words == 10 for i in range(30))
+    assert all(got[i].kept and got[i].n_boilerplate_words == 0 for i in range(100, 500))
