@@ -2,8 +2,8 @@
 
 Three plain patterns give the certain findings.  Beyond them, any long mixed
 string is a candidate; what decides is who has it.  A value that several owners
-hold is an example from some manual; one that a single owner holds, in few of
-their repositories, looks live and is reported as kind ``live``.
+hold is an example from some manual; one that a single owner holds, in however
+many documents, looks live and is reported as kind ``live``.
 """
 
 from __future__ import annotations
@@ -77,27 +77,24 @@ def scan_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("row"), "text").mapInArrow(scan, SCHEMA)
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1, max_repositories: int = 5) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1) -> DataFrame:
     """The input's columns with ``findings``: array<struct<start, kind, end>>, sorted.
 
-    kind numbers `KINDS`; start and end count characters, end exclusive.  Each
-    document is a repository of the ``owner`` column's owner.  The plain patterns'
-    findings always stay.  A candidate outside them is added when at most
-    ``max_owners`` owners and ``max_repositories`` repositories hold its value.
+    kind numbers `KINDS`; start and end count characters, end exclusive.  The
+    plain patterns' findings always stay.  A candidate outside them is added when
+    documents of at most ``max_owners`` owners, as the ``owner`` column names them, hold
+    its value; how often one owner copies it does not matter.
 
     A NULL or empty text has no findings.  Documents without an owner count as one
-    owner's.  Repeated rows count as repositories each.  An input column named
-    findings is replaced.
+    owner's.  An input column named findings is replaced.
     """
     scanned = staged(scan_texts(docs), "secret-candidates")
     owners = docs.select(row_key().alias("row"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"))
     held = (scanned.where(F.size("others") > 0).select("row", F.explode("others").alias("o"))
             .select("row", "o.*"))
-    # Distinct holders first, so that a value copied everywhere reaches its counts as one row per owner and task.
-    per_owner = (held.select("row", "value").distinct().join(owners, "row")
-                 .groupBy("value", "owner").agg(F.count("*").alias("n")))
-    live = (per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-            .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)))
+    # Distinct holders first, so that a value copied everywhere reaches its count as one row per owner and task.
+    live = (held.select("row", "value").distinct().join(owners, "row").select("value", "owner").distinct()
+            .groupBy("value").agg(F.count("*").alias("owners")).where(F.col("owners") <= max_owners))
     added = (held.join(live, "value").groupBy("row").agg(F.collect_set(
         F.struct("start", F.lit(KINDS.index("live")).alias("kind"), "end")).alias("live")))
     findings = scanned.dropDuplicates(["row"]).join(added, "row", "left").select("row", F.array_sort(F.concat(

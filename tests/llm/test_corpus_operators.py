@@ -106,6 +106,27 @@ def test_lines_repeated_over_a_host_are_cut_and_documents_of_nothing_else_reject
     assert got[99].kept and "cookie" not in got[5].text and got[5].n_boilerplate_words == 40
 
 
+def test_boilerplate_is_found_on_pages_of_one_layout_and_copies_keep_their_lines(spark):
+    """Made-up pages: 30 short ones under one banner, and one text with 400 edited copies, each changed in one line."""
+    banner = "cookie notice of this site and all that it stores"
+    rows = [(i, "\n".join([banner, " ".join(f"p{i}x{k}" for k in range(30))]), "h") for i in range(30)]
+    lines = [[f"t{n}x{k}" for k in range(20)] for n in range(5)]
+    for i in range(400):
+        edited = [list(x) for x in lines]
+        edited[i % 5][i // 5 % 20] = f"edit{i}"
+        rows.append((100 + i, "\n".join(map(" ".join, edited)), "h"))
+    got = {r.doc_id: r for r in quality.apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i].kept and "cookie" not in got[i].text and got[i].n_boilerplate_words == 10 for i in range(30))
+    assert all(got[i].kept and got[i].n_boilerplate_words == 0 for i in range(100, 500))
+
+
+def test_a_text_copied_often_outlives_the_line_stage(spark):
+    rows = [(i, "first line\nsecond line", "h") for i in range(12)] + [(20, "first line\nof its own", "h")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit("en"))
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert got == {**{i: "first line\nsecond line" for i in range(12)}, 20: "of its own"}
+
+
 def test_an_edited_copy_is_found_behind_a_passage_that_only_shares_its_words():
     """The item and both passages are made up for the test."""
     item = [f"q{k}" for k in range(40)]
@@ -115,6 +136,14 @@ def test_an_edited_copy_is_found_behind_a_passage_that_only_shares_its_words():
     assert [x["item_id"] for x in found] == [7] and found[0]["score"] < 0.99
 
 
+def test_a_key_that_one_owner_copies_often_is_live_and_one_of_two_owners_is_not(spark):
+    """Both keys are made up for the test."""
+    one, two = "qT7xLm2Vw9ZkR4bN8cYd", "Hs5Jg3Pf6XvB1nMq0WzK"
+    rows = [(i, f"see {one} here {i}", "a") for i in range(8)] + [(10, f"see {two}", "a"), (11, f"see {two}", "b")]
+    got = {r.doc_id: len(r.findings) for r in secrets.find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {**{i: 1 for i in range(8)}, 10: 0, 11: 0}
+
+
 def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
     texts = [" ".join(f"w{(k * (i + 3)) % 37}" for k in range(20 + 9 * i)) for i in range(8)]
     held = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
@@ -126,24 +155,3 @@ def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
     assert whole and scores() == whole
-
-
-def test_a_text_copied_often_outlives_the_line_stage(spark):
-    rows = [(i, "first line\nsecond line", "h") for i in range(12)] + [(20, "first line\nof its own", "h")]
-    docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit("en"))
-    got = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
-    assert got == {**{i: "first line\nsecond line" for i in range(12)}, 20: "of its own"}
-
-
-def test_boilerplate_is_found_on_pages_of_one_layout_and_copies_keep_their_lines(spark):
-    """Made-up pages: 30 short ones under one banner, and one text with 400 edited copies, each changed in one line."""
-    banner = "cookie notice of this site and all that it stores"
-    rows = [(i, "\n".join([banner, " ".join(f"p{i}x{k}" for k in range(30))]), "h") for i in range(30)]
-    lines = [[f"t{n}x{k}" for k in range(20)] for n in range(5)]
-    for i in range(400):
-        edited = [list(x) for x in lines]
-        edited[i % 5][i // 5 % 20] = f"edit{i}"
-        rows.append((100 + i, "\n".join(map(" ".join, edited)), "h"))
-    got = {r.doc_id: r for r in quality.apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert all(got[i].kept and "cookie" not in got[i].text and got[i].n_boilerplate_words == 10 for i in range(30))
-    assert all(got[i].kept and got[i].n_boilerplate_words == 0 for i in range(100, 500))
