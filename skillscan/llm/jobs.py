@@ -12,7 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscan.llm import leaks, line_dedup, near_duplicates, quality, repeats, secrets, sharding, token_files, word_bpe
+from skillscan.llm import (
+    leaks,
+    line_dedup,
+    near_duplicates,
+    ngram_join,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    token_files,
+    word_bpe,
+)
 from skillscan.llm.common import documents, staged
 from skillscan.sources import storage
 
@@ -132,6 +143,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document, linked by similar sets of five-word shingles."""
+    return ngram_join.join_similar(documents(spark, tables_dir)).select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur twice."""
     return repeats.cut_repeated_bytes(documents(spark, tables_dir).select("doc_id", "text")).select(
