@@ -1,9 +1,11 @@
 """Join documents with similar sets of word n-grams, cutting the order of all n-grams into fragments.
 
-All n-grams have one global order: first the others by hash, then the most common ones.  Two sets that share 80 % of
-their union share an n-gram among the first fifth of each, so documents are first listed
-under those.  The order is cut into fragments.  How much two sets overlap is counted
-separately in every fragment and summed per pair (`change_links`), so even a
+All n-grams have one global order, and two sets that share 80 % of their union share an n-gram among
+the first fifth of each.  Documents are listed under those.  The rarer the first n-grams are, the fewer documents
+meet, so the order begins with a fragment of all n-grams that is counted: in it, n-grams of one document alone come first.
+The other n-grams follow by hash, the most common ones last.
+
+How much two sets overlap is counted separately in every fragment and summed per pair (`change_links`), so even a
 very long document is compared in parts.
 
 Documents with equal sets are one node throughout, and a group of near copies is never expanded into pairs.
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscan.llm.change_links import group_by_center, link_groups
@@ -24,7 +26,7 @@ from skillscan.llm.common import staged
 from skillscan.llm.near_duplicates import components, shingle_sets
 
 FRAGMENTS = 4
-"""Three ranges of ordinary n-grams, and the common ones."""
+"""Three ranges of ordinary n-grams, of which the first is counted, and the common ones."""
 
 COMMON = 1 << 16
 """How many n-grams may count as common.  They are known to every task, so their number is fixed."""
@@ -91,27 +93,56 @@ def ordered(ngrams: np.ndarray, common: np.ndarray) -> np.ndarray:
 CUTS = np.array([(1 << 62) // (FRAGMENTS - 1) * i for i in range(1, FRAGMENTS)])
 
 
-def _signed(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(row, doc_id, n, digest, first): digest identifies the set, first are the n-grams to be listed under."""
+def _signed(docs: DataFrame, size: int) -> DataFrame:
+    """(row, doc_id, n, digest); digest identifies the set of n-grams and is NULL for an empty one."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, firsts = [], [], []
+            counts, digests = [], []
             for ngrams in shingle_sets(batch["text"], size):
-                n = len(ngrams)
-                counts.append(n)
-                digests.append(xxhash.xxh3_128_digest(ngrams.tobytes()) if n else None)
-                firsts.append(ordered(ngrams, common)[:n * (100 - percent) // 100 + 1])
+                counts.append(len(ngrams))
+                digests.append(xxhash.xxh3_128_digest(ngrams.tobytes()) if len(ngrams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))], names=["row", "doc_id", "n", "digest", "first"])
+                [batch["row"], batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
+                names=["row", "doc_id", "n", "digest"])
 
     return docs.select(row_digest().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "row binary, doc_id long, n long, digest binary, first array<long>")
+        sign, "row binary, doc_id long, n long, digest binary")
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) for (row, node)."""
+    return docs.select(row_digest().alias("row"), "text").join(nodes, "row").dropDuplicates(["node"]).select("node", "text")
+
+
+def _lists(texts: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """(key, node): each node under the first n-grams of its set that another node has too."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted, listed, spare = [], [], []
+            for ngrams in shingle_sets(batch["text"], size):
+                keys, reach = ordered(ngrams, common), len(ngrams) * (100 - percent) // 100 + 1
+                cut = int(np.searchsorted(keys, CUTS[0]))
+                counted.append(keys[:cut])
+                listed.append(keys[cut:max(cut, reach)])
+                spare.append(cut - reach)
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.array(counted, longs), pa.array(listed, longs), pa.array(spare, pa.int64())],
+                names=["node", "counted", "listed", "spare"])
+
+    firsts = staged(texts.mapInArrow(first, "node long, counted array<long>, listed array<long>, spare long"), "firsts")
+    size_ = F.count("*").over(Window.partitionBy("key"))
+    shared = (firsts.select("node", "spare", F.explode("counted").alias("key")).withColumn("size", size_).where("size > 1"))
+    # All shared n-grams come after those of one document alone, so the last ``spare`` ones are out of reach.
+    late = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), F.desc("key")))
+    return (shared.withColumn("late", late).where("late > spare").select("key", "node")
+            .union(firsts.select(F.explode("listed").alias("key"), "node")))
 
 
-def _fragments(docs: DataFrame, nodes: DataFrame, size: int, common: np.ndarray) -> DataFrame:
-    """(node, fragment, elements) for (node, row)."""
+def _fragments(texts: DataFrame, size: int, common: np.ndarray) -> DataFrame:
+    """(node, fragment, elements): the sets, cut at the same places of the order."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +155,7 @@ def _fragments(docs: DataFrame, nodes: DataFrame, size: int, common: np.ndarray)
                      pa.array(np.tile(np.arange(FRAGMENTS, dtype="i4"), some.num_rows)),
                      pa.array(parts, pa.list_(pa.int64()))], names=["node", "fragment", "elements"])
 
-    texts = docs.select(row_digest().alias("row"), "text").join(nodes, "row").dropDuplicates(["node"])
-    return texts.select("node", "text").mapInArrow(cut, "node long, fragment int, elements array<long>")
+    return texts.mapInArrow(cut, "node long, fragment int, elements array<long>")
 
 
 def join_similar(docs: DataFrame, ngram_words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,13 +170,12 @@ def join_similar(docs: DataFrame, ngram_words: int = 5, percent: int = 80) -> Da
     Input columns named like the new ones are replaced.
     """
     common = common_ngrams(docs, ngram_words)
-    signed = staged(_signed(docs, ngram_words, percent, common), "signed")
+    signed = staged(_signed(docs, ngram_words), "signed")
     nodes = staged(signed.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.first("first").alias("first"))
-        .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    groups = group_by_center(nodes.select(F.explode("first").alias("key"), "node"))
-    grouped = groups.select("node").distinct()
-    sets = staged(_fragments(docs, nodes.select("node", "row").join(grouped, "node"), ngram_words, common), "fragments")
+        F.min("row").alias("row"), F.min("doc_id").alias("doc_id")).withColumn("node", F.monotonically_increasing_id()), "nodes")
+    groups = group_by_center(_lists(_texts(docs, nodes.select("row", "node")), ngram_words, percent, common))
+    grouped = staged(nodes.select("row", "node").join(groups.select("node").distinct(), "node"), "grouped")
+    sets = staged(_fragments(_texts(docs, grouped), ngram_words, common), "fragments")
     roots = components(link_groups(groups, sets, percent))
 
     placed = nodes.select("digest", "doc_id", "node").join(roots, "node", "left").withColumn(
