@@ -25,8 +25,8 @@ from skillscan.llm.change_links import group_by_center, link_groups
 from skillscan.llm.common import staged
 from skillscan.llm.near_duplicates import components, shingle_sets
 
-FRAGMENTS = 4
-"""Three ranges of ordinary n-grams, of which the first is counted, and the common ones."""
+FRAGMENTS = 5
+"""Four ranges of ordinary n-grams, of which the first is counted, and the common ones."""
 
 COMMON = 1 << 16
 """How many n-grams may count as common.  They are known to every task, so their number is fixed."""
@@ -93,56 +93,46 @@ def ordered(ngrams: np.ndarray, common: np.ndarray) -> np.ndarray:
 CUTS = np.array([(1 << 62) // (FRAGMENTS - 1) * i for i in range(1, FRAGMENTS)])
 
 
-def _signed(docs: DataFrame, size: int) -> DataFrame:
-    """(row, doc_id, n, digest); digest identifies the set of n-grams and is NULL for an empty one."""
+def _signed(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """(row, doc_id, n, digest, counted, listed, spare): a fingerprint of each set and its first n-grams.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, digests = [], []
-            for ngrams in shingle_sets(batch["text"], size):
-                counts.append(len(ngrams))
-                digests.append(xxhash.xxh3_128_digest(ngrams.tobytes()) if len(ngrams) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
-                names=["row", "doc_id", "n", "digest"])
-
-    return docs.select(row_digest().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "row binary, doc_id long, n long, digest binary")
-
-
-def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, text) for (row, node)."""
-    return docs.select(row_digest().alias("row"), "text").join(nodes, "row").dropDuplicates(["node"]).select("node", "text")
-
-
-def _lists(texts: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(key, node): each node under the first n-grams of its set that another node has too."""
+    digest is NULL for an empty set.  ``counted`` are the n-grams in the first fragment.  If they are fewer than the n-grams to be
+    listed under, ``listed`` has the next ones; if they are more, ``spare`` says by how many.
+    """
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted, listed, spare = [], [], []
+            counts, digests, counted, listed, spare = [], [], [], [], []
             for ngrams in shingle_sets(batch["text"], size):
                 keys, reach = ordered(ngrams, common), len(ngrams) * (100 - percent) // 100 + 1
                 cut = int(np.searchsorted(keys, CUTS[0]))
+                counts.append(len(ngrams))
+                digests.append(xxhash.xxh3_128_digest(ngrams.tobytes()) if len(ngrams) else None)
                 counted.append(keys[:cut])
                 listed.append(keys[cut:max(cut, reach)])
                 spare.append(cut - reach)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(counted, longs), pa.array(listed, longs), pa.array(spare, pa.int64())],
-                names=["node", "counted", "listed", "spare"])
+                [batch["row"], batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(counted, longs), pa.array(listed, longs), pa.array(spare, pa.int64())],
+                names=["row", "doc_id", "n", "digest", "counted", "listed", "spare"])
+
+    return docs.select(row_digest().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        sign, "row binary, doc_id long, n long, digest binary, counted array<long>, listed array<long>, spare long")
+
 
-    firsts = staged(texts.mapInArrow(first, "node long, counted array<long>, listed array<long>, spare long"), "firsts")
-    size_ = F.count("*").over(Window.partitionBy("key"))
-    shared = (firsts.select("node", "spare", F.explode("counted").alias("key")).withColumn("size", size_).where("size > 1"))
+def _lists(firsts: DataFrame) -> DataFrame:
+    """(key, node): each node of (node, counted, listed, spare) under the first n-grams that another node has too."""
+    size = F.count("*").over(Window.partitionBy("key"))
+    shared = firsts.select("node", "spare", F.explode("counted").alias("key")).withColumn("size", size).where("size > 1")
     # All shared n-grams come after those of one document alone, so the last ``spare`` ones are out of reach.
     late = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), F.desc("key")))
     return (shared.withColumn("late", late).where("late > spare").select("key", "node")
             .union(firsts.select(F.explode("listed").alias("key"), "node")))
 
 
-def _fragments(texts: DataFrame, size: int, common: np.ndarray) -> DataFrame:
-    """(node, fragment, elements): the sets, cut at the same places of the order."""
+def _fragments(docs: DataFrame, nodes: DataFrame, size: int, common: np.ndarray) -> DataFrame:
+    """(node, fragment, elements) for (row, node): the sets, cut at the same places of the order."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +145,8 @@ def _fragments(texts: DataFrame, size: int, common: np.ndarray) -> DataFrame:
                      pa.array(np.tile(np.arange(FRAGMENTS, dtype="i4"), some.num_rows)),
                      pa.array(parts, pa.list_(pa.int64()))], names=["node", "fragment", "elements"])
 
-    return texts.mapInArrow(cut, "node long, fragment int, elements array<long>")
+    texts = docs.select(row_digest().alias("row"), "text").join(nodes, "row").dropDuplicates(["node"])
+    return texts.select("node", "text").mapInArrow(cut, "node long, fragment int, elements array<long>")
 
 
 def join_similar(docs: DataFrame, ngram_words: int = 5, percent: int = 80) -> DataFrame:
@@ -170,12 +161,13 @@ def join_similar(docs: DataFrame, ngram_words: int = 5, percent: int = 80) -> Da
     Input columns named like the new ones are replaced.
     """
     common = common_ngrams(docs, ngram_words)
-    signed = staged(_signed(docs, ngram_words), "signed")
+    signed = staged(_signed(docs, ngram_words, percent, common), "signed")
     nodes = staged(signed.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("doc_id")).withColumn("node", F.monotonically_increasing_id()), "nodes")
-    groups = group_by_center(_lists(_texts(docs, nodes.select("row", "node")), ngram_words, percent, common))
+    firsts = signed.select("row", "counted", "listed", "spare").join(nodes.select("row", "node"), "row")
+    groups = group_by_center(_lists(firsts).distinct())
     grouped = staged(nodes.select("row", "node").join(groups.select("node").distinct(), "node"), "grouped")
-    sets = staged(_fragments(_texts(docs, grouped), ngram_words, common), "fragments")
+    sets = staged(_fragments(docs, grouped, ngram_words, common), "fragments")
     roots = components(link_groups(groups, sets, percent))
 
     placed = nodes.select("digest", "doc_id", "node").join(roots, "node", "left").withColumn(
