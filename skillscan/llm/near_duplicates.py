@@ -7,17 +7,8 @@ a circle of 2**32 places.  Documents that agree on a whole band of coordinates
 are candidates.
 
 No group of copies is ever expanded into pairs.  Equal sets are one node from the
-start.  Within a bucket every node is first compared with one pivot, the node that shares
-buckets with most others: the original, where a bucket holds edited copies of one text.
-What is then in one component needs no further comparison.
-
-The nodes left over are often edited copies just too far from the original to be linked
-with it.  To rule out links between them without comparing them all, each node is described by its
-changes to the center of its group, the nodes with one most central pivot (`_centers`).  Take a center p, a node x not
-linked with p and any node y.  If x and y are similar enough, they share a
-shingle that p lacks; only where y is smaller than p, and x barely misses its link with p, may they share
-a shingle of p that both lack instead (`_by_changes` has the bound).  So candidates meet on rare shared
-edits, not on the text that all copies have in common.
+start, and the buckets of one group of near copies are settled together by each node's changes to what
+most of the group hold (`change_links`).
 """
 
 from __future__ import annotations
@@ -30,12 +21,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillscan.llm.change_links import group_by_center, link_groups
 from skillscan.llm.common import row_key, staged
 from skillscan.llm.rolling import LOWER, SYMBOLS, Windows, mix, text_slices, words_of
 
 BANDS, ROWS = 32, 5
 """A pair at similarity 0.8 misses all bands with a chance of 3 in a million."""
 
+FRAGMENTS = 4
+"""Sets are compared in so many parts."""
+
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle, one without words none."""
@@ -90,114 +85,22 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) for (node, row)."""
+    """(node, fragment, elements) for (node, row): the sets, cut at the same hashes."""
+    cuts = np.arange(1, FRAGMENTS, dtype="u8") * np.uint64((1 << 64) // FRAGMENTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                packed = [s.tobytes() for s in shingle_sets(some["text"], size)]
-                yield pa.RecordBatch.from_arrays([some["node"], pa.array(packed, pa.binary())],
-                                                 names=["node", "shingles"])
+                parts = [part.view("i8") for s in shingle_sets(some["text"], size)
+                         for part in np.split(s, np.searchsorted(s, cuts))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(some["node"].to_numpy(), FRAGMENTS)),
+                     pa.array(np.tile(np.arange(FRAGMENTS, dtype="i4"), some.num_rows)),
+                     pa.array(parts, pa.list_(pa.int64()))], names=["node", "fragment", "elements"])
 
     texts = docs.select(row_key().alias("row"), "text").join(rows, "row").dropDuplicates(["node"])
-    return texts.select("node", "text").mapInArrow(read, "node long, shingles binary")
-
-
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their packed sets (x, y)."""
-    return (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x", "y"))
-
-
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Intersection and union size of pairs of nodes (a, b)."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both, either = [], []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_buffer(), "u8") for v in (x, y))
-                same = len(np.intersect1d(x, y, assume_unique=True))
-                both.append(same)
-                either.append(len(x) + len(y) - same)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(both, pa.int64()),
-                                              pa.array(either, pa.int64())], names=["a", "b", "both", "either"])
-
-    return _with_sets(pairs, sets).mapInArrow(measure, "a long, b long, both long, either long")
-
-
-def _changes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, added, removed): the shingles of b that a lacks, and those of a that b lacks.
-
-    Both lists are in one global order and end where the first shingle shared with a similar
-    set must have come: similar sets differ in few shingles, so few can stand before it.
-    """
-
-    def list_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            added, removed = [], []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_buffer(), "u8") for v in (x, y))
-                added.append(np.setdiff1d(y, x, True)[:len(y) * (100 - percent) // 100 + 1].view("i8"))
-                removed.append(np.setdiff1d(x, y, True)[:len(y) * (100 - percent) // percent + 1].view("i8"))
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(added, longs), pa.array(removed, longs)],
-                                             names=["a", "b", "added", "removed"])
-
-    return _with_sets(pairs, sets).mapInArrow(list_changes, "a long, b long, added array<long>, removed array<long>")
-
-
-def _centers(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(pivot, center): the node of each group (pivot, node) that is closest to what most of the group hold.
-
-    A pivot with an edit of its own would make all others share a change.  Shingles
-    that most nodes add to the pivot, or lack, are the ones its center must add or lack.
-    """
-    changed = staged(_changes(groups.where("node != pivot").selectExpr("pivot AS a", "node AS b"), sets, percent)
-                     .selectExpr("a AS pivot", "b AS node", "concat(added, removed) AS changes"), "pivot-changes")
-    sizes = changed.groupBy("pivot").agg(F.count("*").alias("size"))
-    usual = (changed.select("pivot", F.explode("changes").alias("shingle")).groupBy("pivot", "shingle")
-             .agg(F.count("*").alias("n")).join(sizes, "pivot").where("2 * n > size")
-             .groupBy("pivot").agg(F.collect_list("shingle").alias("usual")))
-    far = changed.join(usual, "pivot").selectExpr(
-        "pivot", "node", "size(changes) + size(usual) - 2 * size(array_intersect(changes, usual)) AS far",
-        "size(usual) AS pivot_far")
-    best = far.groupBy("pivot").agg(F.min(F.struct("far", "node")).alias("best"), F.first("pivot_far").alias("pivot_far"))
-    return best.where("best.far < pivot_far").selectExpr("pivot", "best.node AS center")
-
-
-def _by_changes(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes with one center and different roots that may be similar.
-
-    ``nodes`` has center, node, root, n (set size) and both and either, measured against the center.
-    With c = (100 - percent) / (100 + percent), two sets are similar when their
-    symmetric difference is at most c times the sum of their sizes.  ``excess`` is by how much a node misses
-    that against its center p.  If x and y share no added shingle, they differ in at least
-    |x ^ p| + |y| - |p| shingles, so they are similar only if excess(x) <= (1 - c) * (|p| - |y|); then
-    they share a removed one by the same count.
-    """
-    c = (100 - percent) / (100 + percent)
-    mixed = nodes.groupBy("center").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    nodes = nodes.join(mixed.select("center"), "center", "left_semi")
-    changes = _changes(nodes.selectExpr("center AS a", "node AS b"), sets, percent)
-    known = staged(nodes.join(changes.selectExpr("a AS center", "b AS node", "added", "removed"), ["center", "node"])
-                   .selectExpr("center", "node", "root", "n", "both + either - 2 * n AS less", "added", "removed",
-                               f"either - both - {c} * (both + either) AS excess",
-                               f"100 * both >= {percent} * either AS linked"), "changes")
-    loose = known.where("NOT linked")
-
-    def meet(changed: str, left: DataFrame, right: DataFrame, bound: str) -> DataFrame:
-        left = left.select("center", "node", "root", "n", "excess", F.explode(changed).alias("shingle"))
-        right = right.select("center", F.col("node").alias("other"), F.col("root").alias("other_root"), "less",
-                             F.col("n").alias("m"), "linked", F.explode(changed).alias("shingle"))
-        return (left.join(right, ["center", "shingle"]).where("root != other_root").where(bound)
-                .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-                .selectExpr("least(node, other) AS a", "greatest(node, other) AS b"))
-
-    # ``less`` is |p| - |y|.  Where both are loose, one order of the two is enough for added shingles.
-    return meet("added", loose, known, "linked OR node < other").union(
-        meet("removed", loose, known.where("less > 0"), f"excess <= {1 - c} * less + 1e-9")).distinct()
+    return texts.select("node", "text").mapInArrow(read, "node long, fragment int, elements array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -234,41 +137,11 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     named like the three new ones are replaced.  An empty frame stays empty.
     """
     signed = staged(signatures(docs, shingle_words), "signatures")
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    banded = nodes.select("node", "n", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staged(banded.join(sizes, "band"), "buckets")
-    central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    pivots = shared.join(central, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("pivot"))
-    members = staged(shared.join(pivots, "band").select("band", "node", "n", "pivot"), "members")
-    groups = staged(members.groupBy("node").agg(F.first("n").alias("n"), F.max("pivot").alias("top")), "groups")
-    sets = staged(_sets(docs, members.select("node").distinct().join(nodes.select("node", "row"), "node"),
-                        shingle_words), "shingle-sets")
-    moved = _centers(groups.selectExpr("top.node AS pivot", "node"), sets, percent)
-    centered = staged(groups.join(moved, F.col("top.node") == F.col("pivot"), "left")
-                      .select("node", "n", "top", F.coalesce("center", "top.node").alias("center")), "centers")
-    first = members.selectExpr("pivot.node AS a", "node AS b").union(centered.selectExpr("center AS a", "node AS b"))
-    tested = staged(_compare(first.where("a != b").distinct(), sets), "pivot-links")
-    linked = f"100 * both >= {percent} * either"
-    edges = tested.where(linked).select("a", "b")
-    roots = components(edges)
-
-    rooted = staged(centered.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
-    measured = tested.selectExpr("a AS center", "b AS node", "both", "either")
-    by_changes = _by_changes(rooted.drop("top").join(measured, ["center", "node"]), sets, percent)
-    # Nodes that share a bucket but no group: one of the two is not in the group of the bucket's top pivot.
-    apart = members.select("band", "node").join(rooted, "node")
-    tops = (apart.groupBy("band").agg(F.max("top").alias("most"), F.min("top").alias("least"))
-            .where("most != least").select("band", "most"))
-    apart = apart.join(tops, "band")
-    other = apart.selectExpr("band", "node AS b", "n AS m", "top AS top_b", "root AS root_b")
-    by_bucket = (apart.where("top != most").join(other, "band").where("root != root_b AND top != top_b")
-                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-                 .selectExpr("least(node, b) AS a", "greatest(node, b) AS b").distinct())
-    more = staged(_compare(by_changes.union(by_bucket).distinct(), sets).where(linked).select("a", "b"), "more-links")
-    if not more.isEmpty():
-        roots = components(edges.union(more))
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+    groups = group_by_center(nodes.select(F.explode("bands").alias("key"), "node"))
+    grouped = staged(nodes.select("row", "node").join(groups.select("node").distinct(), "node"), "grouped")
+    sets = staged(_sets(docs, grouped, shingle_words), "shingle-sets")
+    roots = components(link_groups(groups, sets, percent))
 
     placed = signed.select("row", "doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
