@@ -37,6 +37,11 @@ def number(doc: Column, path: str) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
+def is_number(doc: Column, path: str) -> Column:
+    """The value at a JSON path is a number, not text that holds one."""
+    return F.schema_of_variant(F.try_variant_get(doc, path, "variant")).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+
+
 def is_text(doc: Column, path: str) -> Column:
     """The value at a JSON path is a string."""
     return F.schema_of_variant(F.try_variant_get(doc, path, "variant")) == "STRING"

@@ -9,8 +9,8 @@ all give 2026-03-02 01:00:00.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, 'T' or a space, time, optional fraction, optional 'Z' or +hh:mm offset.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+# Date, 'T' or a space, time, optional fraction, optional 'Z' or +hh:mm offset of less than a day.
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
 
 
 def is_iso_datetime(text: Column) -> Column:

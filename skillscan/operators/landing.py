@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skillscan.functions import documents as doc
 from skillscan.functions.text import file_day
-from skillscan.functions.timestamps import iso_to_utc, is_iso_datetime
+from skillscan.functions.timestamps import iso_to_utc
 from skillscan.schemas import LOG_COLUMNS
 
 # Posting keys the load reads; anything else is drift.
@@ -115,6 +115,29 @@ def postings_of(docs: DataFrame) -> DataFrame:
     return conform_postings(project_postings(explode_results(valid_documents(docs))))
 
 
+def flatten_documents(docs: DataFrame) -> DataFrame:
+    """Everything a load needs from one parse: a row per posting, and one for each document without postings.
+
+    ``reason`` is that of `parse_documents`; result_pos is NULL in the rows that hold no posting.
+    """
+    parsed = parse_documents(docs)
+    results = F.when(F.col("reason").isNull(), F.col("results"))
+    elements = parsed.select(
+        "file_id", "source_file", "reason", doc.field(F.col("doc"), "$.search_keyword").alias("search_keyword"),
+        doc.field(F.col("doc"), "$.search_location").alias("search_location"),
+        F.posexplode_outer(results).alias("result_pos", "job"))
+    fields = elements.select("file_id", "reason", *_posting_fields(F.col("job")), "search_keyword", "search_location",
+                             "source_file", F.col("result_pos").cast("int").alias("result_pos"))
+    return fields.withColumn("created_date", iso_to_utc(F.col("created"))).drop("created")
+
+
+def flattened_counts(flattened: DataFrame) -> DataFrame:
+    """files, rows and invalid, as `load_counts` gives them, from flattened documents."""
+    good = F.col("reason").isNull()
+    return flattened.agg(F.count_if(good & (F.coalesce("result_pos", F.lit(0)) == 0)).alias("files"),
+                         F.count("result_pos").alias("rows"), F.count_if(~good).alias("invalid"))
+
+
 def load_counts(folder: DataFrame) -> DataFrame:
     """files (valid documents), rows (their results elements) and invalid documents."""
     parsed = parse_documents(folder)
@@ -127,12 +150,12 @@ def load_counts(folder: DataFrame) -> DataFrame:
 
 
 def created_parse_failures(exploded: DataFrame) -> DataFrame:
-    """Elements whose created text is present, non-empty and not an ISO-8601 date-time."""
+    """Elements whose created text is present, non-empty and gives no date-time, such as the 31st of February."""
     created = F.when(doc.is_text(F.col("job"), "$.created"), doc.field(F.col("job"), "$.created"))
     return (exploded.select("source_file", F.col("result_pos").cast("int").alias("result_pos"),
                             doc.field(F.col("job"), "$.id").alias("job_id"),
                             created.alias("created"))
-                    .where((F.col("created") != "") & ~is_iso_datetime(F.col("created"))))
+                    .where((F.col("created") != "") & iso_to_utc(F.col("created")).isNull()))
 
 
 def unknown_keys(exploded: DataFrame, known=KNOWN_POSTING_KEYS) -> DataFrame:
@@ -144,11 +167,12 @@ def unknown_keys(exploded: DataFrame, known=KNOWN_POSTING_KEYS) -> DataFrame:
 
 
 def truncated_searches(valid: DataFrame) -> DataFrame:
-    """Documents whose response.count exceeds the results returned on the one page."""
-    reported = F.try_variant_get(F.col("doc"), "$.response.count", "bigint")
-    return (valid.select("source_file", "search_keyword", "search_location",
-                         reported.alias("reported"), F.size("results").alias("returned"))
-                 .where(F.col("reported") > F.col("returned")))
+    """Documents whose response.count is a number above the results returned on the one page."""
+    count, path = F.col("doc"), "$.response.count"
+    given = F.when(doc.is_number(count, path), F.try_variant_get(count, path, "double"))
+    return (valid.where(given > F.size("results"))
+                 .select("source_file", "search_keyword", "search_location",
+                         F.try_variant_get(count, path, "bigint").alias("reported"), F.size("results").alias("returned")))
 
 
 def key_collisions(landing: DataFrame) -> DataFrame:

@@ -33,16 +33,20 @@ def _write_folder(documents: DataFrame, landing_dir: str) -> None:
               .partitionBy("source_file").text(landing_dir))
 
 
-def land_fetched(fetched: DataFrame, landing_dir: str, landed_at: datetime) -> None:
-    """Land every good answer of a stored fetch, then raise FailedSearches if searches are left without one.
-
-    The folder can be loaded with ``load_landed_files(landing_dir=...)`` either way.  Of searches
-    that share a file name one document is landed.
-    """
+def land_answers(fetched: DataFrame, landing_dir: str, landed_at: datetime) -> None:
+    """Land every good answer of a stored fetch; of searches that share a file name one document is landed."""
     envelopes = fe.build_envelopes(fetched).where("reason IS NULL").select(
         F.xxhash64("search_keyword", "search_location").alias("file_id"), "source_file",
         F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "content")
     _write_folder(ld.landing_folder(envelopes), landing_dir)
+
+
+def land_fetched(fetched: DataFrame, landing_dir: str, landed_at: datetime) -> None:
+    """Land every good answer of a stored fetch, then raise FailedSearches if searches are left without one.
+
+    The folder can be loaded with ``load_landed_files(landing_dir=...)`` either way.
+    """
+    land_answers(fetched, landing_dir, landed_at)
     fe.require_fetched(fetched.where("NOT ok"))
 
 
@@ -66,9 +70,11 @@ def land_envelopes(spark: SparkSession, tables_dir: str, landing_dir: str | None
     written = read_table(spark, tables_dir, "landing_files")
     landed = ld.landing_folder(written)
     _write_folder(landed, landing_dir)
-    shared = ld.key_collisions(written).count()
-    if shared:
-        log.warning("%d file names were written by more than one search", shared)
+    shared = storage.stage(ld.key_collisions(written), "shared-names")
+    count = shared.count()
+    if count:
+        some = [r.source_file for r in shared.select("source_file").orderBy("source_file").limit(20).collect()]
+        log.warning("%d file names were written by more than one search: %s", count, ", ".join(some))
     return landed.select("source_file", "file_id", "landed_at", "writes")
 
 
@@ -183,12 +189,20 @@ def load_landed_files(spark: SparkSession, tables_dir: str, loads_dir: str | Non
         docs = ld.landing_folder(scan_landing_folder(spark, landing_dir))
     else:
         docs = folder(spark, tables_dir)
-    counts = ld.load_counts(docs).first()
+    return load_documents(docs, loads_dir, quarantine_dir, load_time)
+
+
+def load_documents(docs: DataFrame, loads_dir: str, quarantine_dir: str, load_time: datetime) -> DataFrame:
+    """Append the postings of documents as the load of ``load_time``, set invalid documents aside, return the new rows."""
+    spark = docs.sparkSession
+    flattened = storage.stage(ld.flatten_documents(docs), "flattened-documents")
+    counts = ld.flattened_counts(flattened).first()
     log.info("landing folder: %d valid documents, %d postings, %d invalid",
              counts["files"], counts["rows"], counts["invalid"])
-    ld.quarantine(docs).write.mode("overwrite").parquet(load_dir(quarantine_dir, load_time))
+    (flattened.where("reason IS NOT NULL").select("file_id", "source_file", "reason")
+     .write.mode("overwrite").parquet(load_dir(quarantine_dir, load_time)))
     target = load_dir(loads_dir, load_time)
-    ld.stamp(ld.postings_of(docs), load_time).write.mode("overwrite").parquet(target)
+    ld.stamp(flattened.where("result_pos IS NOT NULL"), load_time).write.mode("overwrite").parquet(target)
     return spark.read.schema(POSTING_LOG).parquet(target)
 
 
@@ -268,12 +282,13 @@ counted AS (
     SELECT source_file,
            json_extract_string(content, '$.search_keyword') AS search_keyword,
            json_extract_string(content, '$.search_location') AS search_location,
-           CASE WHEN json_type(content, '$.response.count') IN ('UBIGINT', 'BIGINT')
-                THEN CAST(json_extract(content, '$.response.count') AS BIGINT) END AS reported,
+           CASE WHEN json_type(content, '$.response.count') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(json_extract(content, '$.response.count') AS DOUBLE) END AS given,
            CAST(json_array_length(content, '$.response.results') AS INTEGER) AS returned
     FROM valid
 )
-SELECT * FROM counted WHERE reported > returned"""
+SELECT source_file, search_keyword, search_location, CAST(trunc(given) AS BIGINT) AS reported, returned
+FROM counted WHERE given > returned"""
 
 CREATED_DATE_PARSE_FAILURES_SQL = rf"""
 WITH {LANDING_FOLDER_CTE},
@@ -284,7 +299,8 @@ created AS (
 )
 SELECT * FROM created
 WHERE created <> ''
-  AND NOT regexp_matches(created, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?$')"""
+  AND (NOT regexp_matches(created, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?$')
+       OR TRY_CAST(created AS TIMESTAMPTZ) IS NULL)"""
 
 PROJECT_POSTINGS_SQL = f"""
 WITH {LANDING_FOLDER_CTE}

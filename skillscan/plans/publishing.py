@@ -100,7 +100,7 @@ def refresh_from_log(spark: SparkSession, log_df: DataFrame, vocab: fl.Vocabular
     """Stage, flag, check and publish; raise DataCheckError before publishing on a failed check.
 
     Layout of ``publish_dir``: ``staged_postings``, ``skill_flags``,
-    ``checks`` and ``snapshot``, each a versioned table.  The staged and flag
+    ``checks``, ``snapshot`` and its ``summary``, each a versioned table.  The staged and flag
     tables are written first and checked as written, so the checks see
     exactly what downstream readers would.  The snapshot document is
     replaced only when every check passed.
@@ -120,8 +120,10 @@ def refresh_from_log(spark: SparkSession, log_df: DataFrame, vocab: fl.Vocabular
 
     snapshot = sn.snapshot_from_flags(flags, vocab, as_of)
     storage.publish(snapshot.coalesce(1), f"{publish_dir}/snapshot", version=version, fmt="json")
+    published = read_snapshot(spark, f"{publish_dir}/snapshot")
+    storage.publish(sn.summary(published).coalesce(1), f"{publish_dir}/summary", version=version, fmt="json")
     log.info("published snapshot version %d as of %s", version, as_of)
-    return read_snapshot(spark, f"{publish_dir}/snapshot")
+    return published
 
 
 def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=None, publish_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillscan.operators.flags import Vocabulary
 from skillscan.schemas import POSTING_LOG
 from skillscan.sources import storage
+from skillscan.sources.landing import stream_landing_folder
 from skillscan.operators.metrics import TOTALS_LAYOUT
 from skillscan.streaming import current as cur
 from skillscan.streaming import loads as st
@@ -26,9 +27,18 @@ def _wait(query) -> None:
 
 def incremental_load(spark: SparkSession, landing_dir: str, work_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load newly arrived landing files into this job's own log folder; return that log."""
+    """Load newly arrived rows of a landing table into this job's own log folder; return that log."""
+    return _load(spark, st.landing_stream(spark, landing_dir, max_files_per_trigger), work_dir)
+
+
+def incremental_folder_load(spark: SparkSession, landing_dir: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same for the landing folder that ``land_envelopes`` and the daily run write, one file per document."""
+    return _load(spark, stream_landing_folder(spark, landing_dir, max_files_per_trigger), work_dir)
+
+
+def _load(spark: SparkSession, stream: DataFrame, work_dir: str | None) -> DataFrame:
     work_dir = work_dir or storage.new_work_dir(spark, "incremental-load")
-    stream = st.landing_stream(spark, landing_dir, max_files_per_trigger)
     _wait(st.incremental_load(stream, f"{work_dir}/log", f"{work_dir}/quarantine", f"{work_dir}/checkpoint"))
     return st.read_batches(spark, f"{work_dir}/log", POSTING_LOG)
 

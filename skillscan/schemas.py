@@ -43,6 +43,10 @@ SKILL_TERMS = struct(
     ("position", INT),
 )
 
+LANDING_MANIFEST = struct(("file_id", BIGINT), ("sent_at", TIMESTAMP_NTZ), ("sent_bytes", BIGINT))
+
+SALARY_PERIODS = struct(("note_id", BIGINT), ("job_id", STRING), ("period", STRING), ("noted_at", TIMESTAMP_NTZ))
+
 SNAPSHOT_HISTORY = struct(("published_on", DATE), ("document", STRING))
 
 # The published results document.
@@ -60,6 +64,8 @@ TABLES = {
     "search_keywords": SEARCH_KEYWORDS,
     "skill_terms": SKILL_TERMS,
     "snapshot_history": SNAPSHOT_HISTORY,
+    "landing_manifest": LANDING_MANIFEST,
+    "salary_periods": SALARY_PERIODS,
 }
 
 # Columns of a staged posting: the log's columns without the lineage columns.

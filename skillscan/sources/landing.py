@@ -20,14 +20,21 @@ def scan_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per landed document, in the landing table layout; no row for a missing folder."""
     if not storage.exists(spark, landing_dir):
         return spark.createDataFrame([], LANDING_FILES)
-    files = spark.read.text(landing_dir, wholetext=True)
+    return _documents(spark.read.text(landing_dir, wholetext=True))
+
+
+def stream_landing_folder(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The documents of a landing folder as a stream, oldest first; a name written again arrives again."""
+    reader = spark.readStream.schema("value string, source_file string").option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _documents(reader.format("text").load(landing_dir))
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    # The text writer ends every document with one line separator, which is taken off again.
+    text = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("source_file").cast("string").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        _without_final_newline(F.col("value")).alias("content"))
-
-
-def _without_final_newline(text):
-    """The text writer ends every document with one line separator; take it off again."""
-    return F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), text.alias("content"))

@@ -44,6 +44,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/skillscan/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame that several later steps read to a fresh work folder, and read it back."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

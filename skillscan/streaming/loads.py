@@ -65,9 +65,9 @@ def incremental_load(stream: DataFrame, log_dir: str, quarantine_dir: str, check
     alone; batch loads write elsewhere.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
-        rows = ld.stamp(ld.postings_of(parsed), F.localtimestamp())
+        flattened = storage.stage(ld.flatten_documents(batch), "arrived-documents")
+        rows = ld.stamp(flattened.where("result_pos IS NOT NULL"), F.localtimestamp())
         rows.write.mode("overwrite").parquet(_batch_dir(log_dir, batch_id))
-        ld.quarantine(parsed).write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
-        parsed.unpersist()
+        (flattened.where("reason IS NOT NULL").select("file_id", "source_file", "reason")
+         .write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id)))
     return _start(stream, load, checkpoint_dir, trigger)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import pytest
 
+from skillscan.plans import insight_reports as ir
 from skillscan.plans import landing_jobs as lj
 from skillscan.plans import log_reports as lr
 from skillscan.plans import publishing as pb
@@ -54,9 +55,17 @@ STAGED_CASES = [
     (pb.build_snapshot, pb.BUILD_SNAPSHOT_SQL),
     (sr.skills_by_company, sr.SKILLS_BY_COMPANY_SQL),
     (sr.skill_shares_by_region, sr.SKILL_SHARES_BY_REGION_SQL),
+    (ir.posting_survival_by_skill, ir.POSTING_SURVIVAL_BY_SKILL_SQL),
+    (ir.matched_words, ir.MATCHED_WORDS_SQL),
+    (ir.phrases_without_tools, ir.PHRASES_WITHOUT_TOOLS_SQL),
+    (ir.salary_by_skill_yearly, ir.SALARY_BY_SKILL_YEARLY_SQL),
+    (ir.relisted_openings, ir.RELISTED_OPENINGS_SQL),
+    (ir.uncut_skill_shares, ir.UNCUT_SKILL_SHARES_SQL),
 ]
 
 LOG_CASES = [
+    (ir.search_yield, ir.SEARCH_YIELD_SQL),
+    (lj.landing_file_sizes, lj.LANDING_FILE_SIZES_SQL),
     (lr.new_postings_per_day, lr.NEW_POSTINGS_PER_DAY_SQL),
     (lr.late_loads, lr.LATE_LOADS_SQL),
     (lr.reloaded_files, lr.RELOADED_FILES_SQL),
