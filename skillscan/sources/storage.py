@@ -44,11 +44,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/skillscan/{purpose}-{uuid.uuid4().hex}"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame that several later steps read to a fresh work folder, and read it back."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a frame that several later steps read to a fresh work folder, and read it back.
+
+    The files lie in the shared folder of ``spark.checkpoint.dir``, so a lost executor costs a reread, not a second
+    run of what made the frame.  That also makes the frame's shuffle files useless, and they are deleted at once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
