@@ -17,16 +17,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame that several later steps read, and read it back.
-
-    The files lie in the shared folder of ``spark.checkpoint.dir``, so a lost
-    executor costs a reread, not a second run of what made the frame.
-    """
-    spark = df.sparkSession
-    path = storage.new_work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+staged = storage.stage
 
 
 def row_key() -> Column:
