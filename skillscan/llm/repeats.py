@@ -193,8 +193,8 @@ def find_repeats(docs: DataFrame, what: Repeats) -> DataFrame:
     anchored = docs.select(row_key().alias("row"), "text").mapInArrow(anchors, KEYED if what.words else BLOCKED)
     if what.words:
         settled = None
-        compared = anchored.withColumn("twice", _twice()).where("twice").select(
-            "row", (F.col("low") - (PERIOD - 1)).alias("low"), F.col("low").alias("high"))
+        compared = staged(anchored.withColumn("twice", _twice()).where("twice").select(
+            "row", (F.col("low") - (PERIOD - 1)).alias("low"), F.col("low").alias("high")), "repeats")
     else:
         ranked = staged(_ranked(anchored), "repeats")
         settled = ranked.where("settled").select("row", "low", "high")
