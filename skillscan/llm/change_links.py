@@ -9,9 +9,9 @@ that share s changes are similar exactly when
 
 So the member with the smallest w, the nearest one, is similar to all members whose w leaves the right side at 0 or
 below.  They are linked with it and with that settled.  Each other member, a loose one, can only be similar to
-a member with which it shares a change.  Changes are ordered: added before missing,
-rare before common.  By the number of changes two members must share, the first shared one lies among the
-first few of each, so only those are looked up.
+a member with which it shares a change.  Changes have one order, added before missing.  By the number of changes
+two members must share, the first shared one lies among the first few of each, so only those are looked up.
+A member that has little in common with c must share most of what it adds, so a fifth of that is enough.
 
 A change that many members share makes a group of its own.  As it is not in the reference set, that group has at most half the
 members of the one before, and its own reference set holds the change.
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscan.llm.common import staged
@@ -52,10 +52,11 @@ def _changes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     against = staged(groups.join(sets, "node").join(base, ["center", "fragment"]).selectExpr(
         "id", "node", "fragment", "size(base) AS held", "array_except(elements, base) AS added",
         "array_except(base, elements) AS missing"), "center-changes")
-    sizes = groups.groupBy("id").agg(F.count("*").alias("size")).where("size > 2")
+    sizes = staged(groups.groupBy("id").agg(F.count("*").alias("size")).where("size > 2"), "group-sizes")
     each = F.explode(F.concat(F.transform("added", lambda e: F.struct(e.alias("element"), F.lit(True).alias("new"))),
                               F.transform("missing", lambda e: F.struct(e.alias("element"), F.lit(False).alias("new")))))
-    counts = against.select("id", "fragment", each.alias("change")).groupBy("id", "fragment", "change").count()
+    counts = against.join(sizes.select("id"), "id", "left_semi").select("id", "fragment", each.alias("change")).groupBy(
+        "id", "fragment", "change").count()
     usual = counts.join(sizes, "id").where("2 * count > size").groupBy("id", "fragment").agg(
         F.collect_list(F.when(F.col("change.new"), F.col("change.element"))).alias("gained"),
         F.collect_list(F.when(~F.col("change.new"), F.col("change.element"))).alias("lost"))
@@ -64,38 +65,55 @@ def _changes(groups: DataFrame, sets: DataFrame) -> DataFrame:
         {"gained": F.coalesce("gained", none), "lost": F.coalesce("lost", none)})
     return staged(moved.selectExpr(
         "id", "node", "fragment", "held + size(gained) - size(lost) AS held",
-        "concat(array_except(added, gained), array_except(lost, missing)) AS added",
-        "concat(array_except(missing, lost), array_except(gained, added)) AS missing"), "changes")
+        "array_sort(concat(array_except(added, gained), array_except(lost, missing))) AS added",
+        "array_sort(concat(array_except(missing, lost), array_except(gained, added))) AS missing"), "changes")
 
 
 def _measured(changes: DataFrame, percent: int) -> DataFrame:
-    """(id, node, w, n, nearest, room, loose): n counts a member's changes, room is (100 - p) |c|."""
+    """(id, node, w, a, n, nearest, room, loose, near, far) of every member.
+
+    a counts what it adds to the reference set and n all its changes, room is (100 - p) |c|.  near and far say how many of its first changes can be the first
+    one shared with a loose member, and, if it is loose itself, with any member.
+    """
     sums = changes.groupBy("id", "node").agg(
         F.sum(F.size("added")).alias("a"), F.sum(F.size("missing")).alias("r"), F.sum("held").alias("held"))
-    sums = sums.selectExpr("id", "node", f"100 * r + {percent} * a AS w", "a + r AS n", f"{100 - percent} * held AS room")
+    # Two similar members share at least ``must`` of what the first one adds: the rest of it is not in the other.
+    sums = sums.selectExpr("id", "node", "a", f"100 * r + {percent} * a AS w", "a + r AS n", f"{100 - percent} * held AS room",
+                           f"ceil(({percent} * a - {100 - percent} * (held - r)) / 100) AS must")
     nearest = sums.groupBy("id").agg(F.min(F.struct("w", "node")).alias("nearest"))
-    return sums.join(nearest, "id").withColumn("loose", F.expr("w + nearest.w > room"))
+    each = 100 + percent
+    return (sums.join(nearest, "id").withColumn("loose", F.expr("w + nearest.w > room"))
+            .withColumn("most", F.expr("if(must > 0, a + 1 - must, n)"))
+            .withColumn("far", F.expr(f"if(loose, least(most, n + 1 - ceil((w + nearest.w - room) / {each})), 0)"))
+            .withColumn("near", F.expr(f"least(most, n - floor((w - nearest.w) / {each}), if(loose, far, n))"))
+            .drop("most", "must"))
 
 
-def _looked_up(changes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _placed(kind: str, reach: Column) -> Column:
+    """Kind, element and place of the changes of one kind in a fragment, up to the place ``reach``."""
+    before = F.col(f"{kind}_before")
+    first = F.slice(kind, F.lit(1), F.greatest(F.lit(0), reach - before).cast("int"))
+    return F.transform(first, lambda e, i: F.struct(F.lit(kind).alias("kind"), e.alias("element"), (before + i + 1).alias("place")))
+
+
+def _looked_up(changes: DataFrame, members: DataFrame) -> DataFrame:
     """The changes by which loose members can be found: one row per member and change among its first few.
 
-    near: early enough to meet a loose member.  far: early enough for a loose one to meet any member.
+    near and far say whether the change is early enough to meet a loose member, and for a loose one to meet any member.
     left: how many of the member's changes come later.
     """
     open_ = members.where("loose").select("id").distinct()
-    rows = changes.join(open_, "id", "left_semi").select("id", "node", F.explode(F.concat(
-        F.transform("added", lambda e: F.struct(F.lit(0).alias("kind"), e.alias("element"))),
-        F.transform("missing", lambda e: F.struct(F.lit(1).alias("kind"), e.alias("element"))))).alias("change"))
-    shared = rows.groupBy("id", "change").agg(F.count("*").alias("size"))
-    order = Window.partitionBy("id", "node").orderBy("change.kind", "size", "change.element")
-    placed = rows.join(shared, ["id", "change"]).withColumn("place", F.row_number().over(order)).where("size > 1")
-    each = 100 + percent
-    return (placed.join(members, ["id", "node"])
-            .withColumn("far", F.expr(f"loose AND place <= n + 1 - ceil((w + nearest.w - room) / {each})"))
-            .withColumn("near", F.expr(f"place <= n - floor((w - nearest.w) / {each}) AND (far OR NOT loose)"))
-            .where("near OR far").selectExpr("id", "change", "size", "node", "w", "room", "loose", "near", "far",
-                                             "n - place AS left"))
+    earlier = Window.partitionBy("id", "node").orderBy("fragment").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (changes.join(members.join(open_, "id", "left_semi"), ["id", "node"])
+            .withColumn("added_before", F.coalesce(F.sum(F.size("added")).over(earlier), F.lit(0)))
+            .withColumn("missing_before", F.col("a") + F.coalesce(F.sum(F.size("missing")).over(earlier), F.lit(0))))
+    parts = [_placed(kind, F.greatest("near", "far")) for kind in ("added", "missing")]
+    found = rows.select("id", "node", "w", "room", "loose", "n", "near", "far", F.explode(F.concat(*parts)).alias("at"))
+    found = found.select("id", "node", "w", "room", "loose", (F.col("at.place") <= F.col("near")).alias("near"),
+                         (F.col("at.place") <= F.col("far")).alias("far"), (F.col("n") - F.col("at.place")).alias("left"),
+                         F.struct("at.kind", "at.element").alias("change"))
+    sizes = found.groupBy("id", "change").agg(F.count("*").alias("size")).where("size > 1")
+    return found.join(sizes, ["id", "change"])
 
 
 def _pairs(found: DataFrame, percent: int) -> DataFrame:
@@ -142,7 +160,7 @@ def link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     while True:
         changes = _changes(groups, sets)
         members = staged(_measured(changes, percent), "members")
-        found = staged(_looked_up(changes, members, percent), "shared-changes")
+        found = staged(_looked_up(changes, members), "shared-changes")
         edges += [members.where("NOT loose AND node != nearest.node").selectExpr("nearest.node AS a", "node AS b"),
                   staged(_confirmed(_pairs(found, percent), changes, members, percent), "confirmed")]
         groups = staged(_subgroups(found), "groups")

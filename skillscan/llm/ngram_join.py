@@ -31,6 +31,9 @@ FRAGMENTS = 5
 COMMON = 1 << 16
 """How many n-grams may count as common.  They are known to every task, so their number is fixed."""
 
+SENT = 1 << 20
+"""Up to that many keys of documents, about 50 MB, are sent to every task."""
+
 COUNTED = 1 << 20
 """N-grams counted together when looking for common ones."""
 
@@ -145,6 +148,8 @@ def _fragments(docs: DataFrame, nodes: DataFrame, size: int, common: np.ndarray)
                      pa.array(np.tile(np.arange(FRAGMENTS, dtype="i4"), some.num_rows)),
                      pa.array(parts, pa.list_(pa.int64()))], names=["node", "fragment", "elements"])
 
+    # Few documents are in groups.  While their keys fit every task, the texts need not be shuffled to find them.
+    nodes = F.broadcast(nodes) if nodes.count() <= SENT else nodes
     texts = docs.select(row_digest().alias("row"), "text").join(nodes, "row").dropDuplicates(["node"])
     return texts.select("node", "text").mapInArrow(cut, "node long, fragment int, elements array<long>")
 
