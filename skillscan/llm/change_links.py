@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from skillscan.llm.common import staged
 
-PAIRED = 64
+PAIRED = 16
 """A change shared by more members than this makes a group of its own instead of pairs."""
 
 
