@@ -149,9 +149,13 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur twice."""
-    return repeats.cut_repeated_bytes(documents(spark, tables_dir).select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+    """What is left of every document without the 400-byte strings that occur twice.
+
+    A character that a cut splits shows as U+FFFD in ``text``; the fingerprint is that of the exact bytes.
+    """
+    left = repeats.cut_repeated_bytes(documents(spark, tables_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
