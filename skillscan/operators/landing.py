@@ -166,6 +166,34 @@ def unknown_keys(exploded: DataFrame, known=KNOWN_POSTING_KEYS) -> DataFrame:
                     .groupBy("key_name").agg(F.count(F.lit(1)).alias("postings")))
 
 
+def mend_plan(landing: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per search of the landed days: the latest write that serves it, and whether readers of the folder see that write.
+
+    A write serves the search that its own terms and the date in its file name give, if it holds a results array.
+    ``state`` is 'kept' if the write is also the latest of its file name, 'restored' if another one replaced it, and
+    'request' if no write serves the search.  Only ids and times are grouped; the documents stay where they are.
+    """
+    search = ["run_date", "search_keyword", "search_location"]
+    latest = F.max(F.struct("landed_at", "file_id")).alias("latest")
+    parsed = parse_documents(landing).where("reason IS NULL")
+    terms = [F.when(doc.is_text(F.col("doc"), f"$.{c}"), doc.field(F.col("doc"), f"$.{c}")).alias(c) for c in search[1:]]
+    serving = parsed.select(file_day(F.col("source_file")).alias("run_date"), *terms, "landed_at", "file_id")
+    served = serving.groupBy(*search).agg(latest).select(*search, "latest.file_id")
+    seen = landing.groupBy("source_file").agg(latest).select("latest.file_id", F.lit(True).alias("seen"))
+    days = landing.select(file_day(F.col("source_file")).alias("run_date")).distinct()
+    state = F.when(F.col("file_id").isNull(), "request").when(F.col("seen"), "kept").otherwise("restored")
+    return (attempts.select(*search).distinct().join(days, "run_date", "left_semi")
+            .join(served, search, "left").join(seen, "file_id", "left").select(*search, "file_id", state.alias("state")))
+
+
+def mended_documents(landing: DataFrame, plan: DataFrame) -> DataFrame:
+    """The document of every served search; one brought back gets its file_id in its name, so that it replaces no other."""
+    own_name = F.concat(F.regexp_replace("source_file", r"\.json$", ""), F.lit("~"), F.col("file_id"), F.lit(".json"))
+    name = F.when(F.col("state") == "restored", own_name).otherwise(F.col("source_file"))
+    return landing.join(plan.select("file_id", "state").where("file_id IS NOT NULL"), "file_id").select(
+        "file_id", name.alias("source_file"), "landed_at", "content")
+
+
 def truncated_searches(valid: DataFrame) -> DataFrame:
     """Documents whose response.count is a number above the results returned on the one page."""
     count, path = F.col("doc"), "$.response.count"

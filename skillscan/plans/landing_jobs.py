@@ -78,6 +78,20 @@ def land_envelopes(spark: SparkSession, tables_dir: str, landing_dir: str | None
     return landed.select("source_file", "file_id", "landed_at", "writes")
 
 
+def mend_landing_folder(spark: SparkSession, tables_dir: str, mended_dir: str | None = None) -> DataFrame:
+    """Bring back usable documents that later writes replaced, and list the searches to request again.
+
+    Writes two folders under ``mended_dir``: ``landing``, which ``load_landed_files`` and ``scan_landing_folder`` read like
+    any landing folder, and ``requests``, a Parquet table of searches for ``fetch_searches``.  Returns what became of each search.
+    """
+    mended_dir = mended_dir or storage.new_work_dir(spark, "mended")
+    written = read_table(spark, tables_dir, "landing_files")
+    plan = storage.stage(ld.mend_plan(written, read_table(spark, tables_dir, "fetch_attempts")), "mend-plan")
+    _write_folder(ld.mended_documents(written, plan), f"{mended_dir}/landing")
+    plan.where("state = 'request'").select(*fe.RUN).write.mode("overwrite").parquet(f"{mended_dir}/requests")
+    return plan
+
+
 def landing_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.key_collisions(read_table(spark, tables_dir, "landing_files"))
 
@@ -355,3 +369,26 @@ SELECT source_file, count(DISTINCT CASE WHEN k IS NOT NULL AND l IS NOT NULL THE
        count(*) AS writes
 FROM parsed GROUP BY source_file
 HAVING count(DISTINCT CASE WHEN k IS NOT NULL AND l IS NOT NULL THEN (k, l) END) > 1"""
+
+MEND_LANDING_FOLDER_SQL = r"""
+WITH writes AS (
+    SELECT *, TRY_CAST(regexp_extract(source_file, 'data/raw/(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS run_date,
+           row_number() OVER (PARTITION BY source_file ORDER BY landed_at DESC, file_id DESC) = 1 AS seen
+    FROM landing_files
+),
+serving AS (
+    SELECT run_date, content ->> '$.search_keyword' AS search_keyword, content ->> '$.search_location' AS search_location,
+           landed_at, file_id, seen
+    FROM (SELECT * REPLACE (CASE WHEN json_valid(content) THEN content END AS content) FROM writes)
+    WHERE json_type(content) = 'OBJECT' AND json_type(content, '$.response.results') = 'ARRAY'
+      AND json_type(content, '$.search_keyword') = 'VARCHAR' AND json_type(content, '$.search_location') = 'VARCHAR'
+),
+served AS (
+    SELECT * FROM serving
+    QUALIFY row_number() OVER (PARTITION BY run_date, search_keyword, search_location ORDER BY landed_at DESC, file_id DESC) = 1
+)
+SELECT a.run_date, a.search_keyword, a.search_location, s.file_id,
+       CASE WHEN s.file_id IS NULL THEN 'request' WHEN s.seen THEN 'kept' ELSE 'restored' END AS state
+FROM (SELECT DISTINCT run_date, search_keyword, search_location FROM fetch_attempts) a
+LEFT JOIN served s USING (run_date, search_keyword, search_location)
+WHERE a.run_date IN (SELECT run_date FROM writes)"""

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skillscan.operators import salaries, survival, wording
+from skillscan.operators import salaries, searches, survival, wording
 from skillscan.operators.flags import Vocabulary, with_flags
 from skillscan.schemas import POSTING_LOG, SALARY_PERIODS
 
@@ -92,3 +92,29 @@ def test_premiums_equal_a_fit_with_a_constant_per_place(spark):
     assert got["sql"] == (int(matrix[:, 3].sum()), pytest.approx(fit[3]))
     assert got["python"] == (int(matrix[:, 4].sum()), pytest.approx(fit[4], abs=1e-6))
     assert got["aws"] == (0, None)
+
+
+@pytest.mark.parametrize("budget", [0, 3, 100])
+def test_budget_plan_equals_picking_one_by_one(spark, monkeypatch, budget):
+    """Few candidates a pass, so that picking needs many passes; small counts, so that many searches tie."""
+    monkeypatch.setattr(searches, "CANDIDATES", 3)
+    rng = random.Random(5)
+    found = [(f"k{rng.randrange(4)}", f"p{rng.randrange(5)}", str(rng.randrange(60))) for _ in range(150)]
+    found += [("k0", "p0", None), ("idle", "p", None)] + [(f"k{k}", f"p{p}", "everywhere") for k in range(4) for p in range(5)]
+    log = spark.createDataFrame(found, "search_keyword string, search_location string, job_id string")
+    held = {}
+    for keyword, place, job in found:
+        held.setdefault((keyword, place), set()).update({job} - {None})
+    want, seen = [], set()
+    while len(want) < budget:
+        best = min(held, key=lambda s: (-len(held[s] - seen), s))
+        gain = len(held[best] - seen)
+        if not gain:
+            break
+        seen |= held[best]
+        want.append((len(want) + 1, *best, gain, len(seen)))
+    assert [tuple(r) for r in searches.budget_plan(log, budget).orderBy("pick").collect()] == want
+
+
+def test_budget_plan_of_an_empty_log(spark):
+    assert searches.budget_plan(spark.createDataFrame([], POSTING_LOG), 5).count() == 0

@@ -10,7 +10,8 @@ import json
 
 from skillscan.operators import landing as ld
 from skillscan.plans import landing_jobs as lj
-from skillscan.schemas import LANDING_FILES
+from skillscan.schemas import FETCH_ATTEMPTS, LANDING_FILES
+from skillscan.sources.landing import scan_landing_folder
 
 T0 = dt.datetime(2026, 6, 1, 8, 0, 0)
 
@@ -136,3 +137,28 @@ def test_only_whole_json_documents_load(spark):
 def test_loads_within_one_second_both_stay(spark):
     at = dt.datetime(2024, 1, 2, 3, 4, 5)
     assert lj.load_dir("x", at) != lj.load_dir("x", at + dt.timedelta(microseconds=1))
+
+
+def test_mended_folder_holds_every_served_search_once(spark, tmp_path):
+    name = "data/raw/2026-06-01_bi_developer_Remote.json"
+    spaced, joined = _doc([{"id": "1"}], "bi developer"), _doc([{"id": "2"}], "bi_developer")
+    writes = [(1, name, T0, spaced), (2, name, T0 + dt.timedelta(hours=1), joined),
+              # A cut-off write replaced a good one, and one document lies under the wrong day.
+              (3, "data/raw/2026-06-01_sql_Remote.json", T0, _doc([], "sql")),
+              (4, "data/raw/2026-06-01_sql_Remote.json", T0 + dt.timedelta(hours=1), _doc([], "sql")[:40]),
+              (5, "data/raw/2026-06-02_etl_Remote.json", T0, _doc([], "dbt"))]
+    _landing(spark, writes).write.parquet(f"{tmp_path}/landing_files.parquet")
+    runs = [(1, k) for k in ("bi developer", "bi_developer", "sql", "etl", "etl")] + [(2, "etl"), (3, "etl")]
+    rows = [(i, dt.date(2026, 6, day), k, "Remote", 1, 200, T0, 10, None) for i, (day, k) in enumerate(runs)]
+    spark.createDataFrame(rows, FETCH_ATTEMPTS).write.parquet(f"{tmp_path}/fetch_attempts.parquet")
+
+    plan = lj.mend_landing_folder(spark, str(tmp_path), f"{tmp_path}/mended").collect()
+    assert {(r.run_date.day, r.search_keyword, r.file_id, r.state) for r in plan} == {
+        (1, "bi developer", 1, "restored"), (1, "bi_developer", 2, "kept"), (1, "sql", 3, "restored"),
+        (1, "etl", None, "request"), (2, "etl", None, "request")}
+    assert len(plan) == 5
+    landed = {r.source_file: r.content for r in scan_landing_folder(spark, f"{tmp_path}/mended/landing").collect()}
+    assert landed == {name: joined, name.replace(".json", "~1.json"): spaced,
+                      "data/raw/2026-06-01_sql_Remote~3.json": _doc([], "sql")}
+    again = spark.read.parquet(f"{tmp_path}/mended/requests").collect()
+    assert sorted((r.run_date.day, r.search_keyword) for r in again) == [(1, "etl"), (2, "etl")]

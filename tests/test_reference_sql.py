@@ -65,6 +65,8 @@ STAGED_CASES = [
 
 LOG_CASES = [
     (ir.search_yield, ir.SEARCH_YIELD_SQL),
+    (ir.search_budget_plan, ir.SEARCH_BUDGET_PLAN_SQL),
+    (lj.mend_landing_folder, lj.MEND_LANDING_FOLDER_SQL),
     (lj.landing_file_sizes, lj.LANDING_FILE_SIZES_SQL),
     (lr.new_postings_per_day, lr.NEW_POSTINGS_PER_DAY_SQL),
     (lr.late_loads, lr.LATE_LOADS_SQL),
