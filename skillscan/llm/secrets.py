@@ -46,6 +46,17 @@ def base_findings(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def apart(matches: Iterator[re.Match], findings: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The matches that overlap no finding; both come in order of their starts, so one pass over both is enough."""
+    at, reach = 0, 0
+    for match in matches:
+        while at < len(findings) and findings[at][0] < match.end():
+            reach = max(reach, findings[at][2])
+            at += 1
+        if reach <= match.start():
+            yield match
+
+
 def looks_random(value: str, least_bits: float = 3.5) -> bool:
     """Letters and digits mixed, with the entropy per character of a generated key."""
     if value.isalpha() or not any(c.isalpha() for c in value) or not any(c.isdigit() for c in value):
@@ -66,10 +77,8 @@ def scan_texts(docs: DataFrame) -> DataFrame:
             rows = []
             for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
                 base = base_findings(text or "")
-                taken = [(s, e) for s, _, e in base]
                 others = [{"start": m.start(), "end": m.end(), "value": xxhash.xxh64_intdigest(m[0]) - (1 << 63)}
-                          for m in CANDIDATE.finditer(text or "")
-                          if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken)]
+                          for m in apart(CANDIDATE.finditer(text or ""), base) if looks_random(m[0])]
                 rows.append({"row": row, "base": [{"start": s, "kind": k, "end": e} for s, k, e in base],
                              "others": others})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)

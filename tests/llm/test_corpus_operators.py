@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 import os
 
 import numpy as np
@@ -155,3 +157,20 @@ def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
     assert whole and scores() == whole
+
+
+def test_candidates_apart_from_findings_equal_comparing_all():
+    rng = random.Random(8)
+    for _ in range(200):
+        text = "".join(rng.choice("a.") for _ in range(60))
+        findings = sorted((start, 0, start + rng.randrange(1, 9)) for start in rng.sample(range(60), rng.randrange(8)))
+        want = [m.span() for m in re.finditer("a+", text) if not any(s < m.end() and m.start() < e for s, _, e in findings)]
+        assert [m.span() for m in secrets.apart(re.finditer("a+", text), findings)] == want
+
+
+def test_secrets_in_a_very_long_text(spark):
+    """Made-up credentials: 60,000 assigned ones in one text, each followed by a candidate of its own."""
+    text = " ".join(f"token=abcd{i:06d} Zq{i:06d}xW7kP2mT9vB4nR" for i in range(60_000))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text, "h")], SCHEMA))
+    kinds = found.select(F.explode("findings.kind").alias("kind")).groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in kinds} == {0: 60_000, 3: 60_000}
