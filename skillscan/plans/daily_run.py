@@ -61,7 +61,7 @@ def read_runs(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def fetch_to_snapshot(grid: DataFrame, transport_factory: Callable[[], fe.Transport], vocab: Vocabulary, work_dir: str,
-                      run_time: datetime, attempts: int = 3, delay_s: float = 5.0) -> DataFrame:
+                      run_time: datetime, attempts: int = 3, delay_s: float = 5.0, answers_dir: str | None = None) -> DataFrame:
     """Run every search of ``grid`` (run_date, search_keyword, search_location) and publish what the log then says.
 
     ``work_dir`` keeps everything: ``answers`` and ``landing`` per run, the log in ``loads``, documents that cannot
@@ -69,13 +69,14 @@ def fetch_to_snapshot(grid: DataFrame, transport_factory: Callable[[], fe.Transp
     a report in ``runs``, which is returned.  A grid may hold several run dates, as when days are caught up on.
 
     Started again with the same ``run_time``, a run that was interrupted goes on: stored answers are not requested again, and its load
-    replaces itself.  Raises RunFailed at the end, when all of this is written, if a search is left without an
+    replaces itself.  With ``answers_dir`` that also holds within a fetch that was cut short (see `fetch_searches`).  Raises RunFailed at the end, when all of this is written, if a search is left without an
     answer or a data check kept the snapshot back.
     """
     spark, stamp = grid.sparkSession, f"run={run_time.strftime('%Y%m%dT%H%M%S%f')}"
     answers, landing_dir = f"{work_dir}/answers/{stamp}", f"{work_dir}/landing/{stamp}"
     if not storage.exists(spark, f"{answers}/_SUCCESS"):
-        fe.fetch_searches(grid, transport_factory, attempts, delay_s).write.mode("overwrite").parquet(answers)
+        fe.fetch_searches(grid, transport_factory, attempts, delay_s,
+                          answers_dir=answers_dir and f"{answers_dir}/{stamp}").write.mode("overwrite").parquet(answers)
     fetched = spark.read.parquet(answers)
 
     lj.land_answers(fetched, landing_dir, run_time)

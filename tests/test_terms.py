@@ -5,8 +5,11 @@ The descriptions are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
+
 from skillscan.operators import flags as fl
 from skillscan.operators import terms
 from skillscan.schemas import SKILL_TERMS
@@ -40,7 +43,7 @@ def test_candidates_match_brute_force(spark):
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(TEXTS)], "job_id STRING, description STRING")
     flagged = terms.with_tokens(fl.with_flags(df, vocab))
     got = {r["term"]: (r["postings"], r["with_skill"])
-           for r in terms.candidate_terms(flagged, vocab, min_postings=2, max_share=0.6, min_lift=1.2).collect()}
+           for r in terms.candidate_terms(flagged, vocab, min_postings=2, max_share=0.6, min_lift=1.2, min_score=0).collect()}
     skilled = [t is not None and ("python" in t.lower() or "sql" in t.lower()) for t in TEXTS]
     want = brute_force(TEXTS, {"python", "sql", "spark"}, skilled, 2, 0.6, 1.2)
     assert got == want
@@ -64,5 +67,28 @@ def test_job_matches_brute_force_over_staged_log(spark, data_dir):
     texts = [t if isinstance(t, str) else None for t in staged["description"]]
     skilled = [t is not None and any(term in t.lower() for term in reported) for t in texts]
     want = brute_force(texts, set(vocab["term"]), skilled, 1, 0.5, 1.2)
-    got = {r["term"]: (r["postings"], r["with_skill"]) for r in skill_term_extraction(spark, tables).collect()}
+    got = {r["term"]: (r["postings"], r["with_skill"]) for r in skill_term_extraction(spark, tables, min_score=0).collect()}
     assert got == want
+
+
+def test_planted_skills_rank_above_noise(spark):
+    """Words that go with a reported skill come first; words used once or anywhere are no candidates."""
+    rng = random.Random(3)
+    texts = []
+    for i in range(400):
+        skilled = i % 4 == 0
+        planted = [w for w in ("dbt", "airflow") if rng.random() < (0.5 if skilled else 0.02)]
+        texts.append(" ".join([*planted, f"once{i}", f"common{rng.randrange(5)}", "sql" if skilled else "work"]))
+    vocab = fl.Vocabulary.from_table(spark.createDataFrame(VOCAB_ROWS, SKILL_TERMS))
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "job_id STRING, description STRING")
+    flagged = terms.with_tokens(fl.with_flags(df, vocab))
+    assert {r.term for r in terms.candidate_terms(flagged, vocab).collect()} == {"dbt", "airflow"}
+
+
+def test_score_of_a_small_table(spark):
+    """Expected counts are 6, 4, 24 and 16 for 9 of 10 against 21 of 40."""
+    import math
+
+    want = 2 * sum(seen * math.log(seen / due) for seen, due in [(9, 6), (1, 4), (21, 24), (19, 16)])
+    columns = spark.range(1).selectExpr("9L AS both", "10L AS first", "30L AS second", "50D AS n")
+    assert columns.select(terms.log_likelihood_ratio(*map(columns.__getitem__, columns.columns))).first()[0] == pytest.approx(want)
