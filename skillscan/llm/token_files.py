@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +61,7 @@ class ByteEncoder:
         ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = list(special)
         self.words: dict[str, bytes] = {}
         self.cut = re.compile(r"(?<=\S) (?=\S)")
         self.uneven = re.compile(r"\s \s?| \s")
@@ -70,14 +72,19 @@ class ByteEncoder:
         return [found[0], *[" " + w for w in found[1:]]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text as 32-bit integers."""
         cut = [self.pieces(t) for t in texts]
         if len(self.words) > self.KEPT_WORDS:
             self.words.clear()
         words = self.words
-        encode = self.encoding.encode
-        for piece in set().union(*cut).difference(words):
-            words[piece] = np.array(encode(piece, allowed_special="all"), "<u4").tobytes()
+        encode = self.encoding.encode_ordinary
+        new = set().union(*cut).difference(words)
+        for piece in new:
+            words[piece] = array("I", encode(piece)).tobytes()
+        if any(token in text for text in texts for token in self.special):
+            for piece in new:
+                if any(token in piece for token in self.special):
+                    words[piece] = array("I", self.encoding.encode(piece, allowed_special="all")).tobytes()
         get = words.__getitem__
         return [b"".join(map(get, pieces)) for pieces in cut]
 
