@@ -11,7 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skillscan.llm import jobs, leaks, line_dedup, near_duplicates, quality, repeats, secrets, sharding, word_bpe
+from skillscan.llm import (
+    jobs,
+    leaks,
+    line_dedup,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    token_files,
+    word_bpe,
+)
 from skillscan.llm.cuckoo import CuckooFilter
 from skillscan.llm.lexicon import Lexicon, compile_lexicon
 
@@ -174,3 +185,12 @@ def test_secrets_in_a_very_long_text(spark):
     found = secrets.find_secrets(spark.createDataFrame([(1, text, "h")], SCHEMA))
     kinds = found.select(F.explode("findings.kind").alias("kind")).groupBy("kind").count().collect()
     assert {r.kind: r["count"] for r in kinds} == {0: 60_000, 3: 60_000}
+
+
+def test_special_tokens_inside_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    spec = jobs.tokenizer_json("byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  z", "plain words", ""]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.ByteEncoder(spec).encode(texts)]
+    assert got == [Tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids for t in texts]
