@@ -30,9 +30,13 @@ def words(text: Column) -> Column:
 
 def phrases(text: Column, length: int = 3) -> Column:
     """The different phrases of ``length`` successive words, whatever stands between the words."""
-    found = words(text)
-    starts = F.when(F.size(found) >= length, F.sequence(F.lit(1), F.size(found) - (length - 1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(found, i, F.lit(length)), " ")))
+
+    def joined(found: Column) -> Column:
+        starts = F.when(F.size(found) >= length, F.sequence(F.lit(1), F.size(found) - (length - 1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(found, i, F.lit(length)), " ")))
+
+    # As an element of an array the words are found once per text; named in each phrase, they would be found for each.
+    return F.get(F.transform(F.array(words(text)), joined), F.lit(0))
 
 
 def _holding(found: Column | str, terms: list[str]) -> Column:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skillscan.operators import salaries, searches, survival, wording
 from skillscan.operators.flags import Vocabulary, with_flags
@@ -118,3 +120,10 @@ def test_budget_plan_equals_picking_one_by_one(spark, monkeypatch, budget):
 
 def test_budget_plan_of_an_empty_log(spark):
     assert searches.budget_plan(spark.createDataFrame([], POSTING_LOG), 5).count() == 0
+
+
+def test_phrases_of_a_long_text_take_time_in_proportion(spark):
+    text = " ".join(f"w{i}" for i in range(20_000))
+    frame, start = spark.createDataFrame([(text,)], "text string"), time.monotonic()
+    assert frame.select(F.size(wording.phrases(F.col("text")))).first()[0] == 19_998
+    assert time.monotonic() - start < 20
