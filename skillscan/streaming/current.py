@@ -1,112 +1,76 @@
-"""The current-postings table kept up to date from a streamed posting log.
-
-The table holds one row per job_id: the posting's winning row, the one with
-the latest load (ties by source_file, result_pos, search_keyword, all
-descending).  A late row with an older load never replaces a newer winner.
-
-Per micro-batch:
-
-1. ``mapInPandas`` keeps the best row per posting within each input
-   partition, so a posting sighted on most result pages sends one row per
-   partition through the shuffle.
-2. ``applyInPandasWithState`` keyed by job_id holds each posting's winning
-   order key in the state store and emits a row only when it takes over
-   from the stored winner.
-3. ``foreachBatch`` writes those rows as the folder ``changes/batch=<id>``,
-   replacing it when a batch is replayed, so no change is written twice.
-
-A batch therefore writes only the postings it changes.  The table is the
-latest change of every job_id (``current_postings``), which is the same
-staging rule applied to the changes; ``compact`` writes it as a base
-version, and later reads combine the newest base with the changes of the
-batches after it.
+"""Tables with the winning row of every posting, kept up to date from a streamed posting log.
+
+A posting's winning row is the one with the latest load (ties by source_file, result_pos,
+search_keyword, all descending).  A late row with an older load never replaces a newer winner.
+
+Each micro-batch is staged by itself, and its winners are written as the folder
+``changes/batch=<id>``, which replaces itself when a batch is replayed.  A batch therefore
+costs its own size, however many postings the table holds.  The table is the same staging rule applied
+to the changes of all batches; ``compact`` writes it as a base version, and
+later reads combine the newest base with the changes of the batches after it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from skillscan.operators.staging import latest_rows
-from skillscan.schemas import INT, LOG_COLUMNS, POSTING_LOG, STAGED_COLUMNS, STRING, struct
+from skillscan.schemas import LOG_COLUMNS, POSTING_LOG, STAGED_COLUMNS
 from skillscan.sources import storage
-from skillscan.streaming.winners import ORDER, loaded_text, order_key, partition_winners, rank
 
-WIDE = struct(*[(f.name, f.dataType) for f in POSTING_LOG.fields], ("loaded_text", STRING))
-STATE = struct(("loaded_text", STRING), ("source_file", STRING), ("result_pos", INT), ("search_keyword", STRING))
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
-def _take_overs(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    best, best_rank, best_frame, best_i = None, None, None, None
-    for pdf in batches:
-        for i in range(len(pdf)):
-            order = order_key(pdf, i)
-            if best_rank is None or rank(order) > best_rank:
-                best, best_rank, best_frame, best_i = order, rank(order), pdf, i
-    old = tuple(state.get) if state.exists else None
-    if best is None or (old is not None and best_rank <= rank(old)):
-        return
-    state.update(best)
-    yield best_frame.iloc[[best_i]][LOG_COLUMNS]
+def upsert_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Put the winners of one batch into a table; the same batch again replaces itself."""
+    latest_rows(rows).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id:012d}")
 
 
 def maintain_current_postings(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Start the query that keeps the current-postings table of ``table_dir`` up to date."""
-    wide = stream.select(*LOG_COLUMNS, loaded_text(F.col("loaded_at")).alias("loaded_text"))
-    take_overs = (wide.mapInPandas(partition_winners, WIDE)
-                      .groupBy("job_id")
-                      .applyInPandasWithState(_take_overs, POSTING_LOG, STATE, "append",
-                                              GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id:012d}")
+        upsert_batch(batch.select(*LOG_COLUMNS), table_dir, batch_id)
 
-    writer = take_overs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _change_batches(spark: SparkSession, table_dir: str, after: int | None) -> list[str]:
+def _change_batches(spark: SparkSession, table_dir: str, after: int | None, through: int | None) -> list[str]:
     found = []
     for name in storage.list_names(spark, f"{table_dir}/changes"):
         m = _BATCH.match(name)
-        if m and (after is None or int(m.group(1)) > after) and \
+        if m and (after is None or int(m.group(1)) > after) and (through is None or int(m.group(1)) <= through) and \
                 storage.exists(spark, f"{table_dir}/changes/{name}/_SUCCESS"):
             found.append(f"{table_dir}/changes/{name}")
     return found
 
 
-def _winners(spark: SparkSession, table_dir: str) -> DataFrame:
-    base_version = storage.current_version(spark, f"{table_dir}/base")
-    base = storage.read_current(spark, f"{table_dir}/base", POSTING_LOG)
-    changes = _change_batches(spark, table_dir, base_version)
+def winners(spark: SparkSession, table_dir: str, schema: StructType = POSTING_LOG,
+            through_batch: int | None = None) -> DataFrame:
+    """The winning row of every job_id, optionally as the table stood after ``through_batch``."""
+    before = None if through_batch is None else through_batch + 1
+    base_version = storage.current_version(spark, f"{table_dir}/base", before)
+    base = storage.read_current(spark, f"{table_dir}/base", schema, before=before)
+    changes = _change_batches(spark, table_dir, base_version, through_batch)
     if changes:
-        base = base.unionByName(spark.read.schema(POSTING_LOG).parquet(*changes).select(*LOG_COLUMNS))
+        base = base.unionByName(spark.read.schema(schema).parquet(*changes).select(*schema.fieldNames()))
     return latest_rows(base)
 
 
 def current_postings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: the winning row of every job_id, with the eleven staged columns."""
-    return _winners(spark, table_dir).select(*STAGED_COLUMNS)
+    return winners(spark, table_dir).select(*STAGED_COLUMNS)
 
 
-def compact(spark: SparkSession, table_dir: str, through_batch: int) -> int:
+def compact(spark: SparkSession, table_dir: str, through_batch: int, schema: StructType = POSTING_LOG) -> int:
     """Write the table as it stands after ``through_batch`` as the base for later reads.
 
-    Call it between runs of the stream, when no batch after ``through_batch``
-    has been written yet; reads then take the base and only the changes of
-    later batches.
+    Later reads take the base and only the changes of later batches.
     """
-    base = storage.read_current(spark, f"{table_dir}/base", POSTING_LOG)
-    changes = [p for p in _change_batches(spark, table_dir, storage.current_version(spark, f"{table_dir}/base"))
-               if int(_BATCH.match(p.rsplit("/", 1)[1]).group(1)) <= through_batch]
-    if changes:
-        base = base.unionByName(spark.read.schema(POSTING_LOG).parquet(*changes).select(*LOG_COLUMNS))
-    return storage.publish(latest_rows(base), f"{table_dir}/base", version=through_batch)
+    return storage.publish(winners(spark, table_dir, schema, through_batch), f"{table_dir}/base", version=through_batch)
