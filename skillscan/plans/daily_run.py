@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from skillscan.functions.text import file_day, landing_name
 from skillscan.operators import fetching as fe
-from skillscan.operators import landing as ld
 from skillscan.operators.flags import Vocabulary
 from skillscan.operators.quality import DataCheckError
 from skillscan.plans import landing_jobs as lj
@@ -80,8 +79,7 @@ def fetch_to_snapshot(grid: DataFrame, transport_factory: Callable[[], fe.Transp
     fetched = spark.read.parquet(answers)
 
     lj.land_answers(fetched, landing_dir, run_time)
-    lj.load_documents(ld.landing_folder(scan_landing_folder(spark, landing_dir)), f"{work_dir}/loads",
-                      f"{work_dir}/quarantine", run_time)
+    lj.load_documents(scan_landing_folder(spark, landing_dir), f"{work_dir}/loads", f"{work_dir}/quarantine", run_time)
     whole_log = lj.read_log(spark, [f"{work_dir}/loads"])
     storage.publish(run_report(fetched, whole_log), f"{work_dir}/runs")
 

@@ -17,7 +17,7 @@ from skillscan.operators import fetching as fe
 from skillscan.operators import landing as ld
 from skillscan.schemas import LOG_COLUMNS, POSTING_LOG
 from skillscan.sources import storage
-from skillscan.sources.landing import scan_landing_folder
+from skillscan.sources.landing import add_documents, scan_landing_folder
 from skillscan.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -27,18 +27,12 @@ def folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.landing_folder(read_table(spark, tables_dir, "landing_files"))
 
 
-def _write_folder(documents: DataFrame, landing_dir: str) -> None:
-    (documents.select("source_file", "content")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("source_file").text(landing_dir))
-
-
 def land_answers(fetched: DataFrame, landing_dir: str, landed_at: datetime) -> None:
     """Land every good answer of a stored fetch; of searches that share a file name one document is landed."""
     envelopes = fe.build_envelopes(fetched).where("reason IS NULL").select(
         F.xxhash64("search_keyword", "search_location").alias("file_id"), "source_file",
         F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "content")
-    _write_folder(ld.landing_folder(envelopes), landing_dir)
+    add_documents(ld.landing_folder(envelopes), landing_dir)
 
 
 def land_fetched(fetched: DataFrame, landing_dir: str, landed_at: datetime) -> None:
@@ -61,15 +55,14 @@ def landing_file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_envelopes(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Write the landing folder, one document per file name, and list what was landed.
 
-    Documents are written byte for byte as text under one folder per file
-    name, with dynamic partition overwrite: a rerun replaces exactly the names
-    it writes and leaves the others.  Returns per name the winning write and
+    Documents are written byte for byte, and a rerun replaces exactly the names
+    it writes and leaves the others (see ``sources.landing``).  Returns per name the winning write and
     the number of writes.
     """
     landing_dir = landing_dir or storage.new_work_dir(spark, "landing")
     written = read_table(spark, tables_dir, "landing_files")
     landed = ld.landing_folder(written)
-    _write_folder(landed, landing_dir)
+    add_documents(landed, landing_dir)
     shared = storage.stage(ld.key_collisions(written), "shared-names")
     count = shared.count()
     if count:
@@ -87,7 +80,7 @@ def mend_landing_folder(spark: SparkSession, tables_dir: str, mended_dir: str |
     mended_dir = mended_dir or storage.new_work_dir(spark, "mended")
     written = read_table(spark, tables_dir, "landing_files")
     plan = storage.stage(ld.mend_plan(written, read_table(spark, tables_dir, "fetch_attempts")), "mend-plan")
-    _write_folder(ld.mended_documents(written, plan), f"{mended_dir}/landing")
+    add_documents(ld.mended_documents(written, plan), f"{mended_dir}/landing")
     plan.where("state = 'request'").select(*fe.RUN).write.mode("overwrite").parquet(f"{mended_dir}/requests")
     return plan
 
@@ -200,7 +193,7 @@ def load_landed_files(spark: SparkSession, tables_dir: str, loads_dir: str | Non
     quarantine_dir = quarantine_dir or storage.new_work_dir(spark, "quarantine")
     load_time = load_time or default_load_time(spark, tables_dir)
     if landing_dir:
-        docs = ld.landing_folder(scan_landing_folder(spark, landing_dir))
+        docs = scan_landing_folder(spark, landing_dir)
     else:
         docs = folder(spark, tables_dir)
     return load_documents(docs, loads_dir, quarantine_dir, load_time)

@@ -33,7 +33,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, work_dir: str | None
 
 def incremental_folder_load(spark: SparkSession, landing_dir: str, work_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same for the landing folder that ``land_envelopes`` and the daily run write, one file per document."""
+    """The same for the landing folder that ``land_envelopes`` and the daily run write."""
     return _load(spark, stream_landing_folder(spark, landing_dir, max_files_per_trigger), work_dir)
 
 
