@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from skillscan.operators import landing as ld
 from skillscan.plans import landing_jobs as lj
 from skillscan.schemas import FETCH_ATTEMPTS, LANDING_FILES
-from skillscan.sources.landing import scan_landing_folder
+from skillscan.sources.landing import add_documents, scan_landing_folder
 
 T0 = dt.datetime(2026, 6, 1, 8, 0, 0)
 
@@ -162,3 +164,13 @@ def test_mended_folder_holds_every_served_search_once(spark, tmp_path):
                       "data/raw/2026-06-01_sql_Remote~3.json": _doc([], "sql")}
     again = spark.read.parquet(f"{tmp_path}/mended/requests").collect()
     assert sorted((r.run_date.day, r.search_keyword) for r in again) == [(1, "etl"), (2, "etl")]
+
+
+def test_landing_folder_packs_documents_and_replaces_names(spark, tmp_path):
+    landing_dir = str(tmp_path / "landing")
+    names = spark.range(0, 500, 1, 2).select(F.concat(F.lit("n"), "id").alias("source_file"), F.lit("old\n").alias("content"))
+    add_documents(names, landing_dir)
+    add_documents(names.where("source_file IN ('n1', 'n2')").withColumn("content", F.lit("new")).coalesce(1), landing_dir)
+    assert len(list((tmp_path / "landing").rglob("*.parquet"))) == 3
+    landed = {r.source_file: r.content for r in scan_landing_folder(spark, landing_dir).collect()}
+    assert landed == {f"n{i}": "new" if i in (1, 2) else "old\n" for i in range(500)}
