@@ -8,8 +8,8 @@ so a restart neither loses nor repeats rows.  Jobs run with
 stop, which suits a daily schedule; pass another trigger to run continuously.
 
 The current-postings table lives in ``streaming.current`` and the running
-skill totals in ``streaming.totals``; both keep per-posting state in the
-state store, so a batch costs its own size.
+skill totals in ``streaming.totals``; both put each batch's winning rows into
+a table keyed by job_id.
 """
 
 from __future__ import annotations

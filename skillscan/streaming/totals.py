@@ -1,4 +1,4 @@
-"""Running skill totals over a streamed posting log, kept by a stateful operator.
+"""Running skill totals over a streamed posting log.
 
 The totals count staged postings: one row per job_id, the one with the
 latest load (ties by source_file, result_pos, search_keyword, all
@@ -7,87 +7,38 @@ posting's counts move from the old flags to the new ones.
 
 Per micro-batch:
 
-1. Every log row is cut, on the JVM, to its posting id, one string that
-   sorts like the winner order (``packed_order``) and one text of 0 and 1
-   with a place per reported term and one for "names none of them".
-2. ``mapInPandas`` keeps the best row per posting within each input
-   partition, so a posting sighted on most result pages sends one row per
-   partition, not all its sightings, through the shuffle.
-3. ``applyInPandasWithState`` keyed by job_id holds each posting's current
-   winner in the state store and emits the change it makes to the counts:
-   +1 total and its flags for a new posting, old flags off and new flags on
-   for a replaced winner, nothing when the winner stays.
-4. ``foreachBatch`` adds the batch's summed changes to the previous totals
-   and writes them as version ``batch_id``, so a replayed batch rewrites its
-   own version and never adds twice.
-
-Work per batch is proportional to the batch, not to the postings seen so far.
+1. Every log row is cut to its posting id, the columns of the winner order and
+   one flag per reported term.
+2. The batch's winners are put into a narrow table of all postings so far
+   (``streaming.current``).
+3. That table is counted, and the totals are written as version ``batch_id``,
+   so a replayed batch rewrites its own version and never adds twice.
+
+The narrow table holds no texts, so counting it anew costs little; every few batches it is compacted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from operator import and_
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skillscan.operators.flags import Vocabulary, mention
-from skillscan.schemas import BIGINT, STRING, struct
+from skillscan.operators.metrics import skill_totals
+from skillscan.schemas import BIGINT, BOOLEAN, POSTING_LOG, STAGE_ORDER, struct
 from skillscan.sources import storage
-from skillscan.streaming.winners import packed_order, packed_partition_winners
-
-
-def _narrow(stream: DataFrame, vocab: Vocabulary) -> DataFrame:
-    # Only three columns cross into Python: the stateful runner's cost per
-    # posting grows with the number of columns it converts.
-    mentions = [mention(F.col("description"), t.term) for t in vocab.reported]
-    names = mentions + [reduce(and_, [~m for m in mentions])]
-    bits = F.concat(*[F.when(named, "1").otherwise("0") for named in names])
-    return stream.select(
-        "job_id",
-        packed_order(F.col("loaded_at"), F.col("source_file"), F.col("result_pos"),
-                     F.col("search_keyword")).alias("order_key"),
-        bits.alias("bits"))
-
-
-def _narrow_schema():
-    return struct(("job_id", STRING), ("order_key", STRING), ("bits", STRING))
+from skillscan.streaming.current import compact, upsert_batch, winners
 
+COMPACT_EVERY = 16
+"""Batches from one base version of the narrow table to the next."""
 
-def _winner_changes(vocab: Vocabulary):
-    measures = [t.term for t in vocab.reported] + ["none_mentioned"]
 
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Place i of ``bits`` is 1 when the row names measure i; a NULL
-        # description sets none, so such a posting counts only in the total.
-        best, best_bits = None, ""
-        for pdf in batches:
-            for order, bits in zip(pdf["order_key"].tolist(), pdf["bits"].tolist()):
-                if best is None or order > best:
-                    best, best_bits = order, bits
-        old = tuple(state.get) if state.exists else None
-        if best is None or (old is not None and best <= old[0]):
-            return
-        old_bits = old[1] if old is not None else "0" * len(measures)
-        change = {"total": [0 if old is not None else 1]}
-        for i, name in enumerate(measures):
-            change[name] = [int(best_bits[i]) - int(old_bits[i])]
-        state.update((best, best_bits))
-        yield pd.DataFrame(change)
-    return update
+def _narrow(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
+    return rows.select("job_id", *STAGE_ORDER, *[mention(F.col("description"), t.term).alias(t.column) for t in vocab.reported])
 
 
-def _change_schema(vocab: Vocabulary):
-    return struct(("total", BIGINT), *[(t.term, BIGINT) for t in vocab.reported], ("none_mentioned", BIGINT))
-
-
-def _state_schema():
-    return struct(("order_key", STRING), ("bits", STRING))
+def _narrow_schema(vocab: Vocabulary):
+    return struct(*[(c, POSTING_LOG[c].dataType) for c in ("job_id", *STAGE_ORDER)], *[(t.column, BOOLEAN) for t in vocab.reported])
 
 
 def totals_layout(vocab: Vocabulary, layout: tuple[str, ...]) -> list[str]:
@@ -105,23 +56,16 @@ def zero_totals(spark: SparkSession, vocab: Vocabulary, layout: tuple[str, ...])
 def maintain_skill_totals(stream: DataFrame, vocab: Vocabulary, totals_dir: str, checkpoint_dir: str,
                           layout: tuple[str, ...], trigger: dict | None = None) -> StreamingQuery:
     """Start the query that keeps ``totals_dir`` equal to the skill totals of the streamed log."""
-    spark = stream.sparkSession
-    columns = totals_layout(vocab, layout)
-    changes = (_narrow(stream, vocab)
-               .mapInPandas(packed_partition_winners, _narrow_schema())
-               .groupBy("job_id")
-               .applyInPandasWithState(_winner_changes(vocab), _change_schema(vocab), _state_schema(),
-                                       "append", GroupStateTimeout.NoTimeout))
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        previous = storage.read_current(spark, totals_dir, _totals_schema(columns), before=batch_id)
-        if previous.isEmpty():
-            previous = zero_totals(spark, vocab, layout)
-        step = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
-        both = previous.unionByName(step).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
-        storage.publish(both.coalesce(1), totals_dir, version=batch_id)
-
-    writer = changes.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    spark, postings_dir, schema = stream.sparkSession, f"{totals_dir}/postings", _narrow_schema(vocab)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, postings_dir, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, postings_dir, batch_id, schema)
+        postings = winners(spark, postings_dir, schema, through_batch=batch_id)
+        storage.publish(skill_totals(postings, vocab, layout).coalesce(1), totals_dir, version=batch_id)
+
+    writer = _narrow(stream, vocab).writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -1,21 +1,14 @@
-"""Choosing a posting's winning row inside Python stages of streaming jobs.
+"""The order that chooses a posting's winning row, as one value.
 
 A winner is the row with the latest load, ties broken by source_file,
-result_pos and search_keyword, all descending with NULLs last.  Python
-stages see loaded_at as fixed-width text (``loaded_text``), which sorts like
-the time itself.
+result_pos and search_keyword, all descending with NULLs last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ORDER = ["loaded_text", "source_file", "result_pos", "search_keyword"]
-
 
 def loaded_text(loaded_at: Column) -> Column:
     return F.date_format(loaded_at, "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -39,44 +32,12 @@ def packed_order(loaded_at: Column, source_file: Column, result_pos: Column, sea
     Each part is "0" when NULL, so NULL ranks below every value, or "1"
     followed by an order-preserving encoding of the value.  Python compares
     strings by code point, which is the order of Spark's UTF-8 bytes, so
-    Python stages can rank rows with plain string comparison.
+    both rank rows alike.
     """
     return F.concat(_packed_text(loaded_text(loaded_at)), _packed_text(source_file),
                     _packed_int(result_pos), _packed_text(search_keyword))
 
 
-def packed_partition_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The best row of every posting within one input partition, ranked by ``order_key``."""
-    for pdf in batches:
-        yield (pdf.sort_values("order_key", ascending=False, kind="stable")
-                  .drop_duplicates("job_id", keep="first"))
-
-
-def best_first(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(ORDER, ascending=False, na_position="last", kind="stable")
-
-
-def partition_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The best row of every posting within one input partition (a map-side combine)."""
-    for pdf in batches:
-        yield best_first(pdf).drop_duplicates("job_id", keep="first")
-
-
-def value(v):
-    """None for pandas' missing values, plain Python values otherwise."""
-    if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def order_key(pdf: pd.DataFrame, i: int) -> tuple:
-    """The ordering values of row ``i`` as plain Python values."""
-    key = [value(pdf[c].iat[i]) for c in ORDER]
-    if key[2] is not None:
-        key[2] = int(key[2])
-    return tuple(key)
-
-
 def rank(order: tuple) -> tuple:
     """Comparable rank of ordering values: greater is better, NULL below everything."""
     return tuple((0,) if v is None else (1, v) for v in order)

@@ -6,6 +6,8 @@ the job with the same work folder, as a daily schedule would do.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from skillscan.operators import flags as fl
@@ -13,10 +15,11 @@ from skillscan.operators import landing as ld
 from skillscan.operators import metrics as mt
 from skillscan.operators.staging import latest_postings
 from skillscan.plans import stream_jobs
-from skillscan.schemas import LOG_COLUMNS, STAGED_COLUMNS
+from skillscan.schemas import LOG_COLUMNS, POSTING_LOG, STAGED_COLUMNS
 from skillscan.sources import storage
 from skillscan.sources.tables import read_table
 from skillscan.streaming import current as current_table
+from skillscan.streaming import totals
 
 
 def _arrive(df, period, out_dir, parts):
@@ -74,14 +77,32 @@ def test_streamed_totals_and_current_postings_equal_batch(spark, data_dir, tmp_p
     current_table.compact(spark, f"{current_dir}/table", through_batch=last)
     assert _rows(current_table.current_postings(spark, f"{current_dir}/table"), STAGED_COLUMNS) == first_rows
     _arrive(log, week, log_dir, order[len(order) // 2:])
-    totals = stream_jobs.skill_counts(spark, log_dir, terms, totals_dir, max_files_per_trigger=3)
+    streamed = stream_jobs.skill_counts(spark, log_dir, terms, totals_dir, max_files_per_trigger=3)
     current = stream_jobs.latest_postings(spark, log_dir, current_dir, max_files_per_trigger=3)
 
     batch_totals = mt.skill_totals(fl.skill_flags(latest_postings(log), vocab), vocab)
-    assert totals.first().asDict() == batch_totals.first().asDict()
+    assert streamed.first().asDict() == batch_totals.first().asDict()
     assert _rows(current, STAGED_COLUMNS) == _rows(latest_postings(log), STAGED_COLUMNS)
 
 
+def test_batches_keep_no_state_but_their_tables(spark, data_dir, tmp_path, monkeypatch):
+    """A late older row changes nothing, and a compacted table counts the same."""
+    monkeypatch.setattr(totals, "COMPACT_EVERY", 1)
+    tables = f"{data_dir}/sf0.001"
+    terms, log_dir = read_table(spark, tables, "skill_terms"), str(tmp_path / "log")
+    # Made-up rows: one posting loses its skill in a newer load, which arrives before the older one.
+    rows = [(2, "1", "cooking"), (1, "1", "python"), (1, "2", "sql"), (3, None, None)]
+    for day, job_id, text in rows:
+        values = {"job_id": job_id, "description": text, "loaded_at": dt.datetime(2026, 6, day)}
+        spark.createDataFrame([tuple(values.get(c) for c in LOG_COLUMNS)], POSTING_LOG).coalesce(1).write.mode(
+            "append").parquet(log_dir)
+    counts = stream_jobs.skill_counts(spark, log_dir, terms, str(tmp_path / "totals"), max_files_per_trigger=2).first()
+    current = stream_jobs.latest_postings(spark, log_dir, str(tmp_path / "current"), max_files_per_trigger=2)
+    assert (counts.python, counts.sql, counts.total, counts.none_mentioned) == (0, 1, 3, 1)
+    assert {r.job_id: r.description for r in current.collect()} == {"1": "cooking", "2": "sql", None: None}
+    assert not any((tmp_path / job / "checkpoint" / "state").exists() for job in ("totals", "current"))
+
+
 def test_packed_order_sorts_like_the_winner_order(spark):
     import datetime as dt
     import itertools
