@@ -62,6 +62,30 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, paired):
     assert len({c for _, c in want}) > 20
 
 
+def test_copies_with_edits_of_their_own_stay_in_one_group(spark, monkeypatch):
+    """What many copies lack must not put each of them into a group for every missing n-gram."""
+    monkeypatch.setattr(change_links, "PAIRED", 4)
+    rng, words = random.Random(5), [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(150):
+        copy = list(words)
+        for at in rng.sample(range(100), 1 + i % 5):
+            copy[at] = f"edit{i}at{at}"
+        texts.append(" ".join(copy))
+    sizes, subgroups = [], change_links._subgroups
+
+    def counted(found):
+        groups = subgroups(found)
+        sizes.append(groups.count())
+        return groups
+
+    monkeypatch.setattr(change_links, "_subgroups", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.join_similar(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [c for _, c in plain_components(texts)]
+    assert sizes[0] < 2 * len(texts)
+
+
 def test_odd_frames(spark):
     text = "a text of some words that several rows hold"
     rows = [(None, text), (None, None), (1, text), (1, text), (2, ""), (3, None), (None, "alone in the world")]
