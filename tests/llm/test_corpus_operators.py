@@ -194,3 +194,13 @@ def test_special_tokens_inside_texts_keep_their_ids():
     texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  z", "plain words", ""]
     got = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.ByteEncoder(spec).encode(texts)]
     assert got == [Tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_new_words_are_merged_together_and_keep_their_ids(monkeypatch):
+    codec = word_bpe.WordCodec(jobs.tokenizer_json("word_bpe_49k.json"))
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choices("aeiounrstlmAEé'.,-;0129", k=rng.randrange(1, 39))) for _ in range(3000)})
+    one_by_one = [np.array(codec.encode_word(w), "<i4").tobytes() for w in words]
+    monkeypatch.setattr(codec, "encode_word", None)
+    assert codec.encode(words) == one_by_one
+    assert codec.encode([" ".join(words), "", " "]) == [b"".join(one_by_one), b"", b""]
