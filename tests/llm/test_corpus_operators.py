@@ -204,3 +204,29 @@ def test_new_words_are_merged_together_and_keep_their_ids(monkeypatch):
     monkeypatch.setattr(codec, "encode_word", None)
     assert codec.encode(words) == one_by_one
     assert codec.encode([" ".join(words), "", " "]) == [b"".join(one_by_one), b"", b""]
+
+
+def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(spark, monkeypatch):
+    """Joined by key while the keys are few, even where the planner cannot tell that they are."""
+    plans, stage = {}, quality.staged
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(quality, "staged", noted)
+    rows = [(i, f"{filler(i % 40)}\nthe same line on every page", "host") for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.apply_rules(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for purpose in ("line-marks",):
+        assert "BroadcastHashJoin" in plans[purpose], purpose
+
+
+def filler(seed: int) -> str:
+    """Made-up words; equal seeds give equal texts."""
+    return " ".join(f"w{x}" for x in np.random.default_rng(seed).integers(0, 5000, 40))
