@@ -214,16 +214,18 @@ def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(spark, monkeyp
         plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
         return stage(df, purpose)
 
-    monkeypatch.setattr(quality, "staged", noted)
+    for module in (quality, near_duplicates):
+        monkeypatch.setattr(module, "staged", noted)
     rows = [(i, f"{filler(i % 40)}\nthe same line on every page", "host") for i in range(60)]
     docs = spark.createDataFrame(rows, SCHEMA)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         quality.apply_rules(docs)
+        near_duplicates.link_documents(docs)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    for purpose in ("line-marks",):
+    for purpose in ("line-marks", "shingle-sets"):
         assert "BroadcastHashJoin" in plans[purpose], purpose
 
 
