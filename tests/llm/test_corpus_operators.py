@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skillscan.llm import (
+    change_links,
     jobs,
     leaks,
     line_dedup,
     near_duplicates,
+    ngram_join,
     quality,
     repeats,
     secrets,
@@ -214,7 +216,7 @@ def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(spark, monkeyp
         plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
         return stage(df, purpose)
 
-    for module in (quality, near_duplicates):
+    for module in (quality, near_duplicates, change_links):
         monkeypatch.setattr(module, "staged", noted)
     rows = [(i, f"{filler(i % 40)}\nthe same line on every page", "host") for i in range(60)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -223,9 +225,10 @@ def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(spark, monkeyp
     try:
         quality.apply_rules(docs)
         near_duplicates.link_documents(docs)
+        ngram_join.join_similar(docs)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    for purpose in ("line-marks", "shingle-sets"):
+    for purpose in ("line-marks", "shingle-sets", "lists"):
         assert "BroadcastHashJoin" in plans[purpose], purpose
 
 
