@@ -86,6 +86,37 @@ def test_copies_with_edits_of_their_own_stay_in_one_group(spark, monkeypatch):
     assert sizes[0] < 2 * len(texts)
 
 
+@pytest.mark.parametrize("block_changes", [200, 3000, 1 << 16])
+def test_versions_that_share_edits_are_compared_in_blocks(spark, monkeypatch, block_changes):
+    """Members far from each other must not get a group for every edit that many of them share."""
+    monkeypatch.setattr(change_links, "PAIRED", 4)
+    monkeypatch.setattr(change_links, "BLOCK_CHANGES", block_changes)
+    rng, texts = random.Random(8), []
+    for i in range(80):  # made-up versions of one text, some with a near copy
+        copy = [f"w{at}" if at % 9 or rng.random() < 0.7 else f"edit{at}" for at in range(180)]
+        texts.append(" ".join(copy))
+        if i % 8 == 0:
+            texts.append(" ".join([*copy, f"end{i}"]))
+    members, measured = [], change_links._measured
+
+    def counted(changes, percent):
+        members.append(changes.select("id", "node").distinct().count())
+        return measured(changes, percent)
+
+    monkeypatch.setattr(change_links, "_measured", counted)
+    sets = spark.createDataFrame([(i, 0, sorted(hash(tuple(t.split()[j:j + 5])) for j in range(len(t.split()) - 4)))
+                                  for i, t in enumerate(texts)], "node long, fragment int, elements array<long>")
+    groups = sets.selectExpr("0L AS id", "0L AS center", "node")
+    edges = [(r.a, r.b) for r in change_links.link_groups(groups, sets, 80).collect()]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    assert root == [c for _, c in plain_components(texts)]
+    assert 10 < len(set(root)) < len(texts)
+    assert sum(members) == len(texts)
+
+
 def test_odd_frames(spark):
     text = "a text of some words that several rows hold"
     rows = [(None, text), (None, None), (1, text), (1, text), (2, ""), (3, None), (None, "alone in the world")]
