posting_change_history: order sightings by text digests, not texts

Symptom: the query wrote every description to shuffles up to four times, so 0.12 GB of log ended over its disk limit.
Evidence: over 0.12 GB the profiler stopped it at 811 MB shuffled and 0.80 GB of disk; over 0.01 GB it shuffled 92 MB. Windows, an aggregation and a join all carried whole descriptions for each sighting.
Fix: sightings are compared by the SHA-256 digest of their description, the join that linked load hours is a second window over the rows at their edges, and texts join the finished versions, one copy per posting, text and task.
Effect: at 1 GB of input CPU 674 -> 483 s, shuffle 10.23 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.29 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 872 -> 705 MB; at 6 GB of input CPU 2770 -> 1697 s, shuffle 61.61 -> 15.57 GB, spill 8.20 -> 0.00 GB, read 14.13 -> 13.67 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 644 -> 516 s, shuffle 10.46 -> 3.06 GB, spill 0.03 -> 0.00 GB, read 2.36 -> 2.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1577 -> 671 MB.

@@ -126,33 +126,31 @@ def posting_change_history(log: DataFrame) -> DataFrame:
     """Spans of unchanged content per posting, in load order.
 
     A version starts at a posting's first row and at every row whose content
-    differs from the row before it (NULL equal to NULL).  A posting's rows are
-    split by the hour of their load, so a posting sighted in most result files
-    spreads over many tasks instead of meeting in one window.  Each (posting,
-    hour) finds its own change points; the first row of an hour is compared
-    with the last row of the posting's previous hour, and only one summary row
-    per hour takes part in that step.
+    differs from the row before it (NULL equal to NULL).  Rows are compared by
+    the SHA-256 digest of their description, and each version gets its text at
+    the end: a task sends a description once per posting, not once per sighting.
+
+    A posting's rows are split by the hour of their load, so a posting sighted
+    in most result files spreads over many tasks instead of meeting in one
+    window.  From each hour only its first and last row and its changes go on
+    to be compared across hours.
     """
-    key = F.struct(*VERSION_ORDER)
-    rows = (_with_ids(log).select("job_id", *VERSION_ORDER, F.struct(*CONTENT).alias("c"))
-                          .withColumn("part", F.coalesce(F.date_format("loaded_at", "yyyy-MM-dd HH"), F.lit(""))))
-    in_part = Window.partitionBy("job_id", "part").orderBy(*VERSION_ORDER)
-    rows = rows.withColumn("prev", F.lag("c").over(in_part))
-    parts = rows.groupBy("job_id", "part").agg(F.min(key).alias("first_key"),
-                                               F.max_by("c", key).alias("last_c"))
-    # One row per posting and load hour, so this window stays small.
-    across = Window.partitionBy("job_id").orderBy("first_key")
-    parts = parts.select("job_id", "part", F.lag("last_c").over(across).alias("part_prev"))
-    starts = (rows.join(parts, ["job_id", "part"])
-                  .withColumn("prev", F.coalesce("prev", "part_prev"))
-                  .where(F.col("prev").isNull() | ~F.col("prev").eqNullSafe(F.col("c")))
-                  .select("job_id", *VERSION_ORDER, F.col("c.description").alias("description")))
-    # Version starts are few per posting (its text changes), so one window per posting is small.
-    by_job = Window.partitionBy("job_id").orderBy(*VERSION_ORDER)
-    return starts.select(
+    rows = _with_ids(log).withColumn("digest", F.unhex(F.sha2("description", 256)))
+    content = F.struct(*["digest" if c == "description" else c for c in CONTENT])
+    in_hour = Window.partitionBy("job_id", F.date_format("loaded_at", "yyyy-MM-dd HH")).orderBy(*VERSION_ORDER)
+    starts_version = F.col("previous").isNull() | ~F.col("previous").eqNullSafe(F.col("content"))
+    edges = (rows.select("job_id", *VERSION_ORDER, content.alias("content"))
+                 .select("job_id", "loaded_at", "content", F.row_number().over(in_hour).alias("place"),
+                         F.lag("content").over(in_hour).alias("previous"), F.lead("content").over(in_hour).alias("next"))
+                 .where(starts_version | F.col("next").isNull()))
+    by_job = Window.partitionBy("job_id").orderBy("loaded_at", "place")
+    starts = edges.withColumn("previous", F.lag("content").over(by_job)).where(starts_version)
+    versions = starts.select(
         "job_id", F.row_number().over(by_job).cast("int").alias("version"),
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(by_job).alias("valid_to"), "description")
+        F.lead("loaded_at").over(by_job).alias("valid_to"), F.col("content.digest").alias("digest"))
+    texts = rows.groupBy("job_id", "digest").agg(F.any_value("description").alias("description"))
+    return versions.join(texts, ["job_id", "digest"], "left").drop("digest")
 
 
 def stale_reload_winners(log: DataFrame, staged: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 
 from skillscan.operators import history as hi
 from skillscan.plans import log_reports as lr
+from skillscan.schemas import POSTING_LOG
 from skillscan.sources.tables import read_table
 from skillscan.sources.tables import table_path
 
@@ -107,6 +108,32 @@ def test_change_history_matches_walking_each_posting(spark, tables, log, reuse):
     assert got == sorted(want)
 
 
+def test_change_history_orders_sightings_without_their_texts(spark, tables):
+    """Windows shuffle and sort every sighting, so descriptions stay out of them."""
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    plan = hi.posting_change_history(read_table(spark, tables, "posting_log"))._jdf.queryExecution().optimizedPlan()
+    windows = [n.schema().catalogString() for n in nodes(plan) if n.nodeName() == "Window"]
+    assert windows and not [w for w in windows if "description" in w]
+
+
+def test_change_history_of_odd_rows(spark):
+    """NULL and empty texts differ, copies of a row add nothing, and a change may fall between two hours."""
+    at = [dt.datetime(2026, 3, 1, 5, 10), dt.datetime(2026, 3, 1, 5, 50), dt.datetime(2026, 3, 1, 6, 0), dt.datetime(2026, 3, 2, 5, 0)]
+    seen = [("a", at[0], None), ("a", at[1], ""), ("a", at[2], ""), ("a", at[3], None), ("a", at[3], None),
+            ("b", at[1], "x"), ("b", at[2], "y"), ("b", at[3], "x"), (None, at[0], "x"), ("", at[0], "x")]
+    rows = [(job, "t", None, None, 0.0 if i % 2 else -0.0, None, None, text, "k", "p", when, "f", 0)
+            for i, (job, when, text) in enumerate(seen)]
+    log = spark.createDataFrame(rows, POSTING_LOG)
+    got = sorted(tuple(r) for r in hi.posting_change_history(log).collect())
+    assert got == [("", 1, at[0], None, "x"), ("a", 1, at[0], at[1], None), ("a", 2, at[1], at[3], ""), ("a", 3, at[3], None, None),
+                   ("b", 1, at[1], at[2], "x"), ("b", 2, at[2], at[3], "y"), ("b", 3, at[3], None, "x")]
+
+
 def test_stale_reload_winners_match_definition(spark, tables, log):
     got = {r["job_id"]: (r["winner_file"], r["winner_day"], r["newest_day"])
            for r in lr.stale_reload_winners(spark, tables).collect()}
