@@ -90,16 +90,19 @@ def frequent_candidates(lists: DataFrame, top: int, counters: int = 1 << 17) ->
     """(item): a small set that holds the ``top`` most frequent items, all ties at the last place included.
 
     An item outside has a true count below that of ``top`` others.  Where the counters are too few to prove it, their
-    number grows; with a counter for every item nothing is missed.
+    number grows; with a counter for every item nothing is missed.  The set is stored by itself, so that Spark knows its
+    size and can send a small one to every task instead of shuffling what it is joined with.
     """
     while True:
         counts = storage.stage(frequent_items(lists, counters), "frequent-items")
-        missed = counts.where("item IS NULL").agg(F.coalesce(F.sum("at_least"), F.lit(0))).first()[0]
-        leaders = counts.where("item IS NOT NULL").orderBy(F.desc("at_least")).limit(top)
-        last = leaders.agg(F.min("at_least"), F.count("*")).first()
-        if not missed or (last[1] == top and last[0] > missed):
-            least = last[0] - missed if last[1] == top else 0
-            return counts.where((F.col("at_least") >= least) & F.col("item").isNotNull()).select("item")
+        # The NULL row and the leaders, found in one pass.
+        first = counts.orderBy(F.col("item").isNotNull(), F.desc("at_least")).limit(top + 1).collect()
+        missed = sum(r.at_least for r in first if r.item is None)
+        leaders = [r.at_least for r in first if r.item is not None][:top]
+        last = leaders[-1] if len(leaders) == top else 0
+        if not missed or last > missed:
+            found = counts.where((F.col("at_least") >= last - missed) & F.col("item").isNotNull()).select("item")
+            return storage.stage(found, "frequent-candidates")
         counters *= 4
 
 

@@ -67,6 +67,20 @@ def test_frequent_candidates_hold_the_top_and_its_ties(spark, counters):
     assert all(bounds.get(w, 0) <= n <= bounds.get(w, 0) + missed for w, n in counts.items())
 
 
+def test_spark_knows_the_size_of_few_candidates(spark):
+    """Only then does it send them to the tasks that hold the phrases, instead of shuffling every phrase."""
+    frame = spark.range(20_000).select(F.array(F.sha1(F.col("id").cast("string")), F.lit("often")).alias("items"))
+    found = wording.frequent_candidates(frame, 1)
+    assert [r.item for r in found.collect()] == ["often"]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 20_000
+
+
+def test_candidates_of_few_and_of_no_items(spark):
+    few = spark.createDataFrame([(["a", "b"],), (["a"],), ([],), (None,)], "items array<string>")
+    assert {r.item for r in wording.frequent_candidates(few, 10).collect()} == {"a", "b"}
+    assert wording.frequent_candidates(few.limit(0), 10).count() == 0
+
+
 def test_phrases_and_words_of_odd_texts(spark):
     texts = ["One, two--three FOUR", "one two three", "ONE two\nthree one two three", "two words", "", None,
              "Straße 42 große", "one two three sql", "laws of PostgreSQL, sql"]
