@@ -232,6 +232,22 @@ def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(spark, monkeyp
         assert "BroadcastHashJoin" in plans[purpose], purpose
 
 
+def test_words_are_not_counted_to_find_frequent_lines(spark, monkeypatch):
+    """Lines of white space alone hold no words and are never boilerplate, however many texts have them."""
+    plans, stage = {}, quality.staged
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(quality, "staged", noted)
+    rows = [(i, f"{filler(i)}\n \t\n\nOn every page", "host") for i in range(25)]
+    got = quality.apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.text, r.n_boilerplate_words) for r in got} == {(f"{filler(i)}\n \t\n", 3) for i in range(25)}
+    assert f"[{quality.SPACE}]+" in plans["held-lines"]
+    assert f"[{quality.SPACE}]+" not in plans["frequent-lines"]
+
+
 def filler(seed: int) -> str:
     """Made-up words; equal seeds give equal texts."""
     return " ".join(f"w{x}" for x in np.random.default_rng(seed).integers(0, 5000, 40))
